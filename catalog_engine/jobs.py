@@ -15,9 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_engine.functions.dates import parse_iso_date, parse_steam_date
-from catalog_engine.functions.numbers import money_amount, parse_price_text
-from catalog_engine.functions.text import non_blank
+from catalog_engine.functions import dates, numbers, text
 from catalog_engine.functions import json as J
 from catalog_engine.operators import catalog, compare, gog, search, steam, submissions, validation
 from catalog_engine.plans import loads
@@ -52,18 +50,18 @@ def steam_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _views(spark, tables_dir).steam_flat.select(*steam.FLATTEN_COLUMNS)
 
 
-def parse_price_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_price_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct formatted price text of store A with its number."""
     texts = _views(spark, tables_dir).steam_flat.select(F.col("price_text")).where(
         F.col("price_text").isNotNull()).distinct()
-    return texts.select("price_text", parse_price_text(F.col("price_text")).alias("price"))
+    return texts.select("price_text", numbers.parse_price_text(F.col("price_text")).alias("price"))
 
 
-def parse_steam_date_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_steam_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct store-A release-date text with its parsed date."""
     texts = _views(spark, tables_dir).steam_flat.select(F.col("release_text").alias("date_text")).where(
         F.col("date_text").isNotNull()).distinct()
-    return texts.select("date_text", parse_steam_date(F.col("date_text")).alias("release_date"))
+    return texts.select("date_text", dates.parse_steam_date(F.col("date_text")).alias("release_date"))
 
 
 def first_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,12 +133,12 @@ def gog_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _views(spark, tables_dir).gog_flat.select(*gog.FLATTEN_COLUMNS)
 
 
-def money_amount_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def money_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct store-B money amount text with its number."""
     f = _views(spark, tables_dir).gog_flat
     texts = f.select(F.col("final_text").alias("amount_text")).unionByName(
         f.select(F.col("base_text").alias("amount_text"))).where(F.col("amount_text").isNotNull()).distinct()
-    return texts.select("amount_text", money_amount(F.col("amount_text")).alias("amount"))
+    return texts.select("amount_text", numbers.money_amount(F.col("amount_text")).alias("amount"))
 
 
 def discount_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,12 +146,12 @@ def discount_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _views(spark, tables_dir).gog_flat.select("page", "item_pos", "id", "discount_pct", "discount_amount")
 
 
-def parse_gog_date_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_gog_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct store-B date text with its yyyy-MM-dd parse."""
     f = _views(spark, tables_dir).gog_flat
     texts = f.select(F.col("release_text").alias("date_text")).unionByName(
         f.select(F.col("store_release_text").alias("date_text"))).where(F.col("date_text").isNotNull()).distinct()
-    return texts.select("date_text", parse_iso_date(F.col("date_text")).alias("parsed_date"))
+    return texts.select("date_text", dates.parse_iso_date(F.col("date_text")).alias("parsed_date"))
 
 
 def os_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +232,7 @@ def validate_date(spark: SparkSession, tables_dir: str, as_of: date | None = Non
     return validation.date_verdicts(texts, v.settings.as_of)
 
 
-def non_blank_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+def non_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct game name of both stores and of submissions, and
     whether it has a non-white-space character."""
     v = _views(spark, tables_dir)
@@ -245,7 +243,7 @@ def non_blank_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(subs.where(F.col("name_kind") == "string").select(F.col("name").alias("name_text")))
         .where(F.col("name_text").isNotNull()).distinct()
     )
-    return names.select("name_text", non_blank(F.col("name_text")).alias("is_non_blank"))
+    return names.select("name_text", text.non_blank(F.col("name_text")).alias("is_non_blank"))
 
 
 def json_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,7 +308,7 @@ def comparison_lookup_batch(spark: SparkSession, tables_dir: str, as_of: date |
     """Answers every lookup request against the comparison."""
     v = _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix)
     req = landed.lookup_requests(spark, tables_dir).withColumn(
-        "_date", parse_iso_date(F.col("game_release_date")))
+        "_date", dates.parse_iso_date(F.col("game_release_date")))
     comp = v.comparison.select(*compare.COMPARISON_COLUMNS, *[F.col(k).alias(f"_{k}") for k in compare.KEY])
     on = ((req["game_title"] == comp["_game_title"]) & (req["developer"] == comp["_developer"])
           & (req["publisher"] == comp["_publisher"]) & (req["_date"] == comp["_game_release_date"]))
