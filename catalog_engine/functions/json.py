@@ -34,7 +34,10 @@ def member(obj: Column, key: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """The value is a JSON object.  A cast to a one-field struct succeeds
+    only for objects and costs one field lookup, where the schema of the
+    value would walk the whole document."""
+    return F.try_variant_get(v, "$", "struct<__probe: variant>").isNotNull()
 
 
 def is_true(v: Column) -> Column:

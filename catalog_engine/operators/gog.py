@@ -114,19 +114,19 @@ def flatten(products: DataFrame) -> DataFrame:
     }
     slots = dict(zip(OS_COLUMNS, _slots(oses, N_OS_SLOTS)))
     slots.update(zip(TAG_COLUMNS, _slots(tags, N_TAG_SLOTS)))
-    return (
-        products.withColumns(cols)
-        .withColumns({
-            "release_date": parse_iso_date(F.col("release_text")),
-            "store_release_date": parse_iso_date(F.col("store_release_text")),
-            "final_price": money_amount(F.col("final_text")),
-            "original_price": money_amount(F.col("base_text")),
-            "developer": _first(F.col("developers")),
-            "publisher": _first(F.col("publishers")),
-            **slots,
-        })
-        .drop("product")
-    )
+    derived = {
+        "release_date": parse_iso_date(cols["release_text"]),
+        "store_release_date": parse_iso_date(cols["store_release_text"]),
+        "final_price": money_amount(cols["final_text"]),
+        "original_price": money_amount(cols["base_text"]),
+        "developer": _first(cols["developers"]),
+        "publisher": _first(cols["publishers"]),
+        **slots,
+    }
+    # One struct behind a generator: filters on these fields stay above it.
+    every = {**cols, **derived}
+    fields = J.materialize(products, F.struct(*[c.alias(n) for n, c in every.items()]), "_f")
+    return fields.select("*", "_f.*").drop("_f", "product")
 
 
 def active_paid(flat: DataFrame) -> DataFrame:

@@ -60,12 +60,8 @@ def with_envelope(ok: DataFrame) -> DataFrame:
 def with_data(envelopes: DataFrame) -> DataFrame:
     """Replaces ``entry`` with ``data`` (the details object of an unwrapped
     entry, as VARIANT) and ``has_data``; keeps ``unwrapped``."""
-    return (
-        envelopes
-        .withColumn("data", F.when(F.col("unwrapped"), J.get(F.col("entry"), "$.data")))
-        .withColumn("has_data", J.is_object(F.col("data")))
-        .drop("entry")
-    )
+    data = J.materialize(envelopes, F.when(F.col("unwrapped"), J.get(F.col("entry"), "$.data")), "data")
+    return data.withColumn("has_data", J.is_object(F.col("data"))).drop("entry")
 
 
 def unwrap(ok: DataFrame) -> DataFrame:
@@ -96,19 +92,24 @@ def flatten(unwrapped: DataFrame) -> DataFrame:
     Besides the published columns it keeps the raw texts and JSON facts the
     validator needs: ``price_text``, ``release_text`` and one
     ``*_flag_ok`` per platform (the flag is a JSON boolean or absent).
+
+    All fields are computed once, as one struct behind a generator, so that
+    filters on them are not pushed below and evaluated a second time.
     """
     d = F.col("data")
     appid = J.get(d, "$.steam_appid")
     age = J.get(d, "$.required_age")
     has_genre = J.get(d, "$.genres[0]").isNotNull()
     price_text = J.get_as(d, "$.price_overview.final_formatted", "string")
+    release_text = J.get_as(d, "$.release_date.date", "string")
     cols = {
         "steam_game_id": J.integer_or_digits(appid),
         "steam_game_name": F.coalesce(J.get_as(d, "$.name", "string"), F.lit("")),
         "price_text": price_text,
         "price": F.when(price_text.isNull(), F.lit(0.0)).otherwise(parse_price_text(price_text)),
         "is_free": F.coalesce(J.get_as(d, "$.is_free", "boolean"), F.lit(False)),
-        "release_text": J.get_as(d, "$.release_date.date", "string"),
+        "release_text": release_text,
+        "release_date": parse_steam_date(release_text),
         "developer": _first_or_na(J.get_as(d, "$.developers", "array<string>")),
         "publisher": _first_or_na(J.get_as(d, "$.publishers", "array<string>")),
         "genre1_id": F.when(has_genre, J.get_as(d, "$.genres[0].id", "string")).otherwise(F.lit("N/A")),
@@ -119,11 +120,8 @@ def flatten(unwrapped: DataFrame) -> DataFrame:
         value, ok = _flag(d, name)
         cols[col] = value
         cols[f"{name}_flag_ok"] = ok
-    return (
-        unwrapped.withColumns(cols)
-        .withColumn("release_date", parse_steam_date(F.col("release_text")))
-        .drop("data", "body")
-    )
+    fields = J.materialize(unwrapped, F.struct(*[c.alias(n) for n, c in cols.items()]), "_f")
+    return fields.select("*", "_f.*").drop("_f", "data", "body")
 
 
 def paid(flat: DataFrame) -> DataFrame:
