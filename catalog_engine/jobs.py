@@ -283,8 +283,9 @@ def catalog_comparison(spark: SparkSession, tables_dir: str, as_of: date | None
     return compare.catalog_comparison(v.steam_keyed, v.gog_keyed)
 
 
-# A requested key of the single lookup; the title contains an apostrophe.
-LOOKUP_KEY = ("Nana's Voyage", "Ebbmi Ltd.", "FENZEN Publishing", date(2014, 4, 2))
+# The requested key of the single lookup by default: a game both stores sell
+# in the sf0.01 test tables, with an apostrophe in its title.
+LOOKUP_KEY = ("Captain Vel's Comet", "Yoixnor Team", "WYNZARVEL Holdings", date(2018, 7, 16))
 
 
 def comparison_lookup(spark: SparkSession, tables_dir: str, game_title: str | None = LOOKUP_KEY[0],
@@ -471,7 +472,7 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 def _store_load(spark: SparkSession, tables_dir: str, store: str, settings: RunSettings | None,
                 **kw) -> DataFrame:
-    v = _views(spark, tables_dir, settings, **kw).checkpointed()
+    v = _views(spark, tables_dir, settings, **kw).checkpointed(store)
     wh = _warehouse(spark, f"{store}_daily_load")
     return loads.daily_load(wh, v, landed.prior_games(spark, tables_dir), store)
 

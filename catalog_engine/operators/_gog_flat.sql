@@ -33,6 +33,10 @@ gog_flat AS (
                 THEN CAST(json_extract_string(product, '$.price.baseMoney.amount') AS DOUBLE) END AS original_price,
            CASE WHEN regexp_full_match(json_extract_string(product, '$.releaseDate'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                      AND left(json_extract_string(product, '$.releaseDate'), 4) <> '0000'
-                THEN TRY(CAST(json_extract_string(product, '$.releaseDate') AS DATE)) END AS release_date
+                THEN TRY(CAST(json_extract_string(product, '$.releaseDate') AS DATE)) END AS release_date,
+           CASE WHEN regexp_full_match(json_extract_string(product, '$.storeReleaseDate'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     AND left(json_extract_string(product, '$.storeReleaseDate'), 4) <> '0000'
+                THEN TRY(CAST(json_extract_string(product, '$.storeReleaseDate') AS DATE)) END AS store_release_date,
+           product
     FROM gog_products
 )

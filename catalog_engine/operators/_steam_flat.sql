@@ -68,6 +68,7 @@ steam_flat AS (
                AS on_apple_mac_platform,
            CASE WHEN json_type(data, '$.platforms.linux') = 'BOOLEAN'
                      AND json_extract_string(data, '$.platforms.linux') = 'true' THEN 1 ELSE 0 END
-               AS on_linux_platform
+               AS on_linux_platform,
+           data
     FROM steam_fields
 )

@@ -1,7 +1,7 @@
 """Reference SQL for DuckDB that states what some queries return.
 
 Each ``<query>.sql`` file sits beside the code of its query (in
-``operators/`` or ``plans/``).  It reads the landed tables, registered as
+``operators/``, ``plans/`` or ``streaming/``).  It reads the landed tables, registered as
 DuckDB views under their names, and parses the landed JSON with DuckDB's
 own functions, so it shares no parsing logic with the Spark code.
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
-_FOLDERS = ("operators", "plans")
+_FOLDERS = ("operators", "plans", "streaming")
 
 
 def _fragments() -> dict[str, str]:

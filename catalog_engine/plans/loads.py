@@ -18,7 +18,7 @@ the audit row are observed on the writes themselves.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -226,7 +226,7 @@ def run_store_load(wh: Warehouse, views: StoreViews, store: str,
         failed, F.count_if(F.col("error_message").startswith("invalid:")).alias("n"))
     wh.write_run("etl_errors", errs, f"{s.load_id}:{store}")
 
-    end = max(datetime.now(), start)
+    end = max(_utc_now(), start)
     result = LoadResult(store, s.load_id, "success", int(inserted.get["n"]), int(failed.get["n"]), start, end)
     write_audit(wh, [result])
     return result
@@ -253,8 +253,13 @@ def daily_load(wh: Warehouse, views: StoreViews, prior: DataFrame, store: str) -
     return final_after_load(wh, store)
 
 
+def _utc_now() -> datetime:
+    """Wall-clock time of a write's end, UTC without zone (audit only)."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def failure_results(settings: RunSettings, message: str, start: datetime) -> list[LoadResult]:
-    end = max(datetime.now(), start)
+    end = max(_utc_now(), start)
     return [LoadResult(st, settings.load_id, "failure", 0, 0, start, end, message) for st in STORES]
 
 
