@@ -467,7 +467,7 @@ def approx_daily_searchers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # loads -----------------------------------------------------------------------
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
-    return Warehouse(spark, new_run_dir(spark, name)).create()
+    return Warehouse(spark, new_run_dir(spark, name))
 
 
 def _store_load(spark: SparkSession, tables_dir: str, store: str, settings: RunSettings | None,
@@ -651,7 +651,7 @@ def search_log_stream(spark: SparkSession, tables_dir: str, settings: RunSetting
 
     v = _views(spark, tables_dir, settings, **kw)
     root = _stream_root(spark, "search_log_stream")
-    wh = Warehouse(spark, f"{root}/tables").create()
+    wh = Warehouse(spark, f"{root}/tables")
     index = tuple(df.checkpoint(eager=True) for df in search.title_index(v.catalog_titles))
     q = ss.start_search_log(landed.table_stream(spark, tables_dir, "searches", landing),
                             index, wh, v.settings.load_id, f"{root}/checkpoint")
@@ -679,7 +679,7 @@ def submission_stream(spark: SparkSession, tables_dir: str, settings: RunSetting
 
     s = _views(spark, tables_dir, settings, **kw).settings
     root = _stream_root(spark, "submission_stream")
-    wh = Warehouse(spark, f"{root}/tables").create()
+    wh = Warehouse(spark, f"{root}/tables")
     prior = landed.prior_games(spark, tables_dir)
     for store in (steam.STORE, gog.STORE):
         loads.seed_final(wh, prior, store)

@@ -91,8 +91,10 @@ def query_counts(queries: DataFrame, titles: DataFrame | None = None,
 
 
 def distinct_searches(searches: DataFrame) -> DataFrame:
-    """One row per search id (rows equal in search_id are copies)."""
-    return searches.dropDuplicates(["search_id"])
+    """One row per search id.  Rows equal in search_id are whole-row
+    copies, so a hash ``distinct`` over the row gives the same result as a
+    dedup on the id, without a sort-based first-value aggregate."""
+    return searches.distinct()
 
 
 def search_log(searches: DataFrame, titles: DataFrame | None = None,

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,14 +60,23 @@ class Warehouse:
         return _TABLES[table]
 
     def create(self) -> "Warehouse":
-        """Creates every run-partitioned table that does not exist yet."""
+        """Creates every run-partitioned table that does not exist yet, so
+        that readers outside this library find them (the library itself
+        reads a missing table as empty)."""
         for name, schema in _TABLES.items():
             empty = self.spark.createDataFrame([], _with_run(schema))
             empty.write.mode("ignore").partitionBy(RUN).parquet(self.path(name))
         return self
 
     def read(self, table: str, exclude_run: str | None = None) -> DataFrame:
-        df = self.spark.read.schema(_with_run(_TABLES[table])).parquet(self.path(table))
+        """A run-partitioned table; a table never written reads as empty."""
+        schema = _with_run(_TABLES[table])
+        try:
+            df = self.spark.read.schema(schema).parquet(self.path(table))
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            df = self.spark.createDataFrame([], schema)
         if exclude_run is not None:
             df = df.where(F.col(RUN) != F.lit(exclude_run))
         return df

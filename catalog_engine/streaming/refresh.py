@@ -54,7 +54,7 @@ def run_incremental_load(spark: SparkSession, stream: DataFrame, prior: DataFram
                          settings: RunSettings) -> DataFrame:
     """Seeds the final table from ``prior`` (once), streams everything
     landed so far through the load and returns the inserted rows."""
-    wh = Warehouse(spark, f"{root}/tables").create()
+    wh = Warehouse(spark, f"{root}/tables")
     if wh.read(loads.final_table(store)).where(F.col(RUN) == loads.PRIOR_RUN).isEmpty():
         loads.seed_final(wh, prior, store)
     q = start_incremental_load(stream, wh, store, settings, f"{root}/checkpoints/{store}")
