@@ -558,7 +558,8 @@ def load_insert_if_absent(spark: SparkSession, tables_dir: str, store: str = "st
         F.lit("id_conflict").alias("error_message"))
     wh.write_run("etl_errors", warnings.select(
         F.sha2(F.concat_ws("|", F.lit(s.load_id), F.lit(store), "affected_record_id"), 256).alias("error_id"),
-        "*", F.lit(None).cast("timestamp_ntz").alias("error_timestamp"), F.lit(store).alias("store")),
+        "*", F.lit(s.load_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("error_timestamp"),
+        F.lit(store).alias("store")),
         f"{s.load_id}:{store}")
     return wh.read_run(loads.final_table(store), s.load_id).select(
         "game_id", "game_title", "developer", "publisher", "game_release_date", "final_price")
@@ -688,3 +689,20 @@ def submission_stream(spark: SparkSession, tables_dir: str, settings: RunSetting
         wh, s, f"{root}/checkpoint")
     q.awaitTermination()
     return subs.streamed_verdicts(wh, s)
+
+
+# reports added beyond the daily jobs ----------------------------------------
+
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct price seen per game and store across all fetches."""
+    v = _views(spark, tables_dir)
+    return catalog.price_history(v.steam_flat, v.gog_flat)
+
+
+def duplicate_listings(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                       link_prefix: str | None = None) -> DataFrame:
+    """KEYs that one store lists under several ids, per store."""
+    v = _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix)
+    parts = [catalog.duplicate_listings(v.conformed(st)).select(F.lit(st).alias("store"), "*")
+             for st in (steam.STORE, gog.STORE)]
+    return parts[0].unionByName(parts[1])

@@ -113,3 +113,37 @@ def extract_counts(read_pages: DataFrame, surviving: DataFrame, steam_games: Dat
     steam = steam_games.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("steam").alias("store"), F.lit(None).cast("bigint").alias("page"), "n")
     return gog.unionByName(steam)
+
+
+def price_history(steam_flat: DataFrame, gog_flat: DataFrame) -> DataFrame:
+    """Every distinct price each game was seen at, per store, with when it
+    was first and last fetched at that price and how many fetches saw it.
+
+    The final tables keep the first price loaded and never change, so this
+    is where price changes between fetch days show.  Grouping by (game,
+    price) aggregates partially in each task, so a game fetched thousands
+    of times costs one row per task before the shuffle.
+    """
+    s = steam_flat.where(F.col("steam_game_id").isNotNull() & F.col("price").isNotNull()).select(
+        F.lit("steam").alias("store"), F.col("steam_game_id").cast("string").alias("game_id"),
+        "price", F.lit("USD").alias("currency"), "fetched_at")
+    g = gog_flat.where(F.col("id").isNotNull() & F.col("final_price").isNotNull()).select(
+        F.lit("gog").alias("store"), F.col("id").alias("game_id"), F.col("final_price").alias("price"),
+        "currency", "fetched_at")
+    return s.unionByName(g).groupBy("store", "game_id", "price", "currency").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_fetches"))
+
+
+def duplicate_listings(conformed: DataFrame) -> DataFrame:
+    """Games one store lists under more than one id: KEYs shared by several
+    cleaned listings, with the number of ids and the lowest and highest id.
+
+    The load keeps only the lowest id of such a KEY; this report shows the
+    others.  Grouping by KEY aggregates partially before the shuffle.
+    """
+    from catalog_engine.operators.compare import KEY
+
+    return conformed.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_ids"), F.min("game_id").alias("kept_id"),
+        F.max("game_id").alias("max_id")).where(F.col("n_ids") > 1)
