@@ -18,9 +18,9 @@ from catalog_engine.sources import schemas
 
 Transport = Callable[[str], tuple[int, "str | None"]]
 
-STEAM_DETAILS_URL = "https://store.steampowered.com/api/appdetails?appids={app_id}"
-GOG_CATALOG_URL = ("https://catalog.gog.com/v1/catalog?limit={limit}&page={page}"
-                   "&order=asc:alphabetical&productType=in:game")
+# URL templates are deployment settings: the app-details service takes
+# ``{app_id}``; the catalog service takes ``{limit}`` and ``{page}`` and must
+# return games in alphabetical order (pages of 48).
 
 
 def http_transport(timeout: float = 30.0) -> Transport:
@@ -54,8 +54,8 @@ def _fetch(key: str, url_of: Callable[[object], str], transport: Transport, land
     return run
 
 
-def fetch_app_details(app_ids: DataFrame, transport: Transport | None = None, concurrency: int = 4,
-                      url: str = STEAM_DETAILS_URL) -> DataFrame:
+def fetch_app_details(app_ids: DataFrame, url: str, transport: Transport | None = None,
+                      concurrency: int = 4) -> DataFrame:
     """One app-details response per distinct ``app_id``, in the landed
     store-A schema; at most ``concurrency`` requests run at once."""
     t = transport or http_transport()
@@ -64,8 +64,8 @@ def fetch_app_details(app_ids: DataFrame, transport: Transport | None = None, co
                            schemas.STEAM_RESPONSES)
 
 
-def fetch_catalog_pages(pages: DataFrame, transport: Transport | None = None, concurrency: int = 4,
-                        url: str = GOG_CATALOG_URL, page_size: int = GOG_PAGE_SIZE) -> DataFrame:
+def fetch_catalog_pages(pages: DataFrame, url: str, transport: Transport | None = None,
+                        concurrency: int = 4, page_size: int = GOG_PAGE_SIZE) -> DataFrame:
     """One catalog page response per planned ``page`` (see
     ``operators.gog.page_plan``), in the landed store-B schema."""
     t = transport or http_transport()

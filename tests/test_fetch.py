@@ -24,7 +24,8 @@ def fake_transport(url: str):
 
 def test_fetch_app_details_lands_store_a_rows(spark):
     ids = spark.createDataFrame([("10",), ("11",), ("500",), ("10",)], "app_id string")
-    got = fetch.fetch_app_details(ids, fake_transport, concurrency=2)
+    got = fetch.fetch_app_details(ids, "https://shop-a.example.invalid/details?appids={app_id}",
+                                  fake_transport, concurrency=2)
     rows = {r.app_id: r for r in got.collect()}
     assert set(rows) == {"10", "11", "500"} and rows["500"].status == 500
     views = StoreViews(spark, None, DEFAULTS, responses=got)
@@ -33,7 +34,8 @@ def test_fetch_app_details_lands_store_a_rows(spark):
 
 def test_fetch_catalog_pages_follows_the_plan(spark):
     planned = spark.createDataFrame([(1,), (2,), (3,)], "page bigint")
-    got = fetch.fetch_catalog_pages(planned, fake_transport, concurrency=3)
+    got = fetch.fetch_catalog_pages(planned, "https://shop-b.example.invalid/catalog?limit={limit}&page={page}",
+                                    fake_transport, concurrency=3)
     assert got.columns == ["page", "status", "body", "fetched_at", "file_name"]
     views = StoreViews(spark, None, DEFAULTS, pages=got)
     assert views.gog_products.count() == 6
