@@ -706,3 +706,8 @@ def duplicate_listings(spark: SparkSession, tables_dir: str, as_of: date | None
     parts = [catalog.duplicate_listings(v.conformed(st)).select(F.lit(st).alias("store"), "*")
              for st in (steam.STORE, gog.STORE)]
     return parts[0].unionByName(parts[1])
+
+
+def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch day, store-A responses that landed on a later day."""
+    return catalog.late_landings(landed.steam_responses(spark, tables_dir))

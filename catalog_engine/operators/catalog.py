@@ -147,3 +147,19 @@ def duplicate_listings(conformed: DataFrame) -> DataFrame:
     return conformed.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_ids"), F.min("game_id").alias("kept_id"),
         F.max("game_id").alias("max_id")).where(F.col("n_ids") > 1)
+
+
+def late_landings(responses: DataFrame) -> DataFrame:
+    """Per fetch day of store A, how many responses landed on a later day
+    and how many days the latest one lagged: a daily run can tell from it
+    when a past day's landing folder is complete.
+
+    One aggregation by fetch day; partial aggregation keeps a busy day
+    cheap."""
+    fetched = F.to_date("fetched_at")
+    lag = F.datediff(F.to_date("landed_at"), fetched)
+    return responses.groupBy(fetched.alias("fetch_day")).agg(
+        F.count(F.lit(1)).alias("n_responses"),
+        F.count_if(lag > 0).alias("n_late"),
+        F.max(lag).alias("max_lag_days"),
+    )
