@@ -3,12 +3,9 @@ per-load statistics row, all from the same cleaned, KEY-deduplicated sides."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from catalog_engine.operators import catalog, compare
 from catalog_engine.plans.stores import StoreViews
 from catalog_engine.plans.warehouse import Warehouse
-from catalog_engine.settings import ts_lit
 
 
 def refresh_availability(wh: Warehouse, views: StoreViews) -> None:
@@ -24,16 +21,3 @@ def refresh_availability(wh: Warehouse, views: StoreViews) -> None:
     status = wh.read_whole("availability_status")
     wh.write_run("game_statistics", catalog.game_statistics(status, s.stat_id, s.load_time), s.stat_id)
 
-
-def statistics_from_keys(views: StoreViews):
-    """The statistics row straight from the KEY-deduplicated sides."""
-    s = views.settings
-    matched = compare.available_on_both(views.steam_keyed, views.gog_keyed)
-    one = views.spark.range(1)
-    return one.select(
-        F.lit(s.stat_id).alias("stat_id"),
-        views.steam_keyed.agg(F.count(F.lit(1))).scalar().alias("total_steam_games"),
-        views.gog_keyed.agg(F.count(F.lit(1))).scalar().alias("total_gog_games"),
-        matched.agg(F.count(F.lit(1))).scalar().alias("games_with_drm_free_gog_version"),
-        ts_lit(s.load_time).alias("load_datetime"),
-    )

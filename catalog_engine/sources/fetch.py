@@ -77,7 +77,13 @@ def fetch_catalog_pages(pages: DataFrame, url: str, transport: Transport | None
     return fetched.select(*[f.name for f in schemas.GOG_PAGES.fields])
 
 
-def land(responses: DataFrame, folder: str) -> None:
-    """Appends fetched responses to a landing folder, one folder per fetch day."""
-    responses.withColumn("fetch_day", F.to_date("fetched_at")).write.mode("append") \
-        .partitionBy("fetch_day").parquet(folder)
+def land(responses: DataFrame, folder: str, run_id: str) -> None:
+    """Lands fetched responses under ``folder/run_id=<run_id>``.
+
+    Fetching is not repeatable (the service answers anew), so the responses
+    are written once per run id; rerunning the landing of a run replaces that
+    run's folder instead of adding its rows twice.  Readers take the whole
+    folder; exact repeats across runs are removed by the dedups.
+    """
+    (responses.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(folder))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_engine.operators import gog, steam
+from catalog_engine.operators import steam
 from catalog_engine.plans import loads
 from catalog_engine.plans.stores import StoreViews
 from catalog_engine.plans.warehouse import RUN, Warehouse
