@@ -1,6 +1,6 @@
 """Command line: run one job or report and write its result as Parquet.
 
-    spark-submit --py-files catalog_engine.zip -m catalog_engine \\
+    spark-submit --py-files catalog_engine.zip catalog_engine/__main__.py \\
         catalog_comparison /data/landed /data/out/catalog_comparison
 
 ``python -m catalog_engine --list`` prints the job names.  Parameters that
