@@ -178,7 +178,10 @@ def approx_top_search_terms(searches: DataFrame, support: float = 0.01, error: f
     """
     k = counters or int(2 / error)
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("est_count", T.LongType())])
-    summaries = with_term(searches).select("term").mapInPandas(_misra_gries(k), schema)
+    # The summaries (at most counters + 1 rows per task) are checkpointed so
+    # the sum by term and the total read one pass over the searches.
+    summaries = with_term(searches).select("term").mapInPandas(_misra_gries(k), schema) \
+        .checkpoint(eager=True)
     summed = summaries.groupBy("term").agg(F.sum("est_count").alias("est_count"))
     total = summed.where(F.col("term").isNull()).select("est_count")
     threshold = (support - error / 2) * total.scalar()
