@@ -210,21 +210,31 @@ def seed_final(wh: Warehouse, prior: DataFrame, store: str) -> None:
 
 def run_store_load(wh: Warehouse, views: StoreViews, store: str,
                    load_start: datetime | None = None) -> LoadResult:
-    """Runs one store's daily load into ``wh`` and returns its audit row."""
+    """Runs one store's daily load into ``wh`` and returns its audit row.
+
+    A load that raises leaves a 'failure' audit row with the error message
+    before the error propagates; its run partitions are replaced by the
+    next attempt with the same load id.
+    """
     s = views.settings
     start = load_start or s.load_time
-    accepted = accepted_conformed(views, store)
-    staging_append(wh, store, accepted, s.load_id, s.load_time)
-
-    stored = wh.read(final_table(store), exclude_run=s.load_id)
-    inserted = Observation(f"inserted_{store}")
-    rows = insert_rows(accepted, stored, s.load_time).observe(inserted, F.count(F.lit(1)).alias("n"))
-    wh.write_run(final_table(store), rows, s.load_id)
-
-    failed = Observation(f"errors_{store}")
-    errs = error_rows(views, store, s.load_id, s.load_time, accepted, stored).observe(
-        failed, F.count_if(F.col("error_message").startswith("invalid:")).alias("n"))
-    wh.write_run("etl_errors", errs, f"{s.load_id}:{store}")
+    try:
+        accepted = accepted_conformed(views, store)
+        staging_append(wh, store, accepted, s.load_id, s.load_time)
+
+        stored = wh.read(final_table(store), exclude_run=s.load_id)
+        inserted = Observation(f"inserted_{store}")
+        rows = insert_rows(accepted, stored, s.load_time).observe(inserted, F.count(F.lit(1)).alias("n"))
+        wh.write_run(final_table(store), rows, s.load_id)
+
+        failed = Observation(f"errors_{store}")
+        errs = error_rows(views, store, s.load_id, s.load_time, accepted, stored).observe(
+            failed, F.count_if(F.col("error_message").startswith("invalid:")).alias("n"))
+        wh.write_run("etl_errors", errs, f"{s.load_id}:{store}")
+    except Exception as e:
+        write_audit(wh, [LoadResult(store, s.load_id, "failure", 0, 0, start, max(_utc_now(), start),
+                                    f"{type(e).__name__}: {e}"[:1000])])
+        raise
 
     end = max(_utc_now(), start)
     result = LoadResult(store, s.load_id, "success", int(inserted.get["n"]), int(failed.get["n"]), start, end)
