@@ -472,8 +472,9 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 def _store_load(spark: SparkSession, tables_dir: str, store: str, settings: RunSettings | None,
                 **kw) -> DataFrame:
-    v = _views(spark, tables_dir, settings, **kw).checkpointed(store)
+    v = _views(spark, tables_dir, settings, **kw)
     wh = _warehouse(spark, f"{store}_daily_load")
+    v.materialized(wh.path("flattened"), store)
     return loads.daily_load(wh, v, landed.prior_games(spark, tables_dir), store)
 
 
@@ -492,8 +493,9 @@ def gog_daily_load(spark: SparkSession, tables_dir: str, settings: RunSettings |
 def etl_run(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None, **kw) -> DataFrame:
     """Both daily loads, the duplicate-id report and the batch verdict;
     returns one audit row per store."""
-    v = _views(spark, tables_dir, settings, **kw).checkpointed()
+    v = _views(spark, tables_dir, settings, **kw)
     wh = _warehouse(spark, "etl_run")
+    v.materialized(wh.path("flattened"))
     result = loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
     rows = [(r.store, r.load_id, r.load_status, r.records_loaded, r.records_failed, result.batch_valid)
             for r in result.loads]
@@ -504,8 +506,9 @@ def etl_run(spark: SparkSession, tables_dir: str, settings: RunSettings | None =
 
 def load_audit(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None, **kw) -> DataFrame:
     """The audit rows written by a day's two loads."""
-    v = _views(spark, tables_dir, settings, **kw).checkpointed()
+    v = _views(spark, tables_dir, settings, **kw)
     wh = _warehouse(spark, "load_audit")
+    v.materialized(wh.path("flattened"))
     loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
     return wh.read("data_load_metadata").drop("run_id")
 
@@ -513,8 +516,9 @@ def load_audit(spark: SparkSession, tables_dir: str, settings: RunSettings | Non
 def etl_error_log(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None,
                   **kw) -> DataFrame:
     """The error rows written by a day's two loads."""
-    v = _views(spark, tables_dir, settings, **kw).checkpointed()
+    v = _views(spark, tables_dir, settings, **kw)
     wh = _warehouse(spark, "etl_error_log")
+    v.materialized(wh.path("flattened"))
     loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
     return wh.read("etl_errors").select(
         "error_id", "error_level", "affected_record_id", "error_message", "error_timestamp")
@@ -582,7 +586,8 @@ def load_reconciliation(spark: SparkSession, tables_dir: str, as_of: date | None
     """Per store, where every input record of a load went."""
     from catalog_engine.plans.reconcile import reconciliation
 
-    v = _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix).checkpointed()
+    v = _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix)
+    v.materialized(new_run_dir(spark, "load_reconciliation"))
     return reconciliation(v, landed.prior_games(spark, tables_dir))
 
 

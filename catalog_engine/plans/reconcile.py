@@ -3,7 +3,7 @@
 Per store, three one-pass aggregates -- over the flattened rows, over the
 validated deduplicated rows, and over the KEY-deduplicated accepted rows
 flagged against the stored table -- give all counts; they are combined as
-scalar subqueries.  Run it on checkpointed views so the landed documents are
+scalar subqueries.  Run it on materialised views so the landed documents are
 parsed once.
 """
 

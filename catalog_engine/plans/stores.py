@@ -143,17 +143,24 @@ class StoreViews:
         return self.steam_games.select(F.col("steam_game_name").alias("title")).unionByName(
             self.gog_games.select("title"))
 
-    def checkpointed(self, store: str | None = None) -> "StoreViews":
-        """Materialises the flattened tables (of both stores, or of
-        ``store``) in the checkpoint folder, so jobs that run several
-        actions parse the landed documents once."""
+    _DERIVED = ("steam_flat", "steam_dropped", "steam_games", "steam_checked", "steam_conformed",
+                "steam_keyed", "gog_games", "gog_checked", "gog_conformed", "gog_keyed", "batch_ids",
+                "comparison", "unified", "availability", "catalog_titles")
+
+    def materialized(self, folder: str, store: str | None = None) -> "StoreViews":
+        """Writes the flattened tables (of both stores, or of ``store``) as
+        Parquet under ``folder`` and continues from them, so jobs that run
+        several actions parse the landed documents once.  ``folder`` must be
+        new to this run (it is overwritten) and on shared storage."""
         if store in (None, steam.STORE):
-            self.__dict__["steam_flat_all"] = self.steam_flat_all.checkpoint(eager=True)
+            path = f"{folder}/steam_flat"
+            self.steam_flat_all.write.mode("overwrite").parquet(path)
+            self.__dict__["steam_flat_all"] = self.spark.read.parquet(path)
         if store in (None, gog.STORE):
-            self.__dict__["gog_flat"] = self.gog_flat.checkpoint(eager=True)
-        for name in ("steam_flat", "steam_dropped", "steam_games", "steam_checked", "steam_conformed",
-                     "steam_keyed", "gog_games", "gog_checked", "gog_conformed", "gog_keyed",
-                     "batch_ids", "comparison", "unified", "availability", "catalog_titles"):
+            path = f"{folder}/gog_flat"
+            self.gog_flat.write.mode("overwrite").parquet(path)
+            self.__dict__["gog_flat"] = self.spark.read.parquet(path)
+        for name in self._DERIVED:
             self.__dict__.pop(name, None)
         return self
 

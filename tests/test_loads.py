@@ -22,7 +22,7 @@ def _rows(df):
 def test_daily_load_twice_equals_once(spark, sf001, scratch):
     wh = Warehouse(spark, scratch).create()
     prior = landed.prior_games(spark, sf001)
-    views = StoreViews(spark, sf001, DEFAULTS).checkpointed()
+    views = StoreViews(spark, sf001, DEFAULTS).materialized(f"{scratch}/flattened")
     once = _rows(loads.daily_load(wh, views, prior, "steam"))
     twice = _rows(loads.daily_load(wh, views, prior, "steam"))
     assert once == twice
@@ -74,7 +74,7 @@ def test_staging_replay_adds_nothing(spark, sf001, scratch):
 
 def test_strict_run_writes_nothing_on_invalid_batch(spark, sf001, scratch):
     wh = Warehouse(spark, scratch).create()
-    views = StoreViews(spark, sf001, DEFAULTS.with_(strict=True)).checkpointed()
+    views = StoreViews(spark, sf001, DEFAULTS.with_(strict=True)).materialized(f"{scratch}/flattened")
     result = loads.etl_run(wh, views, landed.prior_games(spark, sf001))
     if not result.batch_valid:
         assert [r.load_status for r in result.loads] == ["failure", "failure"]
@@ -83,10 +83,10 @@ def test_strict_run_writes_nothing_on_invalid_batch(spark, sf001, scratch):
         assert all(r.load_status == "success" for r in result.loads)
 
 
-def test_reconciliation_laws(spark, sf001):
+def test_reconciliation_laws(spark, sf001, scratch):
     from catalog_engine.plans.reconcile import reconciliation
 
-    views = StoreViews(spark, sf001, DEFAULTS).checkpointed()
+    views = StoreViews(spark, sf001, DEFAULTS).materialized(scratch)
     for r in reconciliation(views, landed.prior_games(spark, sf001)).collect():
         assert r.n_input == r.n_filtered + r.n_dedup + r.n_rejected + r.n_accepted
         assert r.n_accepted == r.n_key_dups + r.n_existing + r.n_inserted
