@@ -37,12 +37,16 @@ def _grams(text: Column, max_len: int) -> Column:
     )))
 
 
-def title_index(titles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def title_index(titles: DataFrame, needed: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """From catalog rows (column ``title``) builds:
 
     * ``weighted``: one row per lower-cased title ``lt`` with its row count ``w``;
     * ``postings``: (gram, lt, w) for every gram of 1..GRAM characters;
     * ``freq``: (gram, df) -- catalog rows whose title holds the gram.
+
+    With ``needed`` (a column ``gram``), only those grams are kept before the
+    postings are shuffled, so the index grows with the grams the queries
+    use rather than with every gram of every title.
     """
     weighted = (
         titles.where(F.col("title").isNotNull())
@@ -50,10 +54,21 @@ def title_index(titles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
     postings = weighted.where(F.length("lt") > 0).select(
         F.explode(_grams(F.col("lt"), GRAM)).alias("gram"), "lt", "w")
+    if needed is not None:
+        postings = postings.join(needed.select("gram").distinct(), "gram", "left_semi")
     freq = postings.groupBy("gram").agg(F.sum("w").alias("df"))
     return weighted, postings, freq
 
 
+def _query_grams(lq: DataFrame) -> DataFrame:
+    """(lq, len, gram): a query of at most GRAM characters is its own gram,
+    a longer one has each of its GRAM-character substrings."""
+    return lq.select("lq", "len", F.explode(F.when(
+        F.col("len") <= GRAM, F.array(F.col("lq"))).otherwise(F.array_distinct(F.transform(
+            F.sequence(F.lit(1), F.col("len") - GRAM + 1), lambda i: F.substring(F.col("lq"), i, GRAM))))
+    ).alias("gram"))
+
+
 def query_counts(queries: DataFrame, titles: DataFrame | None = None,
                  index: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """For each distinct query text (column ``q``, as typed) the number of
@@ -62,22 +77,20 @@ def query_counts(queries: DataFrame, titles: DataFrame | None = None,
     Pass ``titles`` (column ``title``) or a prebuilt ``title_index``.
     Returns (q, n); a NULL query is left out (it finds nothing).
     """
-    weighted, postings, freq = index if index is not None else title_index(titles)
-    total = weighted.agg(F.coalesce(F.sum("w"), F.lit(0)).alias("n"))
     qs = queries.select("q").where(F.col("q").isNotNull()).distinct().withColumn("lq", F.lower("q"))
-    lq = qs.select("lq").distinct().withColumn("len", F.length("lq"))
+    lq = qs.select("lq").distinct().withColumn("len", F.length("lq")).where(F.col("len") > 0)
+    q_grams = _query_grams(lq)
+    weighted, postings, freq = index if index is not None else title_index(titles, q_grams)
+    total = weighted.agg(F.coalesce(F.sum("w"), F.lit(0)).alias("n"))
 
-    empty = lq.where(F.col("len") == 0).select("lq", total.scalar().alias("n"))
-    short = lq.where(F.col("len").between(1, GRAM)).join(
+    empty = qs.select("lq").where(F.col("lq") == "").distinct().select("lq", total.scalar().alias("n"))
+    short = lq.where(F.col("len") <= GRAM).join(
         freq.withColumnRenamed("gram", "lq"), "lq", "left").select(
         "lq", F.coalesce(F.col("df"), F.lit(0)).alias("n"))
 
     long_q = lq.where(F.col("len") > GRAM)
-    q_grams = long_q.select(
-        "lq", F.explode(F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.col("len") - GRAM + 1),
-            lambda i: F.substring(F.col("lq"), i, GRAM)))).alias("gram"))
-    rated = q_grams.join(freq, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+    rated = q_grams.where(F.col("len") > GRAM).join(freq, "gram", "left") \
+        .withColumn("df", F.coalesce("df", F.lit(0)))
     rarest = rated.groupBy("lq").agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"),
                                      F.min("df").alias("min_df"))
     candidates = rarest.where(F.col("min_df") > 0).join(postings, "gram", "inner") \
