@@ -91,3 +91,37 @@ def test_reconciliation_laws(spark, sf001, scratch):
         assert r.n_input == r.n_filtered + r.n_dedup + r.n_rejected + r.n_accepted
         assert r.n_accepted == r.n_key_dups + r.n_existing + r.n_inserted
         assert min(r[1:]) >= 0
+
+
+def test_etl_run_rerun_writes_nothing_twice(spark, sf001, scratch):
+    wh = Warehouse(spark, scratch)
+    prior = landed.prior_games(spark, sf001)
+    views = StoreViews(spark, sf001, DEFAULTS).materialized(f"{scratch}/flattened")
+
+    def snapshot():
+        return {t: wh.read(t).count() for t in ("steam_games", "gog_games", "steam_games_staging",
+                                                "gog_games_staging", "etl_errors", "data_load_metadata",
+                                                "duplicate_ids")}
+
+    first = loads.etl_run(wh, views, prior)
+    after_first = snapshot()
+    second = loads.etl_run(wh, views, prior)
+    assert snapshot() == after_first
+    assert [(r.store, r.records_loaded, r.records_failed) for r in first.loads] == \
+        [(r.store, r.records_loaded, r.records_failed) for r in second.loads]
+    assert after_first["data_load_metadata"] == 2
+
+
+def test_availability_refresh_replaces_and_counts(spark, sf001, scratch):
+    from catalog_engine.plans.refresh import refresh_availability
+
+    wh = Warehouse(spark, scratch)
+    views = StoreViews(spark, sf001, DEFAULTS)
+    for _ in range(2):
+        refresh_availability(wh, views)
+    stats = wh.read("game_statistics").collect()
+    assert len(stats) == 1
+    s = stats[0]
+    unified = wh.read_whole("game_data").count()
+    assert s.games_with_drm_free_gog_version <= min(s.total_steam_games, s.total_gog_games)
+    assert s.total_steam_games + s.total_gog_games - s.games_with_drm_free_gog_version == unified

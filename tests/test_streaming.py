@@ -114,3 +114,22 @@ def test_submission_stream_matches_batch(spark, sf001, scratch):
     streamed = sorted(tuple(r) for r in subs.streamed_verdicts(wh, DEFAULTS).select(*VERDICT_COLUMNS).collect())
     batch = sorted(tuple(r) for r in verdicts(table, DEFAULTS.as_of).select(*VERDICT_COLUMNS).collect())
     assert streamed == batch
+
+
+def test_gog_refresh_laws(spark, sf001, scratch):
+    pages = landed.gog_pages(spark, sf001)
+    prior = landed.prior_games(spark, sf001)
+    landing = os.path.join(scratch, "pages")
+    _land(pages, landing, 2, "fetched_at")
+    inserted = refresh.run_incremental_load(
+        spark, landed.stream(spark, landing, "gog_pages", max_files=1), prior, os.path.join(scratch, "run"),
+        "gog", DEFAULTS)
+    rows = _keys(inserted)
+    keys = [r[:4] for r in rows]
+    ids = [r[4] for r in rows]
+    assert len(set(keys)) == len(keys) and len(set(ids)) == len(ids)
+    stored = {r.game_id for r in prior.where("store = 'gog'").select("game_id").collect()}
+    assert not stored & set(ids)
+    views = StoreViews(spark, sf001, DEFAULTS)
+    valid = {r.id for r in views.gog_checked.where("is_valid").collect()}
+    assert set(ids) <= valid
