@@ -283,8 +283,8 @@ def catalog_comparison(spark: SparkSession, tables_dir: str, as_of: date | None
     return compare.catalog_comparison(v.steam_keyed, v.gog_keyed)
 
 
-# The requested key of the single lookup by default: a game both stores sell
-# in the sf0.01 test tables, with an apostrophe in its title.
+# The requested key of the single lookup when none is given: a game sold in
+# both stores, whose title has an apostrophe.
 LOOKUP_KEY = ("Captain Vel's Comet", "Yoixnor Team", "WYNZARVEL Holdings", date(2018, 7, 16))
 
 
