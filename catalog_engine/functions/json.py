@@ -48,31 +48,30 @@ def is_true(v: Column) -> Column:
     )
 
 
+# JSON type of each VARIANT base type name.
+_KINDS = {
+    "VOID": "null", "BOOLEAN": "boolean", "STRING": "string",
+    "BIGINT": "integer", "INT": "integer", "SMALLINT": "integer", "TINYINT": "integer",
+    "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number",
+    "OBJECT": "object", "ARRAY": "array",
+}
+
+
 def kind(v: Column, raw: Column | None = None) -> Column:
     """JSON type name: integer, number, string, boolean, null, object, array,
     or 'absent' for a missing member.
 
     VARIANT stores ``1.0`` as DECIMAL(1,0), like an integer too large for
     BIGINT; ``raw`` (the value's JSON text) separates the two when given.
+    The schema of the value is rendered once and mapped by its base name.
     """
     t = F.schema_of_variant(v)
-    integral_decimal = t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    kinds = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
+    by_name = F.coalesce(F.element_at(kinds, F.regexp_extract(t, r"^[A-Z]+", 0)), F.lit("other"))
     if raw is not None:
-        integral_decimal = integral_decimal & raw.rlike(r"^-?[0-9]+\z")
-    else:
-        integral_decimal = F.lit(False)
-    return (
-        F.when(v.isNull(), "absent")
-        .when(t == "VOID", "null")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t == "STRING", "string")
-        .when(t.isin(*_INTEGRAL), "integer")
-        .when(integral_decimal, "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-        .otherwise("other")
-    )
+        by_name = F.when(t.rlike(r"^DECIMAL\([0-9]+,0\)$") & raw.rlike(r"^-?[0-9]+\z"), F.lit("integer")) \
+            .otherwise(by_name)
+    return F.when(v.isNull(), F.lit("absent")).otherwise(by_name)
 
 
 def as_text(v: Column) -> Column:

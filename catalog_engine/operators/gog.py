@@ -71,6 +71,14 @@ def explode_products(read: DataFrame) -> DataFrame:
     )
 
 
+def _tag_slot_ok(t: Column) -> Column:
+    """A tag slot passes when it is null, a string, false or the number 0."""
+    k = J.kind(t)
+    zero = k.isin("integer", "number") & (F.try_variant_get(t, "$", "double") == 0)
+    falsy = (k == "boolean") & ~F.try_variant_get(t, "$", "boolean")
+    return F.coalesce(k.isin("absent", "null", "string") | zero | falsy, F.lit(False))
+
+
 def _slots(arr: Column, n: int) -> list[Column]:
     return [F.get(arr, i) for i in range(n)]
 
@@ -104,13 +112,7 @@ def flatten(products: DataFrame) -> DataFrame:
         "id_kind": J.kind(J.get(p, "$.id")),
         "tag_kinds": F.transform(
             F.coalesce(J.get_as(p, "$.tags", "array<variant>"), F.array().cast("array<variant>")),
-            lambda t: F.when(
-                t.isNull() | (F.schema_of_variant(t) == "VOID")
-                | (F.schema_of_variant(t) == "STRING")
-                | ((F.schema_of_variant(t) == "BOOLEAN") & ~F.try_variant_get(t, "$", "boolean"))
-                | ((J.kind(t) == "integer") | (J.kind(t) == "number"))
-                & (F.try_variant_get(t, "$", "double") == 0),
-                F.lit(True)).otherwise(F.lit(False))),
+            _tag_slot_ok),
     }
     slots = dict(zip(OS_COLUMNS, _slots(oses, N_OS_SLOTS)))
     slots.update(zip(TAG_COLUMNS, _slots(tags, N_TAG_SLOTS)))
