@@ -1,7 +1,8 @@
 -- uses: steam_flat, steam_games, gog_flat, gog_games, catalog_titles
+-- lower() maps a word-final capital sigma to the final form, as Spark and Python do
 SELECT term, count(DISTINCT search_id) AS n_searches, count(DISTINCT user_id) AS n_users
 FROM (SELECT search_id, user_id,
-             lower(regexp_replace(search_query, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS term
+             regexp_replace(lower(regexp_replace(search_query, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '(\pL)σ(\PL|$)', '\1ς\2', 'g') AS term
       FROM search_log WHERE search_results_count = 0)
 WHERE term IS NOT NULL AND term <> ''
 GROUP BY term

@@ -6,8 +6,8 @@ from catalog_engine.operators import search
 
 # Made-up catalog titles and queries, with Unicode, padding and short terms.
 TITLES = ["Feral Signal", "FERAL signal II", "Nana's Voyage", "Ōmura Gate", "Δρόμος 2", "Signal", "signal",
-          "A", "The Long Road Home", "Café Ñandú", "Café Ñandú"]
-QUERIES = ["signal", "SIGNAL", "feral s", " feral", "", "a", "al", "nal", "ōmura", "ΔΡΌΜΟΣ", "nana's",
+          "A", "The Long Road Home", "Café Ñandú", "Café Ñandú", "ΔΡΌΜΟΣ III"]
+QUERIES = ["signal", "SIGNAL", "feral s", " feral", "", "a", "al", "nal", "ōmura", "ΔΡΌΜΟΣ", "δρόμος", "nana's",
            "zz", "the long road home!", "é ñ", "ñandú", "road home", None]
 
 
@@ -36,6 +36,14 @@ def test_search_log_counts_once_per_search(spark):
     assert got == {1: 4, 2: 0, 3: 0, 4: len(TITLES)}
 
 
+def test_word_final_sigma_lower_cases_to_final_form(spark):
+    # Python and Java both lower-case a word-final capital sigma to "ς"
+    titles = spark.createDataFrame([("ΔΡΌΜΟΣ III",)], "title string")
+    queries = spark.createDataFrame([("δρόμος",)], "q string")
+    assert "ΔΡΌΜΟΣ III".lower().startswith("δρόμος")
+    assert search.query_counts(queries, titles).collect()[0].n == 1
+
+
 def test_top_terms_and_heavy_hitters(spark):
     # 2,530 distinct rare terms: each task's summary (400 counters) must prune.
     terms = ["a"] * 300 + ["b"] * 120 + ["c"] * 50 + [f"rare{i}" for i in range(2530)]
