@@ -88,3 +88,39 @@ def test_price_text_matches_model(spark, values):
 @given(st.lists(st.text(alphabet=SPACES + "ax​", max_size=6), min_size=40, max_size=80))
 def test_non_blank_matches_model(spark, values):
     assert _apply(spark, non_blank, values) == [model_non_blank(v) for v in values]
+
+
+def model_kind(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, int):
+        return "integer"
+    if isinstance(value, float):
+        return "number"
+    if isinstance(value, str):
+        return "string"
+    return "array" if isinstance(value, list) else "object"
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(min_value=-10**30, max_value=10**30)
+    | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=5),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    max_leaves=4,
+)
+
+
+@SLOW
+@given(st.lists(json_values, min_size=30, max_size=60))
+def test_json_kind_matches_python_types(spark, values):
+    import json
+
+    from catalog_engine.functions import json as J
+
+    docs = [json.dumps({"v": v}) for v in values] + ['{"w": 1}']
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, j string")
+    v = J.get(J.parse(F.col("j")), "$.v")
+    got = [r[1] for r in df.select("i", J.kind(v, F.get_json_object("j", "$.v"))).orderBy("i").collect()]
+    assert got == [model_kind(x) for x in values] + ["absent"]
