@@ -125,3 +125,24 @@ def test_availability_refresh_replaces_and_counts(spark, sf001, scratch):
     unified = wh.read_whole("game_data").count()
     assert s.games_with_drm_free_gog_version <= min(s.total_steam_games, s.total_gog_games)
     assert s.total_steam_games + s.total_gog_games - s.games_with_drm_free_gog_version == unified
+
+
+def test_submission_ingest_stages_loads_and_logs(spark, sf001, scratch):
+    from catalog_engine.operators.submissions import verdicts
+    from catalog_engine.plans.ingest import ingest_submissions
+
+    wh = Warehouse(spark, scratch)
+    prior = landed.prior_games(spark, sf001)
+    for store in ("steam", "gog"):
+        loads.seed_final(wh, prior, store)
+    subs = landed.submissions(spark, sf001)
+    for _ in range(2):
+        got = ingest_submissions(wh, subs, DEFAULTS, "sub-run")
+    v = verdicts(subs, DEFAULTS.as_of)
+    assert got.count() == subs.count()
+    n_accepted = v.where("accepted").count()
+    staged = wh.read("steam_games_staging").count() + wh.read("gog_games_staging").count()
+    assert staged == n_accepted
+    assert wh.read("etl_errors").count() == subs.count() - n_accepted
+    inserted = wh.read("steam_games").where(F.col("run_id") == "sub-run")
+    assert inserted.join(prior.where("store = 'steam'").select("game_id"), "game_id").count() == 0

@@ -156,3 +156,10 @@ def test_steam_chain_counts_on_tables(spark, sf01):
     games = v.steam_games
     assert games.count() == games.select("steam_game_id").distinct().count()
     assert v.gog_games.count() == v.gog_games.select("id").distinct().count()
+
+
+def test_gog_hot_id_across_many_pages(spark):
+    rows = [(p, 200, [product("77", final=f"{p}.49"), product(f"x{p}", final="1.00")], T0) for p in range(1, 40)]
+    games = {g.id: g for g in _gog_views(spark, rows).gog_games.collect()}
+    assert games["77"].final_price == 1.49 and games["77"].page == 1
+    assert len(games) == 40
