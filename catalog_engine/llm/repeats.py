@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_engine.llm.words import Words, mixed, run_hashes, split_words, text_blocks
@@ -68,16 +68,14 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     are one document, of whose texts one is taken; rows without an id are left
     out.  Other columns are ignored; an empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).where("doc_id is not null")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).where("doc_id is not null")
+    mark = F.xxhash64("text")
     # Equal texts: the first stands for all, as every window of the others starts earlier in it.
-    mark = F.struct(F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(7), "text").alias("h2"), F.octet_length("text").alias("size"))
-    marks = texts.select("doc_id", mark.alias("mark")).groupBy("doc_id").agg(F.min("mark").alias("mark")).checkpoint()
+    marks = rows.select("doc_id", mark.alias("mark")).groupBy("doc_id").agg(F.max("mark").alias("mark")).checkpoint()
     firsts = marks.groupBy("mark").agg(F.min("doc_id").alias("first_id"))
-    copies = marks.join(firsts, "mark").select("doc_id", "first_id", F.col("mark.h1").alias("h1")).checkpoint()
-    originals = copies.where("doc_id = first_id").select("doc_id", "h1")
-    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    unique = (texts.join(originals, "doc_id").where(F.xxhash64("text") == F.col("h1"))
-              .withColumn("row", row).where("row = 1").select("doc_id", "text"))
+    copies = marks.join(firsts, "mark").select("doc_id", "first_id", "mark").checkpoint()
+    # Texts are shuffled once; both joins below read them from there.
+    texts = rows.groupBy("doc_id").agg(F.max_by("text", mark).alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_blocks(batches):
@@ -93,11 +91,13 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
             first = np.flatnonzero(new)
             twice = np.diff(np.append(first, len(anchor))) > 1
             yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(text[first])), pa.array(anchor[first].view(np.int64)), pa.array(twice)],
-                                             ["doc_id", "anchor", "twice"])
+                                             ["mark", "anchor", "twice"])
 
-    found = unique.mapInArrow(anchors, "doc_id long, anchor long, twice boolean")
-    repeated = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("anchor"))
-    wanted = found.select("doc_id", "anchor").join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    found = rows.select(mark.alias("mark"), "text").mapInArrow(anchors, "mark long, anchor long, twice boolean")
+    repeated = (found.groupBy("anchor").agg(F.min("mark").alias("lo"), F.max("mark").alias("hi"), F.max("twice").alias("twice"))
+                .where("lo <> hi or twice").select("anchor"))
+    wanted = (found.select("mark", "anchor").join(repeated, "anchor").groupBy("mark").agg(F.collect_set("anchor").alias("anchors"))
+              .join(copies.where("doc_id = first_id"), "mark").select("doc_id", "anchors"))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_blocks(batches, block_bytes=BLOCK_BYTES):
@@ -149,7 +149,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
             yield pa.RecordBatch.from_arrays([b.column(1), b.column(2), pa.array(np.maximum(known, 1))], ["doc_id", "word", "n"]).filter(out)
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    leaves = (unique.join(wanted, "doc_id").select("doc_id", "text", "anchors")
+    leaves = (texts.join(wanted, "doc_id").select("doc_id", "text", "anchors")
               .mapInArrow(suffixes, "suffix binary, doc_id long, word long, known long")
               .repartitionByRange(parts, "suffix").sortWithinPartitions("suffix", "doc_id", "word"))
     removed = (leaves.mapInArrow(tree, "doc_id long, word long, n long")
@@ -177,7 +177,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
                     ["first_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
     schema = "first_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
-    cleaned = unique.join(removed, "doc_id", "left").select("doc_id", "text", "removed").mapInArrow(keep, schema)
+    cleaned = texts.join(removed, "doc_id", "left").select("doc_id", "text", "removed").mapInArrow(keep, schema)
     gone = (F.col("doc_id") != F.col("first_id")) & (F.col("n_words") >= window)
     return (copies.select("doc_id", "first_id").join(cleaned, "first_id")
             .select("doc_id", "n_words", F.when(gone, F.col("n_words")).otherwise(F.col("n_removed")).alias("n_removed"),

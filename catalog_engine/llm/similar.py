@@ -7,7 +7,8 @@ them are verified on their whole sets:
 
 1. by hash: a document must share part of its first tokens with any other
    document; most documents end here,
-2. by document frequency among those left, rarest first: gives candidate pairs,
+2. by document frequency among the first tokens of those left, rarest first:
+   gives candidate pairs,
 3. by another hash: checked on each candidate pair.
 
 Documents with equal sets count as one.  What is wanted are groups of linked
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from catalog_engine.llm.components import components
 from catalog_engine.llm.words import lower_ascii, mixed, run_hashes, split_words, text_blocks
 
+#: The rarest tokens are sought among this many halves of a prefix.
+RARE_HALVES = 6
 _OTHER_ORDER = np.uint64(0xA5A5F00DCAFE1234)
 
 
@@ -59,14 +62,19 @@ def prefix_length(n, percent: int):
     return n - -(-n * percent // 100) + 1
 
 
-def needed_shared(n, percent: int):
-    """First tokens that a set of ``n`` shares with a similar one, at least.
+def looked_at(n, percent: int, halves: int):
+    """First tokens of a set that are looked at: ``halves`` / 2 times the prefix."""
+    return np.minimum(n, prefix_length(n, percent) * halves // 2) * (n > 0)
 
-    Half as many tokens again as the prefix are looked at.  The smaller the
-    other set, the fewer of its tokens are looked at, so its least size counts.
+
+def surely_shared(n, percent: int, halves: int):
+    """How many of the tokens looked at a set of ``n`` shares with any similar one, at least.
+
+    Fewer are looked at in smaller sets, so the least similar size counts.  One
+    is left off, as two tokens of a set may be equal after shortening.
     """
     n = -(-n * percent // 100)
-    return np.maximum(1, np.minimum(n - prefix_length(n, percent), prefix_length(n, percent) // 2))
+    return np.maximum(1, looked_at(n, percent, halves) - prefix_length(n, percent))
 
 
 def _sums(hashes: np.ndarray, bounds: np.ndarray, salt: int) -> np.ndarray:
@@ -104,14 +112,14 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
         for rows, data, at in text_blocks(batches):
             hashes, bounds = shingle_sets(data, at, shingle_words)
             n = np.diff(bounds)
-            taken = np.minimum(n, prefix_length(n, percent) * 3 // 2) * (n > 0)
+            taken = looked_at(n, percent, 3)
             place = np.arange(len(hashes)) - np.repeat(bounds[:-1], n)
             sums = _sums(hashes, bounds, 1)
             text = np.repeat(np.arange(len(n)), n)
             own = place < taken[text]
             tokens = (hashes[own] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             ends = np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)
-            yield _batch([pa.array(sums), pa.array(needed_shared(n, percent)), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))],
+            yield _batch([pa.array(sums), pa.array(surely_shared(n, percent, 3)), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))],
                          ["sum1", "needed", "tokens"])
 
     # A set is named by one of its sums here; sets that share it by chance only pass the filter together.
@@ -125,11 +133,15 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_blocks(batches):
             hashes, bounds = shingle_sets(data, at, shingle_words)
-            yield _batch([rows.column(0), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))], ["doc_id", "shingles"])
+            n = np.diff(bounds)
+            taken = looked_at(n, percent, RARE_HALVES)
+            yield _batch([rows.column(0), pa.array(n), pa.array(taken), pa.array(taken - surely_shared(n, percent, RARE_HALVES) + 1),
+                          pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))],
+                         ["doc_id", "n", "taken", "rare", "shingles"])
 
-    sets = (texts.join(left, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, shingles array<long>")
-            .dropDuplicates(["doc_id"]).withColumn("n", F.size("shingles").cast("long")).checkpoint())
-    candidates = _rare_tokens(sets, percent).checkpoint()
+    sets = (texts.join(left, "doc_id", "left_semi")
+            .mapInArrow(whole_sets, "doc_id long, n long, taken long, rare long, shingles array<long>").checkpoint())
+    candidates = _rare_tokens(sets).checkpoint()
 
     by_token = candidates.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("hub"))
     near = (candidates.join(by_token, "token").where(F.col("doc_id") != F.col("hub.doc_id"))
@@ -157,15 +169,19 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
                     F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component", "doc_id")).alias("component_id")))
 
 
-def _rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's first tokens by rising document frequency, without those that no other set has."""
-    tokens = sets.select("doc_id", "n", F.explode("shingles").alias("shingle")).select(
-        "doc_id", "n", F.shiftright("shingle", 32).cast("int").alias("token"))
+def _rare_tokens(sets: DataFrame) -> DataFrame:
+    """The ``rare`` rarest of the ``taken`` first tokens of each set, without those that no other set has.
+
+    Two similar sets share more of their first tokens than either leaves out
+    here, so both keep the rarest of the shared ones.
+    """
+    # Shingles are sorted as unsigned numbers.
+    tokens = (sets.select("doc_id", "n", "taken", "rare", F.explode(F.slice("shingles", F.lit(1), F.col("taken").cast("int"))).alias("shingle"))
+              .select("doc_id", "n", (F.col("taken") - F.col("rare")).cast("int").alias("spare"), F.shiftright("shingle", 32).cast("int").alias("token")))
     frequent = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     order = Window.partitionBy("doc_id").orderBy(F.desc("df"), F.desc("token"))
     return (tokens.join(frequent, "token").withColumn("from_end", F.row_number().over(order))
-            .where(F.col("n") - F.col("from_end") < F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-            .select("token", "doc_id", "n"))
+            .where(F.col("from_end") > F.col("spare")).select("token", "doc_id", "n"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
