@@ -6,6 +6,7 @@ are split by range: the bounds are prefixes as long as it takes to give each
 task about as many suffixes.  A task sorts its suffixes, which lists the leaves
 of its suffix tree from left to right; the leaves below an internal node of
 full depth are the places of one repeated passage, and all but the earliest go.
+Edges below the top of a tree are shortened to a hash of the whole suffix.
 
 Only suffixes that can repeat enter the trees.  Each window has an anchor, the
 lowest hash of its short word runs; equal windows have equal anchors, so a
@@ -28,6 +29,8 @@ from catalog_engine.llm.words import Words, mixed, run_hashes, split_words, text
 WINDOW = 20
 #: Words of the runs among which a window's anchor is chosen.
 RUN = 5
+#: Words of a suffix that stand for themselves, by a byte each; a hash of all its words follows.
+TOP_WORDS = 8
 BLOCK_BYTES = 4 << 20
 
 
@@ -111,11 +114,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
             k = np.searchsorted(known, own).clip(max=len(known) - 1)
             start = start[known[k] == own] if len(known) else start[:0]
             ids = np.asarray(rows.column(0))
-            codes = (words.hashes >> np.uint64(48)).astype(">u2")
+            codes = (words.hashes >> np.uint64(56)).astype(np.uint8)
+            hashes = run_hashes(words.hashes, window)
             # Within the block only the earliest of equal windows goes on; runs of the others are known repeats.
             order = np.lexsort((start, ids[text[start]]))
             start = start[order]
-            whole = run_hashes(words.hashes, window)[start] if len(start) else np.empty(0, np.uint64)
+            whole = hashes[start]
             _, first = np.unique(whole, return_index=True)
             later = np.ones(len(start), bool)
             later[first] = False
@@ -123,15 +127,15 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
             start = np.sort(start[first])
             for lo in range(0, len(start), 100_000):
                 some = start[lo:lo + 100_000]
-                held = codes[some[:, None] + np.arange(window)].tobytes()
-                yield made(held, 2 * window, ids[text[some]], some - words.bounds[text[some]], np.zeros(len(some), np.int64))
+                held = np.hstack([codes[some[:, None] + np.arange(top)], hashes[some, None].view(np.uint8)]).tobytes()
+                yield made(held, top + 8, ids[text[some]], some - words.bounds[text[some]], np.zeros(len(some), np.int64))
             if len(run):
                 yield made(mixed(whole[:1] + run.astype(np.uint64)).tobytes(), 8, ids[text[run]], run - words.bounds[text[run]], length)
 
     def made(held: bytes, width: int, ids: np.ndarray, word: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
         ends = pa.py_buffer((np.arange(len(ids) + 1) * width).astype(np.int32))
         return pa.RecordBatch.from_arrays(
-            [pa.Array.from_buffers(pa.binary(), len(ids), [None, ends, pa.py_buffer(held)]), pa.array(ids), pa.array(word), pa.array(known)],
+            [pa.Array.from_buffers(pa.binary(), len(ids), [None, ends, pa.py_buffer(held)]), pa.array(ids), pa.array(word, pa.int32()), pa.array(known, pa.int32())],
             ["suffix", "doc_id", "word", "known"])
 
     def tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,13 +150,14 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
             before = suffix[-1].as_py()
             known = np.asarray(b.column(3))
             out = pa.array(same | (known > 0))
-            yield pa.RecordBatch.from_arrays([b.column(1), b.column(2), pa.array(np.maximum(known, 1))], ["doc_id", "word", "n"]).filter(out)
+            yield pa.RecordBatch.from_arrays([b.column(1), b.column(2), pa.array(np.maximum(known, 1), pa.int32())], ["doc_id", "word", "n"]).filter(out)
 
+    top = min(TOP_WORDS, window)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     leaves = (texts.join(wanted, "doc_id").select("doc_id", "text", "anchors")
-              .mapInArrow(suffixes, "suffix binary, doc_id long, word long, known long")
+              .mapInArrow(suffixes, "suffix binary, doc_id long, word int, known int")
               .repartitionByRange(parts, "suffix").sortWithinPartitions("suffix", "doc_id", "word"))
-    removed = (leaves.mapInArrow(tree, "doc_id long, word long, n long")
+    removed = (leaves.mapInArrow(tree, "doc_id long, word int, n int")
                .groupBy("doc_id").agg(F.collect_list(F.struct("word", "n")).alias("removed")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +169,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
                     words = text.as_py().encode().split()
                     total.append(len(words))
                     if runs.is_valid and len(runs):
-                        at, n = (np.asarray(runs.values.field(i)) for i in (0, 1))
+                        at, n = (np.asarray(runs.values.field(i)).astype(np.int64) for i in (0, 1))
                         step = np.zeros(len(words) + 1, np.int64)
                         np.add.at(step, at, 1)
                         np.add.at(step, at + n + window - 1, -1)

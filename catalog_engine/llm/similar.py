@@ -7,8 +7,8 @@ them are verified on their whole sets:
 
 1. by hash: a document must share part of its first tokens with any other
    document; most documents end here,
-2. by document frequency among the first tokens of those left, rarest first:
-   gives candidate pairs,
+2. by document frequency among those left, rarest first: gives candidate pairs,
+   without those that have too few tokens after the first shared one,
 3. by another hash: checked on each candidate pair.
 
 Documents with equal sets count as one.  What is wanted are groups of linked
@@ -24,14 +24,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_engine.llm.components import components
 from catalog_engine.llm.words import lower_ascii, mixed, run_hashes, split_words, text_blocks
 
-#: The rarest tokens are sought among this many halves of a prefix.
-RARE_HALVES = 6
 _OTHER_ORDER = np.uint64(0xA5A5F00DCAFE1234)
 
 
@@ -108,6 +106,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     same = ["n", "sum1", "sum2"]
     firsts = described.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id")).checkpoint()
 
+    # Shingles are shortened to what keeps all of them apart but for one in 256.
+    bits = min(63, max(32, int(described.agg(F.sum("n")).first()[0] or 1).bit_length() + 6))
+
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_blocks(batches):
             hashes, bounds = shingle_sets(data, at, shingle_words)
@@ -117,15 +118,16 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
             sums = _sums(hashes, bounds, 1)
             text = np.repeat(np.arange(len(n)), n)
             own = place < taken[text]
-            tokens = (hashes[own] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            tokens = (hashes[own] >> np.uint64(64 - bits)).view(np.int64)
             ends = np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)
             yield _batch([pa.array(sums), pa.array(surely_shared(n, percent, 3)), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))],
                          ["sum1", "needed", "tokens"])
 
     # A set is named by one of its sums here; sets that share it by chance only pass the filter together.
-    tokens = (texts.mapInArrow(first_tokens, "sum1 long, needed long, tokens array<int>")
+    tokens = (texts.mapInArrow(first_tokens, "sum1 long, needed long, tokens array<long>")
               .select("sum1", "needed", F.explode("tokens").alias("token")))
-    shared = (tokens.groupBy("token").agg(F.min("sum1").alias("lo"), F.max("sum1").alias("hi")).where("lo <> hi").select("token"))
+    part = F.shiftrightunsigned("sum1", 24)
+    shared = (tokens.groupBy("token").agg(F.min(part).alias("lo"), F.max(part).alias("hi")).where("lo <> hi").select("token"))
     passed = (tokens.join(shared, "token").groupBy("sum1", "needed", "token").agg(F.lit(1).alias("one"))
               .groupBy("sum1").agg(F.count("*").alias("found"), F.min("needed").alias("needed")).where("found >= needed").select("sum1"))
     left = firsts.join(passed, "sum1", "left_semi").select(F.col("first_id").alias("doc_id")).checkpoint()
@@ -133,24 +135,21 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_blocks(batches):
             hashes, bounds = shingle_sets(data, at, shingle_words)
-            n = np.diff(bounds)
-            taken = looked_at(n, percent, RARE_HALVES)
-            yield _batch([rows.column(0), pa.array(n), pa.array(taken), pa.array(taken - surely_shared(n, percent, RARE_HALVES) + 1),
-                          pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))],
-                         ["doc_id", "n", "taken", "rare", "shingles"])
+            yield _batch([rows.column(0), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))],
+                         ["doc_id", "n", "shingles"])
 
     sets = (texts.join(left, "doc_id", "left_semi")
-            .mapInArrow(whole_sets, "doc_id long, n long, taken long, rare long, shingles array<long>").checkpoint())
-    candidates = _rare_tokens(sets).checkpoint()
+            .mapInArrow(whole_sets, "doc_id long, n long, shingles array<long>").checkpoint())
+    candidates = _rare_tokens(sets, percent, bits).checkpoint()
 
-    by_token = candidates.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("hub"))
-    near = (candidates.join(by_token, "token").where(F.col("doc_id") != F.col("hub.doc_id"))
-            .select(F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("na"), F.col("doc_id").alias("b"), F.col("n").alias("nb")))
+    hubs = candidates.groupBy("token").agg(F.min(F.struct("doc_id", "n", "after")).alias("hub"))
+    near = (candidates.alias("b").join(hubs, "token").where((F.col("b.doc_id") != F.col("hub.doc_id")) & _can_overlap("hub", "b", percent))
+            .select(F.col("hub.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
     links = _verified(near, sets, percent).checkpoint()
     groups = components(links)
 
     named = candidates.join(groups, candidates.doc_id == groups.node, "left").select(
-        "token", "doc_id", "n", F.coalesce("component", "doc_id").alias("group"))
+        "token", "doc_id", "n", "after", F.coalesce("component", "doc_id").alias("group"))
     sizes = named.groupBy("token", "group").agg(F.count("*").alias("members"))
     largest = (sizes.groupBy("token").agg(F.max(F.struct("members", "group")).alias("top"), F.count("*").alias("groups"))
                .where("groups > 1").select("token", F.col("top.group").alias("top")))
@@ -158,9 +157,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     outside = mixed_tokens.where(F.col("group") != F.col("top"))
     a, b = outside.alias("a"), mixed_tokens.alias("b")
     between = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.group") != F.col("b.group"))
-                      & (F.col("a.n") * 100 >= F.col("b.n") * percent) & (F.col("b.n") * 100 >= F.col("a.n") * percent)
+                      & _can_overlap("a", "b", percent)
                       & ((F.col("b.group") == F.col("b.top")) | (F.col("a.doc_id") < F.col("b.doc_id"))))
-               .select(F.col("a.doc_id").alias("a"), F.col("a.n").alias("na"), F.col("b.doc_id").alias("b"), F.col("b.n").alias("nb")))
+               .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
     more = _verified(between, sets, percent)
     joined = components(links.union(more))
     grouped = firsts.join(joined, firsts.first_id == joined.node, "left").select(*same, F.coalesce("component", "first_id").alias("component"))
@@ -169,19 +168,25 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
                     F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component", "doc_id")).alias("component_id")))
 
 
-def _rare_tokens(sets: DataFrame) -> DataFrame:
-    """The ``rare`` rarest of the ``taken`` first tokens of each set, without those that no other set has.
+def _rare_tokens(sets: DataFrame, percent: int, bits: int) -> DataFrame:
+    """Each set's first tokens by rising document frequency, without those that no other set has.
 
-    Two similar sets share more of their first tokens than either leaves out
-    here, so both keep the rarest of the shared ones.
+    ``after`` counts the tokens of the set from this one on.
     """
-    # Shingles are sorted as unsigned numbers.
-    tokens = (sets.select("doc_id", "n", "taken", "rare", F.explode(F.slice("shingles", F.lit(1), F.col("taken").cast("int"))).alias("shingle"))
-              .select("doc_id", "n", (F.col("taken") - F.col("rare")).cast("int").alias("spare"), F.shiftright("shingle", 32).cast("int").alias("token")))
+    tokens = (sets.select("doc_id", "n", F.explode("shingles").alias("shingle"))
+              .select("doc_id", "n", F.shiftrightunsigned("shingle", 64 - bits).alias("token")))
     frequent = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     order = Window.partitionBy("doc_id").orderBy(F.desc("df"), F.desc("token"))
-    return (tokens.join(frequent, "token").withColumn("from_end", F.row_number().over(order))
-            .where(F.col("from_end") > F.col("spare")).select("token", "doc_id", "n"))
+    return (tokens.join(frequent, "token").withColumn("after", F.row_number().over(order))
+            .where(F.col("after") >= F.ceil(F.col("n") * percent / 100)).select("token", "doc_id", "n", "after"))
+
+
+def _can_overlap(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar if the token they share here is their first.
+
+    One is added, as two tokens of a set may be equal after shortening.
+    """
+    return (F.least(F.col(f"{a}.after"), F.col(f"{b}.after")) + 1) * (100 + percent) >= (F.col(f"{a}.n") + F.col(f"{b}.n")) * percent
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -201,8 +206,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                         good[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield f.loc[good, ["a", "b"]]
 
-    wanted = (pairs.where((F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent))
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    wanted = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     return wanted.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInPandas(check, "a long, b long")
