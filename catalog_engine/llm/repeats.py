@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalog_engine.llm.steps import settled
 from catalog_engine.llm.words import Words, mixed, run_hashes, split_words, text_blocks
 
 WINDOW = 20
@@ -77,7 +78,6 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     marks = rows.select("doc_id", mark.alias("mark")).groupBy("doc_id").agg(F.max("mark").alias("mark")).checkpoint()
     firsts = marks.groupBy("mark").agg(F.min("doc_id").alias("first_id"))
     copies = marks.join(firsts, "mark").select("doc_id", "first_id", "mark").checkpoint()
-    # Texts are shuffled once; both joins below read them from there.
     texts = rows.groupBy("doc_id").agg(F.max_by("text", mark).alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +99,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     found = rows.select(mark.alias("mark"), "text").mapInArrow(anchors, "mark long, anchor long, twice boolean")
     repeated = (found.groupBy("anchor").agg(F.min("mark").alias("lo"), F.max("mark").alias("hi"), F.max("twice").alias("twice"))
                 .where("lo <> hi or twice").select("anchor"))
-    wanted = (found.select("mark", "anchor").join(repeated, "anchor").groupBy("mark").agg(F.collect_set("anchor").alias("anchors"))
-              .join(copies.where("doc_id = first_id"), "mark").select("doc_id", "anchors"))
+    wanted = settled(found.select("mark", "anchor").join(repeated, "anchor").groupBy("mark").agg(F.collect_set("anchor").alias("anchors"))
+                     .join(copies.where("doc_id = first_id"), "mark").select("doc_id", "anchors"))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_blocks(batches, block_bytes=BLOCK_BYTES):
@@ -157,8 +157,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     leaves = (texts.join(wanted, "doc_id").select("doc_id", "text", "anchors")
               .mapInArrow(suffixes, "suffix binary, doc_id long, word int, known int")
               .repartitionByRange(parts, "suffix").sortWithinPartitions("suffix", "doc_id", "word"))
-    removed = (leaves.mapInArrow(tree, "doc_id long, word int, n int")
-               .groupBy("doc_id").agg(F.collect_list(F.struct("word", "n")).alias("removed")))
+    removed = settled(leaves.mapInArrow(tree, "doc_id long, word int, n int")
+                      .groupBy("doc_id").agg(F.collect_list(F.struct("word", "n")).alias("removed")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

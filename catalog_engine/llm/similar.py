@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_engine.llm.components import components
+from catalog_engine.llm.steps import settled
 from catalog_engine.llm.words import lower_ascii, mixed, run_hashes, split_words, text_blocks
 
 _OTHER_ORDER = np.uint64(0xA5A5F00DCAFE1234)
@@ -130,7 +131,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     shared = (tokens.groupBy("token").agg(F.min(part).alias("lo"), F.max(part).alias("hi")).where("lo <> hi").select("token"))
     passed = (tokens.join(shared, "token").groupBy("sum1", "needed", "token").agg(F.lit(1).alias("one"))
               .groupBy("sum1").agg(F.count("*").alias("found"), F.min("needed").alias("needed")).where("found >= needed").select("sum1"))
-    left = firsts.join(passed, "sum1", "left_semi").select(F.col("first_id").alias("doc_id")).checkpoint()
+    left = settled(firsts.join(passed, "sum1", "left_semi").select(F.col("first_id").alias("doc_id")))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_blocks(batches):
@@ -138,14 +139,13 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
             yield _batch([rows.column(0), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))],
                          ["doc_id", "n", "shingles"])
 
-    sets = (texts.join(left, "doc_id", "left_semi")
-            .mapInArrow(whole_sets, "doc_id long, n long, shingles array<long>").checkpoint())
-    candidates = _rare_tokens(sets, percent, bits).checkpoint()
+    sets = settled(texts.join(left, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, n long, shingles array<long>"))
+    candidates = settled(_rare_tokens(sets, percent, bits))
 
     hubs = candidates.groupBy("token").agg(F.min(F.struct("doc_id", "n", "after")).alias("hub"))
     near = (candidates.alias("b").join(hubs, "token").where((F.col("b.doc_id") != F.col("hub.doc_id")) & _can_overlap("hub", "b", percent))
             .select(F.col("hub.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
-    links = _verified(near, sets, percent).checkpoint()
+    links = settled(_verified(near, sets, percent))
     groups = components(links)
 
     named = candidates.join(groups, candidates.doc_id == groups.node, "left").select(
@@ -160,7 +160,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
                       & _can_overlap("a", "b", percent)
                       & ((F.col("b.group") == F.col("b.top")) | (F.col("a.doc_id") < F.col("b.doc_id"))))
                .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
-    more = _verified(between, sets, percent)
+    more = settled(_verified(between, sets, percent))
     joined = components(links.union(more))
     grouped = firsts.join(joined, firsts.first_id == joined.node, "left").select(*same, F.coalesce("component", "first_id").alias("component"))
     return (described.join(grouped, same, "left")
