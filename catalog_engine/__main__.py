@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from datetime import date
+from datetime import date, datetime
 
 
 def _job_names() -> list[str]:
@@ -23,10 +23,15 @@ def _job_names() -> list[str]:
 
 
 def _value(text: str):
-    try:
-        return date.fromisoformat(text)
-    except ValueError:
-        return text
+    """``true``, ``false``, whole numbers, dates and times as such; anything else as text."""
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
+    for read in (int, date.fromisoformat, datetime.fromisoformat):
+        try:
+            return read(text)
+        except ValueError:
+            pass
+    return text
 
 
 def main(argv: list[str] | None = None) -> int:

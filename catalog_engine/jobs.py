@@ -438,15 +438,24 @@ def game_statistics(spark: SparkSession, tables_dir: str, stat_id: str | None =
 
 # search ----------------------------------------------------------------------
 
-def search_log(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
-    """One row per distinct search with its result count."""
-    v = _views(spark, tables_dir, as_of=as_of)
-    return search.search_log(landed.searches(spark, tables_dir), v.catalog_titles)
+def search_log(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None, **kw) -> DataFrame:
+    """Logs each distinct search with its result count and returns the log.
+
+    Searches that an earlier run logged are left out; a rerun replaces its
+    own rows.
+    """
+    v = _views(spark, tables_dir, settings, **kw)
+    wh = _warehouse(spark, "search_log", v.settings)
+    logged = wh.read("user_search_logs", exclude_run=v.settings.load_id).select("search_id")
+    new = landed.searches(spark, tables_dir).join(logged, "search_id", "left_anti")
+    wh.write_run("user_search_logs", search.search_log(new, v.catalog_titles), v.settings.load_id)
+    return wh.read("user_search_logs").drop("run_id")
 
 
 def zero_result_searches(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """Search terms that found nothing."""
-    return search.zero_result_searches(search_log(spark, tables_dir, as_of))
+    v = _views(spark, tables_dir, as_of=as_of)
+    return search.zero_result_searches(search.search_log(landed.searches(spark, tables_dir), v.catalog_titles))
 
 
 def top_search_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -466,15 +475,16 @@ def approx_daily_searchers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # loads -----------------------------------------------------------------------
 
-def _warehouse(spark: SparkSession, name: str) -> Warehouse:
-    return Warehouse(spark, new_run_dir(spark, name))
+def _warehouse(spark: SparkSession, name: str, settings: RunSettings) -> Warehouse:
+    """The tables under ``settings.root``, which later runs find again, or new ones."""
+    return Warehouse(spark, settings.root or new_run_dir(spark, name))
 
 
 def _store_load(spark: SparkSession, tables_dir: str, store: str, settings: RunSettings | None,
                 **kw) -> DataFrame:
     v = _views(spark, tables_dir, settings, **kw)
-    wh = _warehouse(spark, f"{store}_daily_load")
-    v.materialized(wh.path("flattened"), store)
+    wh = _warehouse(spark, f"{store}_daily_load", v.settings)
+    v.materialized(new_run_dir(spark, "flattened"), store)
     return loads.daily_load(wh, v, landed.prior_games(spark, tables_dir), store)
 
 
@@ -494,8 +504,8 @@ def etl_run(spark: SparkSession, tables_dir: str, settings: RunSettings | None =
     """Both daily loads, the duplicate-id report and the batch verdict;
     returns one audit row per store."""
     v = _views(spark, tables_dir, settings, **kw)
-    wh = _warehouse(spark, "etl_run")
-    v.materialized(wh.path("flattened"))
+    wh = _warehouse(spark, "etl_run", v.settings)
+    v.materialized(new_run_dir(spark, "flattened"))
     result = loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
     rows = [(r.store, r.load_id, r.load_status, r.records_loaded, r.records_failed, result.batch_valid)
             for r in result.loads]
@@ -507,8 +517,8 @@ def etl_run(spark: SparkSession, tables_dir: str, settings: RunSettings | None =
 def load_audit(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None, **kw) -> DataFrame:
     """The audit rows written by a day's two loads."""
     v = _views(spark, tables_dir, settings, **kw)
-    wh = _warehouse(spark, "load_audit")
-    v.materialized(wh.path("flattened"))
+    wh = _warehouse(spark, "load_audit", v.settings)
+    v.materialized(new_run_dir(spark, "flattened"))
     loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
     return wh.read("data_load_metadata").drop("run_id")
 
@@ -517,8 +527,8 @@ def etl_error_log(spark: SparkSession, tables_dir: str, settings: RunSettings |
                   **kw) -> DataFrame:
     """The error rows written by a day's two loads."""
     v = _views(spark, tables_dir, settings, **kw)
-    wh = _warehouse(spark, "etl_error_log")
-    v.materialized(wh.path("flattened"))
+    wh = _warehouse(spark, "etl_error_log", v.settings)
+    v.materialized(new_run_dir(spark, "flattened"))
     loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
     return wh.read("etl_errors").select(
         "error_id", "error_level", "affected_record_id", "error_message", "error_timestamp")
@@ -539,7 +549,7 @@ def staging_append(spark: SparkSession, tables_dir: str, store: str = "steam",
     load id and reads the table back: a replay adds nothing."""
     v = _views(spark, tables_dir, settings, **kw)
     s = v.settings
-    wh = _warehouse(spark, "staging_append")
+    wh = _warehouse(spark, "staging_append", v.settings)
     for _ in range(2):
         loads.staging_append(wh, store, v.conformed(store), s.load_id, s.load_time)
     return wh.read(loads.staging_table(store)).drop("run_id")
@@ -552,7 +562,7 @@ def load_insert_if_absent(spark: SparkSession, tables_dir: str, store: str = "st
     inserted rows."""
     v = _views(spark, tables_dir, settings, **kw)
     s = v.settings
-    wh = _warehouse(spark, "load_insert_if_absent")
+    wh = _warehouse(spark, "load_insert_if_absent", v.settings)
     loads.seed_final(wh, landed.prior_games(spark, tables_dir), store)
     stored = wh.read(loads.final_table(store), exclude_run=s.load_id)
     conformed = v.conformed(store)
@@ -598,7 +608,7 @@ def availability_refresh(spark: SparkSession, tables_dir: str, settings: RunSett
     from catalog_engine.plans.refresh import refresh_availability
 
     v = _views(spark, tables_dir, settings, **kw)
-    wh = _warehouse(spark, "availability_refresh")
+    wh = _warehouse(spark, "availability_refresh", v.settings)
     refresh_availability(wh, v)
     return wh.read("game_statistics").drop("run_id")
 
@@ -610,7 +620,7 @@ def ingest_submitted(spark: SparkSession, tables_dir: str, settings: RunSettings
     from catalog_engine.plans.ingest import ingest_submissions
 
     v = _views(spark, tables_dir, settings, **kw)
-    wh = _warehouse(spark, "ingest_submitted")
+    wh = _warehouse(spark, "ingest_submitted", v.settings)
     prior = landed.prior_games(spark, tables_dir)
     for store in (steam.STORE, gog.STORE):
         loads.seed_final(wh, prior, store)
@@ -620,8 +630,9 @@ def ingest_submitted(spark: SparkSession, tables_dir: str, settings: RunSettings
 
 # streams ---------------------------------------------------------------------
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return new_run_dir(spark, name)
+def _stream_root(spark: SparkSession, name: str, root: str | None) -> str:
+    """Folder of a stream's tables and checkpoint; a stream started again with the same ``root`` goes on."""
+    return f"{root.rstrip('/')}/{name}" if root else new_run_dir(spark, name)
 
 
 def steam_incremental_refresh(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None,
@@ -633,7 +644,7 @@ def steam_incremental_refresh(spark: SparkSession, tables_dir: str, settings: Ru
 
     s = _views(spark, tables_dir, settings, **kw).settings
     return run_incremental_load(spark, landed.table_stream(spark, tables_dir, "steam_responses", landing),
-                                landed.prior_games(spark, tables_dir), _stream_root(spark, "steam_refresh"),
+                                landed.prior_games(spark, tables_dir), _stream_root(spark, "steam_refresh", s.root),
                                 steam.STORE, s)
 
 
@@ -645,7 +656,7 @@ def gog_incremental_refresh(spark: SparkSession, tables_dir: str, settings: RunS
 
     s = _views(spark, tables_dir, settings, **kw).settings
     return run_incremental_load(spark, landed.table_stream(spark, tables_dir, "gog_pages", landing),
-                                landed.prior_games(spark, tables_dir), _stream_root(spark, "gog_refresh"),
+                                landed.prior_games(spark, tables_dir), _stream_root(spark, "gog_refresh", s.root),
                                 gog.STORE, s)
 
 
@@ -656,7 +667,7 @@ def search_log_stream(spark: SparkSession, tables_dir: str, settings: RunSetting
     from catalog_engine.streaming import searches as ss
 
     v = _views(spark, tables_dir, settings, **kw)
-    root = _stream_root(spark, "search_log_stream")
+    root = _stream_root(spark, "search_log_stream", v.settings.root)
     wh = Warehouse(spark, f"{root}/tables")
     index = tuple(df.checkpoint(eager=True) for df in search.title_index(v.catalog_titles))
     q = ss.start_search_log(landed.table_stream(spark, tables_dir, "searches", landing),
@@ -665,11 +676,11 @@ def search_log_stream(spark: SparkSession, tables_dir: str, settings: RunSetting
     return ss.logged_searches(wh, v.settings.load_id).select(*search.LOG_COLUMNS)
 
 
-def searches_by_day(spark: SparkSession, tables_dir: str, landing: str | None = None) -> DataFrame:
+def searches_by_day(spark: SparkSession, tables_dir: str, landing: str | None = None, root: str | None = None) -> DataFrame:
     """Streams searches into the daily volume table; returns it."""
     from catalog_engine.streaming import searches as ss
 
-    root = _stream_root(spark, "searches_by_day")
+    root = _stream_root(spark, "searches_by_day", root)
     out = f"{root}/searches_by_day"
     q = ss.start_daily_volume(landed.table_stream(spark, tables_dir, "searches", landing),
                               out, f"{root}/checkpoint")
@@ -684,7 +695,7 @@ def submission_stream(spark: SparkSession, tables_dir: str, settings: RunSetting
     from catalog_engine.streaming import submissions as subs
 
     s = _views(spark, tables_dir, settings, **kw).settings
-    root = _stream_root(spark, "submission_stream")
+    root = _stream_root(spark, "submission_stream", s.root)
     wh = Warehouse(spark, f"{root}/tables")
     prior = landed.prior_games(spark, tables_dir)
     for store in (steam.STORE, gog.STORE):

@@ -79,7 +79,7 @@ def title_search(listings: DataFrame, q: str | None) -> DataFrame:
     case on both sides; nothing trimmed).  NULL finds nothing."""
     if q is None:
         return listings.where(F.lit(False)).select("store", "game_id", "game_title")
-    return listings.where(F.lower(F.col("game_title")).contains(F.lower(F.lit(q)))) \
+    return listings.where(F.lower(F.coalesce("game_title", F.lit(""))).contains(F.lower(F.lit(q)))) \
         .select("store", "game_id", "game_title")
 
 
@@ -121,8 +121,8 @@ def price_history(steam_flat: DataFrame, gog_flat: DataFrame) -> DataFrame:
 
     The final tables keep the first price loaded and never change, so this
     is where price changes between fetch days show.  Grouping by (game,
-    price) aggregates partially in each task, so a game fetched thousands
-    of times costs one row per task before the shuffle.
+    price, fetch) aggregates partially in each task, and a file that landed
+    twice counts as one fetch.
     """
     s = steam_flat.where(F.col("steam_game_id").isNotNull() & F.col("price").isNotNull()).select(
         F.lit("steam").alias("store"), F.col("steam_game_id").cast("string").alias("game_id"),
@@ -132,7 +132,7 @@ def price_history(steam_flat: DataFrame, gog_flat: DataFrame) -> DataFrame:
         "currency", "fetched_at")
     return s.unionByName(g).groupBy("store", "game_id", "price", "currency").agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
-        F.count(F.lit(1)).alias("n_fetches"))
+        F.count_distinct("fetched_at").alias("n_fetches"))
 
 
 def duplicate_listings(conformed: DataFrame) -> DataFrame:

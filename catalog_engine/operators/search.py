@@ -49,8 +49,7 @@ def title_index(titles: DataFrame, needed: DataFrame | None = None) -> tuple[Dat
     use rather than with every gram of every title.
     """
     weighted = (
-        titles.where(F.col("title").isNotNull())
-        .groupBy(F.lower(F.col("title")).alias("lt")).agg(F.count(F.lit(1)).alias("w"))
+        titles.groupBy(F.lower(F.coalesce("title", F.lit(""))).alias("lt")).agg(F.count(F.lit(1)).alias("w"))
     )
     postings = weighted.where(F.length("lt") > 0).select(
         F.explode(_grams(F.col("lt"), GRAM)).alias("gram"), "lt", "w")

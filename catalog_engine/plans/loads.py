@@ -47,32 +47,32 @@ def final_table(store: str) -> str:
 
 # lineage and staging --------------------------------------------------------
 
-def record_id(load_id: str, store: str) -> Column:
-    """Stable record id of (load id, store, game id)."""
+def record_id(load_id: str, store: str, record: str = "game_id") -> Column:
+    """Stable record id of (load id, store, and the column that tells the records of a load apart)."""
     return F.sha2(F.to_json(F.struct(F.lit(load_id).alias("l"), F.lit(store).alias("s"),
-                                     F.col("game_id").alias("g"))), 256)
+                                     F.col(record).alias("g"))), 256)
 
 
-def lineage_stamp(conformed: DataFrame, store: str, load_id: str, load_time: datetime) -> DataFrame:
+def lineage_stamp(conformed: DataFrame, store: str, load_id: str, load_time: datetime, record: str = "game_id") -> DataFrame:
     """Adds record id, load time and the landed file of each conformed row."""
     return conformed.withColumns({
-        "stage_record_id": record_id(load_id, store),
+        "stage_record_id": record_id(load_id, store, record),
         "stage_record_loaded_datetime": ts_lit(load_time),
         "stage_record_filename": F.col("file_name"),
     })
 
 
-def staging_rows(conformed: DataFrame, store: str, load_id: str, load_time: datetime) -> DataFrame:
+def staging_rows(conformed: DataFrame, store: str, load_id: str, load_time: datetime, record: str = "game_id") -> DataFrame:
     """The 18 staging columns of a conformed batch."""
-    stamped = lineage_stamp(conformed, store, load_id, load_time)
+    stamped = lineage_stamp(conformed, store, load_id, load_time, record)
     return stamped.select(*[f.name for f in schemas.STAGING.fields])
 
 
 def staging_append(wh: Warehouse, store: str, conformed: DataFrame, load_id: str,
-                   load_time: datetime) -> None:
+                   load_time: datetime, record: str = "game_id") -> None:
     """Appends a conformed batch to the store's staging table; the same load
     id replaces its earlier rows instead of adding them again."""
-    wh.write_run(staging_table(store), staging_rows(conformed, store, load_id, load_time), load_id)
+    wh.write_run(staging_table(store), staging_rows(conformed, store, load_id, load_time, record), load_id)
 
 
 # insert-if-absent ----------------------------------------------------------
@@ -88,8 +88,7 @@ def _key_match(a: str, b: str, null_safe: bool) -> Column:
 def absent_rows(candidates: DataFrame, final: DataFrame) -> DataFrame:
     """Candidates whose KEY (NULL equal to NULL) and game id are both new to
     ``final``.  Both anti joins are hash joins on the key columns."""
-    keys = final.select(*KEY).distinct()
-    ids = final.select("game_id").distinct()
+    keys, ids = final.select(*KEY), final.select("game_id")
     by_key = candidates.alias("c").join(keys.alias("f"), _key_match("c", "f", True), "left_anti")
     return by_key.join(ids, "game_id", "left_anti")
 
@@ -233,7 +232,7 @@ def run_store_load(wh: Warehouse, views: StoreViews, store: str,
         wh.write_run("etl_errors", errs, f"{s.load_id}:{store}")
     except Exception as e:
         write_audit(wh, [LoadResult(store, s.load_id, "failure", 0, 0, start, max(_utc_now(), start),
-                                    f"{type(e).__name__}: {e}"[:1000])])
+                                    f"{type(e).__name__}: {e}")])
         raise
 
     end = max(_utc_now(), start)
@@ -286,15 +285,15 @@ def etl_run(wh: Warehouse, views: StoreViews, prior: DataFrame) -> RunResult:
     from catalog_engine.operators import validation
 
     s = views.settings
-    start = s.load_time
+    start = s.load_start or s.load_time
     seen = prior.select(F.col("game_id").alias("id"))
-    wh.write_run("duplicate_ids", validation.duplicate_ids(views.batch_ids, seen), s.load_id)
     verdict = validation.batch_verdict(views.steam_checked, views.gog_checked, views.batch_ids).first()
     batch_valid = bool(verdict["batch_valid"])
     if s.strict and not batch_valid:
         results = failure_results(s, "batch failed validation", start)
         write_audit(wh, results)
         return RunResult(results, batch_valid)
+    wh.write_run("duplicate_ids", validation.duplicate_ids(views.batch_ids, seen), s.load_id)
     results = []
     for store in STORES:
         if wh.read(final_table(store)).where(F.col("run_id") == PRIOR_RUN).isEmpty():

@@ -1,8 +1,8 @@
 """Table layout of the catalog warehouse.
 
 Every table is a Parquet folder under one root.  Tables that receive rows
-per run are partitioned by ``run_id``; a run writes with dynamic partition
-overwrite, so replaying a run replaces its own partition and never adds a
+per run are partitioned by ``run_id``; a run overwrites its own partition
+folder, so replaying a run replaces its own partition and never adds a
 row twice.  Readers that must not see the current run (the insert-if-absent
 anti join) filter that partition out, which partition pruning makes free.
 
@@ -13,8 +13,8 @@ transaction.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +22,14 @@ from pyspark.sql import types as T
 from catalog_engine.sources import schemas
 
 RUN = "run_id"
+#: The run that holds no rows but makes a new table readable.
+CREATED_RUN = "created"
+
+
+def run_folder(run_id: str) -> str:
+    """The partition folder of a run, escaped as Spark reads it."""
+    return f"{RUN}={quote(run_id, safe=' ')}"
+
 
 _TABLES = {
     "steam_games_staging": schemas.STAGING,
@@ -64,18 +72,20 @@ class Warehouse:
         that readers outside this library find them (the library itself
         reads a missing table as empty)."""
         for name, schema in _TABLES.items():
-            empty = self.spark.createDataFrame([], _with_run(schema))
-            empty.write.mode("ignore").partitionBy(RUN).parquet(self.path(name))
+            if not self.exists(name):
+                self.write_run(name, self.spark.createDataFrame([], schema), CREATED_RUN)
         return self
 
+    def exists(self, table: str) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def read(self, table: str, exclude_run: str | None = None) -> DataFrame:
         """A run-partitioned table; a table never written reads as empty."""
         schema = _with_run(_TABLES[table])
-        try:
+        if self.exists(table):
             df = self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
+        else:
             df = self.spark.createDataFrame([], schema)
         if exclude_run is not None:
             df = df.where(F.col(RUN) != F.lit(exclude_run))
@@ -85,12 +95,10 @@ class Warehouse:
         return self.read(table).where(F.col(RUN) == F.lit(run_id))
 
     def write_run(self, table: str, rows: DataFrame, run_id: str) -> None:
-        """Replaces the rows of ``run_id`` in ``table`` with ``rows``."""
+        """Replaces the rows of ``run_id`` in ``table`` with ``rows``, also when there are none."""
         cols = [f.name for f in _TABLES[table].fields]
-        out = rows.select(*[F.col(c).cast(_TABLES[table][c].dataType) for c in cols]) \
-            .withColumn(RUN, F.lit(run_id))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RUN).parquet(self.path(table)))
+        out = rows.select(*[F.col(c).cast(_TABLES[table][c].dataType) for c in cols])
+        out.write.mode("overwrite").parquet(f"{self.path(table)}/{run_folder(run_id)}")
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Writes a whole table that each refresh replaces (no run column)."""

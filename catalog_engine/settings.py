@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, SparkSession
@@ -32,7 +32,10 @@ class RunSettings:
     link_prefix: str = STEAM_LINK_PREFIX
     stat_id: str = "stats-2026-06-01"
     strict: bool = False
-    extra: dict = field(default_factory=dict)
+    #: Recorded start of a load; the load time if not given.
+    load_start: datetime | None = None
+    #: Folder of the tables and stream checkpoints that later runs go on with; a new one for each run if not given.
+    root: str | None = None
 
     def with_(self, **kw) -> "RunSettings":
         return replace(self, **kw)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_engine.settings import GOG_PAGE_SIZE
+from catalog_engine.plans.warehouse import run_folder
 from catalog_engine.sources import schemas
 
 Transport = Callable[[str], tuple[int, "str | None"]]
@@ -85,5 +86,4 @@ def land(responses: DataFrame, folder: str, run_id: str) -> None:
     run's folder instead of adding its rows twice.  Readers take the whole
     folder; exact repeats across runs are removed by the dedups.
     """
-    (responses.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(folder))
+    responses.write.mode("overwrite").parquet(f"{folder}/{run_folder(run_id)}")

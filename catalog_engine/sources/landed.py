@@ -53,14 +53,10 @@ def prior_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "prior_games")
 
 
-def stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
-           max_files: int | None = None) -> DataFrame:
+def stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A landed table as a stream of files arriving in ``folder``, read with
-    the table's declared schema.  ``file_glob`` restricts the files (for
-    example to ``steam_responses.parquet`` inside a tables folder)."""
+    the table's declared schema."""
     reader = spark.readStream.schema(_SCHEMAS[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -68,7 +64,9 @@ def stream(spark: SparkSession, folder: str, name: str, file_glob: str | None =
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, landing: str | None = None,
                  max_files: int | None = None) -> DataFrame:
-    """The stream of a landing folder, or else of the table's own file."""
-    if landing:
-        return stream(spark, landing, name, None, max_files)
-    return stream(spark, tables_dir, name, f"{name}.parquet", max_files)
+    """The stream of a landing folder, or else of the table itself.
+
+    The table may be one file or a folder of files; a stream takes a single
+    file only by a pattern.
+    """
+    return stream(spark, landing or f"{tables_dir.rstrip('/')}/{name}[.]parquet", name, max_files)

@@ -146,3 +146,38 @@ def test_submission_ingest_stages_loads_and_logs(spark, sf001, scratch):
     assert wh.read("etl_errors").count() == subs.count() - n_accepted
     inserted = wh.read("steam_games").where(F.col("run_id") == "sub-run")
     assert inserted.join(prior.where("store = 'steam'").select("game_id"), "game_id").count() == 0
+
+
+def test_rerun_without_rows_leaves_none_and_created_tables_can_be_read(spark, scratch):
+    wh = Warehouse(spark, scratch).create()
+    tables = ["steam_games", "gog_games_staging", "etl_errors", "user_search_logs", "game_statistics"]
+    assert all(spark.read.parquet(wh.path(t)).count() == 0 for t in tables)
+    rows = spark.createDataFrame([("7", 2, False)], wh.schema("duplicate_ids"))
+    wh.write_run("duplicate_ids", rows, "load: a/b")
+    assert wh.read_run("duplicate_ids", "load: a/b").count() == 1
+    wh.write_run("duplicate_ids", rows.limit(0), "load: a/b")
+    assert wh.read("duplicate_ids").count() == 0
+
+
+def test_one_id_submitted_under_two_names_is_stored_once(spark, scratch):
+    from datetime import datetime
+
+    from catalog_engine.plans.ingest import ingest_submissions
+    from catalog_engine.sources import schemas
+
+    # Made-up submissions of one game id.
+    payload = '{"gog_game_id": 5, "gog_game_name": "%s", "price": 1.5, "release_date": "2020-01-01"}'
+    rows = [(n, "gog", payload % name, "u", datetime(2026, 5, 1)) for n, name in ((9, "First"), (10, "Second"))]
+    wh = Warehouse(spark, scratch)
+    ingest_submissions(wh, spark.createDataFrame(rows, schemas.SUBMISSIONS), DEFAULTS, "sub-run")
+    assert [r["game_title"] for r in wh.read("gog_games").collect()] == ["First"]
+    assert wh.read("gog_games_staging").select("stage_record_id").distinct().count() == 2
+
+
+def test_second_day_meets_the_first_days_games(spark, sf001, scratch):
+    from catalog_engine import jobs
+
+    first = jobs.gog_daily_load(spark, sf001, root=scratch, load_id="day-1").count()
+    second = jobs.gog_daily_load(spark, sf001, root=scratch, load_id="day-2").count()
+    assert first == second > 0
+    assert Warehouse(spark, scratch).read_run("gog_games", "day-2").count() == 0

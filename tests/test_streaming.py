@@ -133,3 +133,14 @@ def test_gog_refresh_laws(spark, sf001, scratch):
     views = StoreViews(spark, sf001, DEFAULTS)
     valid = {r.id for r in views.gog_checked.where("is_valid").collect()}
     assert set(ids) <= valid
+
+
+def test_stream_reads_a_table_that_is_a_folder_and_goes_on_after_a_restart(spark, sf001, scratch):
+    from catalog_engine import jobs
+
+    for name in ("submissions", "prior_games"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    want = jobs.submission_stream(spark, sf001).count()
+    assert want == spark.read.parquet(f"{sf001}/submissions.parquet").count() > 0
+    for _ in range(2):
+        assert jobs.submission_stream(spark, scratch, root=f"{scratch}/lasting").count() == want
