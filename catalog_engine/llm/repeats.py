@@ -97,7 +97,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
                                              ["mark", "anchor", "twice"])
 
     found = rows.select(mark.alias("mark"), "text").mapInArrow(anchors, "mark long, anchor long, twice boolean")
-    repeated = (found.groupBy("anchor").agg(F.min("mark").alias("lo"), F.max("mark").alias("hi"), F.max("twice").alias("twice"))
+    part = F.shiftrightunsigned("mark", 24)
+    repeated = (found.groupBy("anchor").agg(F.min(part).alias("lo"), F.max(part).alias("hi"), F.max("twice").alias("twice"))
                 .where("lo <> hi or twice").select("anchor"))
     wanted = settled(found.select("mark", "anchor").join(repeated, "anchor").groupBy("mark").agg(F.collect_set("anchor").alias("anchors"))
                      .join(copies.where("doc_id = first_id"), "mark").select("doc_id", "anchors"))

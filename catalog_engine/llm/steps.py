@@ -15,7 +15,8 @@ def settled(df: DataFrame) -> DataFrame:
     while the files of steps that nobody reads again fill the disks; so it is
     asked to after each step.
     """
-    out = df.checkpoint()
+    jvm, out = df.sparkSession.sparkContext._jvm, df.checkpoint()
+    del df  # it refers to the plan that has run
     gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
+    jvm.System.gc()
     return out
