@@ -25,6 +25,8 @@ from catalog_engine.llm.words import Words, lower_ascii, split_words, spread, te
 UNKNOWN = "und"
 #: Documents per language and characters of each that the field is fitted on.
 FIT_DOCS, FIT_CHARS = 400, 3000
+#: Parts over which a language's documents are dealt to choose them.
+FIT_SHARES = 16
 #: Training sequences, their words, words between two switches on average, and passes.
 SEQUENCES, SEQUENCE_WORDS, SWITCH_WORDS, STEPS = 4000, 48, 24, 120
 FEATURE_BITS = 18
@@ -156,13 +158,19 @@ def fit(texts: list[str], labels: list[str], steps: int = STEPS) -> Field:
 
 
 def labelled_sample(docs: DataFrame, is_training: Column, text_col: str, lang_col: str, id_col: str) -> tuple[list[str], list[str]]:
-    """Up to ``FIT_DOCS`` documents of each language, ``FIT_CHARS`` characters of each."""
-    order = Window.partitionBy("lang").orderBy("order", "text")
+    """Up to ``FIT_DOCS`` documents of each language, ``FIT_CHARS`` characters of each.
+
+    A language's documents are dealt over ``FIT_SHARES`` parts by a hash, and
+    each part gives the same number, so no task ranks a whole language.
+    """
+    order = Window.partitionBy("lang", "share").orderBy("order", "text")
     long_ = F.greatest(F.char_length(text_col) - FIT_CHARS, F.lit(0)) + 1
     rows = (docs.where(is_training & F.col(lang_col).isNotNull() & (F.trim(text_col) != ""))
             .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order"),
                     F.substring(F.col(text_col), (F.pmod(F.xxhash64(F.lit(1), id_col), long_) + 1).cast("int"), F.lit(FIT_CHARS)).alias("text"))
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIT_DOCS).orderBy("lang", "place").collect())
+            .withColumn("share", F.pmod("order", F.lit(FIT_SHARES)))
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIT_DOCS // FIT_SHARES)
+            .orderBy("lang", "order", "text").collect())
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 
