@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-
 
 def parse(c: Column) -> Column:
     """VARIANT of a JSON text; NULL when the text is not valid JSON."""

@@ -199,7 +199,7 @@ def gog_union_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_counts(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """Surviving records per store-B page and for the store-A batch."""
     v = _views(spark, tables_dir, as_of=as_of)
-    return catalog.extract_counts(v.gog_read, gog.active_paid(v.gog_flat), v.steam_games)
+    return catalog.extract_counts(gog.flatten(gog.explode_products(v.gog_read, keep_empty=True)), v.steam_games)
 
 
 # validation ------------------------------------------------------------------
@@ -271,7 +271,7 @@ def duplicate_ids(spark: SparkSession, tables_dir: str, as_of: date | None = Non
 def validate_batch(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """One verdict for the day's batch."""
     v = _views(spark, tables_dir, as_of=as_of)
-    return validation.batch_verdict(v.steam_checked, v.gog_checked, v.batch_ids)
+    return validation.batch_verdict(v.steam_checked, v.gog_checked)
 
 
 # comparison ------------------------------------------------------------------

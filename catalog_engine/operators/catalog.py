@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_engine.operators.compare import STATUSES
+from catalog_engine.operators.gog import is_active_paid
 from catalog_engine.settings import ts_lit
 
 LIST_COLUMNS = ["game_id", "game_title", "final_price", "store_link"]
@@ -102,14 +103,14 @@ def game_statistics(status: DataFrame, stat_id: str, load_time: datetime) -> Dat
     ).select(F.lit(stat_id).alias("stat_id"), "*", ts_lit(load_time).alias("load_datetime"))
 
 
-def extract_counts(read_pages: DataFrame, surviving: DataFrame, steam_games: DataFrame) -> DataFrame:
+def extract_counts(products: DataFrame, steam_games: DataFrame) -> DataFrame:
     """Surviving distinct product ids per read store-B page (0 when none),
-    plus the size of the store-A batch."""
-    pages = read_pages.select("page").distinct()
-    per_page = surviving.where(F.col("id").isNotNull()).groupBy("page").agg(
-        F.count_distinct("id").alias("n"))
-    gog = pages.join(per_page, "page", "left").select(
-        F.lit("gog").alias("store"), "page", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    plus the size of the store-A batch.
+
+    ``products`` are the flattened products with a row of nulls for each
+    empty page, so one pass over the pages gives all counts."""
+    gog = products.groupBy("page").agg(F.count_distinct(F.when(is_active_paid(), F.col("id"))).alias("n")).select(
+        F.lit("gog").alias("store"), "page", "n")
     steam = steam_games.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("steam").alias("store"), F.lit(None).cast("bigint").alias("page"), "n")
     return gog.unionByName(steam)
@@ -122,9 +123,9 @@ def price_history(steam_flat: DataFrame, gog_flat: DataFrame) -> DataFrame:
     The final tables keep the first price loaded and never change, so this
     is where price changes between fetch days show.  Grouping by (game,
     price, fetch) aggregates partially in each task, and a file that landed
-    twice counts as one fetch.
+    twice counts as one fetch.  Responses without a price are left out.
     """
-    s = steam_flat.where(F.col("steam_game_id").isNotNull() & F.col("price").isNotNull()).select(
+    s = steam_flat.where(F.col("steam_game_id").isNotNull() & F.col("price_text").isNotNull() & F.col("price").isNotNull()).select(
         F.lit("steam").alias("store"), F.col("steam_game_id").cast("string").alias("game_id"),
         "price", F.lit("USD").alias("currency"), "fetched_at")
     g = gog_flat.where(F.col("id").isNotNull() & F.col("final_price").isNotNull()).select(

@@ -51,20 +51,14 @@ def successful_pages(pages: DataFrame) -> DataFrame:
         "n_products", F.coalesce(F.size(products), F.lit(0)).cast("int"))
 
 
-def failed_pages(pages: DataFrame) -> DataFrame:
-    """Pages that yield no rows: a status other than 200 or a body that is
-    not a JSON object."""
-    ok = J.with_parsed(pages, "body", "doc").drop("body")
-    good = F.coalesce(F.col("status") == 200, F.lit(False)) & J.is_object(F.col("doc"))
-    return ok.where(~good).drop("doc")
-
-
-def explode_products(read: DataFrame) -> DataFrame:
+def explode_products(read: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of ``products`` with its 0-based ``item_pos``;
-    ``product`` is the element as VARIANT."""
+    ``product`` is the element as VARIANT.  With ``keep_empty``, a page
+    without products gives one row of nulls."""
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     products = J.get_as(F.col("doc"), "$.products", "array<variant>")
     return (
-        read.select("page", "fetched_at", "file_name", F.posexplode(products).alias("item_pos", "product"))
+        read.select("page", "fetched_at", "file_name", explode(products).alias("item_pos", "product"))
         .withColumn("item_pos", F.col("item_pos").cast("int"))
         .withColumn("id", J.as_text(J.get(F.col("product"), "$.id")))
         .withColumn("title", J.as_text(J.get(F.col("product"), "$.title")))
@@ -131,9 +125,13 @@ def flatten(products: DataFrame) -> DataFrame:
     return fields.select("*", "_f.*").drop("_f", "product")
 
 
+def is_active_paid() -> Column:
+    """Whether a product is priced above zero in the exact state 'active'."""
+    return (F.col("final_price") > 0) & (F.col("state") == "active")
+
+
 def active_paid(flat: DataFrame) -> DataFrame:
-    """Keeps products priced above zero in the exact state 'active'."""
-    return flat.where((F.col("final_price") > 0) & (F.col("state") == "active"))
+    return flat.where(is_active_paid())
 
 
 def dedup(flat: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from catalog_engine.functions.text import search_term
 
@@ -153,52 +152,23 @@ def top_search_terms(searches: DataFrame, k: int = 20) -> DataFrame:
         "term", "n_searches")
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with ``k`` counters.
-
-    Reads Arrow batches of terms, keeps at most ``k`` counters (plus one
-    batch), and emits (term, count) pairs plus the partition's row count
-    under a NULL term.  Counts under-estimate by at most rows / (k + 1).
-    """
-    def run(batches):
-        import pandas as pd
-        counters: dict[str, int] = {}
-        n = 0
-        for batch in batches:
-            terms = batch["term"]
-            n += len(terms)
-            for term, c in terms.value_counts(sort=False).items():
-                counters[term] = counters.get(term, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {t: c - cut for t, c in counters.items() if c > cut}
-        rows = list(counters.items()) + [(None, n)]
-        yield pd.DataFrame({"term": [t for t, _ in rows], "est_count": [c for _, c in rows]})
-    return run
-
-
 def approx_top_search_terms(searches: DataFrame, support: float = 0.01, error: float = 0.005,
-                            counters: int | None = None) -> DataFrame:
+                            counters: int = 10_000) -> DataFrame:
     """Terms whose share of rows is at least ``support``, found in one pass
     with bounded memory per task.
 
-    Each task keeps a Misra-Gries summary of ``counters`` entries (by
-    default twice 1/error); summaries are summed by term (an under-estimate
-    by at most rows/(counters+1) in total).  A term is reported when its
-    estimate reaches ``support - error/2`` of all rows: every term at
-    ``support`` is kept, none below ``support - error`` is.
+    At most ``1 / (support - error)`` terms can have a share above
+    ``support - error``, so that many of the sketch's top terms are looked
+    at.  A term is reported when its estimate reaches ``support - error/2`` of
+    all rows: every term at ``support`` is kept, none below
+    ``support - error`` is, as ``counters`` keep the estimates far closer
+    than ``error/2``.
     """
-    k = counters or int(2 / error)
-    schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("est_count", T.LongType())])
-    # The summaries (at most counters + 1 rows per task) are checkpointed so
-    # the sum by term and the total read one pass over the searches.
-    summaries = with_term(searches).select("term").mapInPandas(_misra_gries(k), schema) \
-        .checkpoint(eager=True)
-    summed = summaries.groupBy("term").agg(F.sum("est_count").alias("est_count"))
-    total = summed.where(F.col("term").isNull()).select("est_count")
-    threshold = (support - error / 2) * total.scalar()
-    return summed.where(F.col("term").isNotNull() & (F.col("est_count") >= threshold)) \
-        .select("term", F.col("est_count").cast("bigint").alias("est_count"))
+    k = round(1 / (support - error))
+    top = with_term(searches).agg(F.expr(f"approx_top_k(term, {k}, {counters})").alias("top"),
+                                  F.count(F.lit(1)).alias("n"))
+    return top.select("n", F.inline("top").alias("term", "est_count")) \
+        .where(F.col("est_count") >= (support - error / 2) * F.col("n")).select("term", "est_count")
 
 
 def approx_daily_searchers(searches: DataFrame, rsd: float = 0.01) -> DataFrame:

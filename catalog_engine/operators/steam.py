@@ -64,17 +64,6 @@ def with_data(envelopes: DataFrame) -> DataFrame:
     return data.withColumn("has_data", J.is_object(F.col("data"))).drop("entry")
 
 
-def unwrap(ok: DataFrame) -> DataFrame:
-    """Unwrapped responses: one row per successful entry, with ``data`` (the
-    details object as VARIANT) and ``has_data``."""
-    return with_data(with_envelope(ok)).where("unwrapped").drop("unwrapped")
-
-
-def dropped_envelopes(ok: DataFrame) -> DataFrame:
-    """Status-200 responses that unwrapping drops."""
-    return with_envelope(ok).where(~F.col("unwrapped")).drop("entry", "unwrapped")
-
-
 def _flag(data: Column, name: str) -> tuple[Column, Column]:
     v = J.get(data, f"$.platforms.{name}")
     value = F.when(J.is_true(v), 1).otherwise(0)

@@ -103,17 +103,19 @@ def duplicate_ids(ids: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def batch_verdict(steam_checked: DataFrame, gog_checked: DataFrame, ids: DataFrame) -> DataFrame:
+def batch_verdict(steam_checked: DataFrame, gog_checked: DataFrame) -> DataFrame:
     """One row: every cleaned row of each store is valid and no id repeats.
 
-    Each part is a global aggregate (partial per task, one row at the end);
-    empty input counts as valid.
+    Both stores' rows are reduced per id first and to one row then, so each
+    store's documents are read once; empty input counts as valid.
     """
-    s = steam_checked.agg(F.coalesce(F.bool_and("is_valid"), F.lit(True)).alias("steam_valid"))
-    g = gog_checked.agg(F.coalesce(F.bool_and("is_valid"), F.lit(True)).alias("gog_valid"))
-    dup = ids.groupBy("id").count().where(F.col("count") > 1)
-    no_dup = F.lit(True) & ~dup.exists()
-    return (
-        s.select("steam_valid", g.scalar().alias("gog_valid"), no_dup.alias("no_duplicates"))
-        .withColumn("batch_valid", F.col("steam_valid") & F.col("gog_valid") & F.col("no_duplicates"))
-    )
+    steam = steam_checked.select(F.col("steam_game_id").cast("string").alias("id"), F.col("is_valid").alias("steam"),
+                                 F.lit(None).cast("boolean").alias("gog"))
+    gog = gog_checked.select("id", F.lit(None).cast("boolean").alias("steam"), F.col("is_valid").alias("gog"))
+    per_id = steam.unionByName(gog).groupBy("id").agg(
+        F.bool_and("steam").alias("steam"), F.bool_and("gog").alias("gog"), F.count(F.lit(1)).alias("n"))
+    return per_id.agg(
+        F.coalesce(F.bool_and("steam"), F.lit(True)).alias("steam_valid"),
+        F.coalesce(F.bool_and("gog"), F.lit(True)).alias("gog_valid"),
+        F.coalesce(F.bool_and(F.col("n") == 1), F.lit(True)).alias("no_duplicates"),
+    ).withColumn("batch_valid", F.col("steam_valid") & F.col("gog_valid") & F.col("no_duplicates"))

@@ -287,7 +287,7 @@ def etl_run(wh: Warehouse, views: StoreViews, prior: DataFrame) -> RunResult:
     s = views.settings
     start = s.load_start or s.load_time
     seen = prior.select(F.col("game_id").alias("id"))
-    verdict = validation.batch_verdict(views.steam_checked, views.gog_checked, views.batch_ids).first()
+    verdict = validation.batch_verdict(views.steam_checked, views.gog_checked).first()
     batch_valid = bool(verdict["batch_valid"])
     if s.strict and not batch_valid:
         results = failure_results(s, "batch failed validation", start)

@@ -45,7 +45,7 @@ def test_word_final_sigma_lower_cases_to_final_form(spark):
 
 
 def test_top_terms_and_heavy_hitters(spark):
-    # 2,530 distinct rare terms: each task's summary (400 counters) must prune.
+    # 2,530 distinct rare terms: the sketch (1,000 counters) must prune.
     terms = ["a"] * 300 + ["b"] * 120 + ["c"] * 50 + [f"rare{i}" for i in range(2530)]
     rows = [(i, "u", f"  {t.upper()} ") for i, t in enumerate(terms)]
     # shuffle deterministically so every task sees a mix of terms
@@ -54,7 +54,7 @@ def test_top_terms_and_heavy_hitters(spark):
         .selectExpr("*", "timestamp_ntz'2026-03-01 00:00:00' as search_datetime").repartition(4)
     top = search.top_search_terms(searches, 3).collect()
     assert [(r.rank_no, r.term, r.n_searches) for r in top] == [(1, "a", 300), (2, "b", 120), (3, "c", 50)]
-    approx = {r.term: r.est_count for r in search.approx_top_search_terms(searches).collect()}
+    approx = {r.term: r.est_count for r in search.approx_top_search_terms(searches, counters=1000).collect()}
     n = len(terms)
     true = Counter(terms)
     assert {t for t, c in true.items() if c >= 0.01 * n} <= set(approx)

@@ -92,10 +92,18 @@ def test_duplicate_ids_and_batch_verdict(spark):
     seen = spark.createDataFrame([("2",), ("3",)], "id string")
     got = {r.id: (r.n, r.seen_before) for r in validation.duplicate_ids(ids, seen).collect()}
     assert got == {"1": (2, False), "2": (1, True), "3": (0, True)}
-    ok = spark.createDataFrame([(True,)], "is_valid boolean")
-    empty = spark.createDataFrame([], "is_valid boolean")
-    v = validation.batch_verdict(ok, empty, ids).collect()[0]
-    assert (v.steam_valid, v.gog_valid, v.no_duplicates, v.batch_valid) == (True, True, False, False)
+
+
+def test_batch_verdict(spark):
+    def verdict(steam, gog):
+        return tuple(validation.batch_verdict(spark.createDataFrame(steam, "steam_game_id bigint, is_valid boolean"),
+                                              spark.createDataFrame(gog, "id string, is_valid boolean")).first())
+
+    assert verdict([], []) == (True, True, True, True)
+    assert verdict([(1, True), (2, True)], []) == (True, True, True, True)
+    assert verdict([(1, True), (2, True)], [("1", True)]) == (True, True, False, False)
+    assert verdict([(1, True), (2, False)], [("3", True)]) == (False, True, True, False)
+    assert verdict([(1, True)], [("3", False), ("3", True)]) == (True, False, False, False)
 
 
 def test_date_verdicts_boundary(spark):
