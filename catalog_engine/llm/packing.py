@@ -26,6 +26,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Distinct words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 600_000
+#: New words that the tokenizer gets as one text.
+JOINED_WORDS = 256
 
 _ALNUM = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"))
 _WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -45,6 +47,8 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        special = {t.content: k for k, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip)}
+        self.mark, self.mark_id = next(iter(special.items()), ("", -1))
         self.forget()
 
     def forget(self) -> None:
@@ -53,6 +57,22 @@ class WordEncoder:
         self.starts = np.empty(0, np.int64)
         self.sizes = np.empty(0, np.int64)
 
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some words one after the other, and how many each has.
+
+        Many words go to the tokenizer as one text, each with a special token
+        behind it, which the tokenizer takes out before it looks at the rest.
+        """
+        if self.mark:
+            joined = [self.mark.join([*texts[k:k + JOINED_WORDS], ""]) for k in range(0, len(texts), JOINED_WORDS)]
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+            marks = np.flatnonzero(ids == self.mark_id)
+            if len(marks) == len(texts):
+                return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        # There is no such token, or a word has it in itself.
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+
     def __call__(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the start of each text in them, with the end last."""
         if len(self.known) > REMEMBERED_WORDS:
@@ -66,19 +86,17 @@ class WordEncoder:
             stop[1:] = _STOPS[data[1:]] & _ALNUM[data[:-1]] & after[1:]
         words = split_words(data, at, cut_before=stop)
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.known]
-        if new:
+        place = np.fromiter((self.known.get(h, -1) for h in distinct.tolist()), np.int64, len(distinct))
+        new = np.flatnonzero(place < 0)
+        if len(new):
             held = data.tobytes()
-            texts = [held[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())]
-            found = [e.ids for k in range(0, len(texts), 20_000)
-                     for e in self.tokenizer.encode_batch_fast(texts[k:k + 20_000], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.known.update(zip([keys[k] for k in new], range(len(self.sizes), len(self.sizes) + len(new))))
+            ids, sizes = self.encode([held[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())])
+            place[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
+            self.known.update(zip(distinct[new].tolist(), place[new].tolist()))
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
             self.sizes = np.append(self.sizes, sizes)
-            self.ids = np.append(self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())))
-        place = np.fromiter((self.known[h] for h in keys), np.int64, len(keys))[which]
+            self.ids = np.append(self.ids, ids)
+        place = place[which]
         sizes = self.sizes[place]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return self.ids[spread(self.starts[place], sizes)], ends[words.bounds]
