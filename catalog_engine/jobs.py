@@ -729,3 +729,35 @@ def duplicate_listings(spark: SparkSession, tables_dir: str, as_of: date | None
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch day, store-A responses that landed on a later day."""
     return catalog.late_landings(landed.steam_responses(spark, tables_dir))
+
+
+def store_b_late_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch day, store-B catalog pages that landed on a later day."""
+    return catalog.late_pages(landed.gog_landings(spark, tables_dir))
+
+
+def delisted_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each previously loaded game is still on sale in its store.
+
+    Final tables only grow, so this report finds the games to take down.
+    Failed fetches and missing pages prove nothing about a game."""
+    v = _views(spark, tables_dir)
+    on_steam = steam.with_envelope(steam.successful_responses(landed.steam_responses(spark, tables_dir))).where(
+        J.is_object(F.col("entry"))).select(
+        F.lit(steam.STORE).alias("store"), F.col("app_id").alias("game_id"), "fetched_at",
+        F.col("unwrapped").alias("on_sale"))
+    state = J.get_as(F.col("product"), "$.productState", "string")
+    on_gog = v.gog_products.select(
+        F.lit(gog.STORE).alias("store"), F.col("id").alias("game_id"), "fetched_at",
+        F.coalesce(state == "active", F.lit(False)).alias("on_sale"))
+    stored = landed.prior_games(spark, tables_dir).where(F.col("store").isin(steam.STORE, gog.STORE))
+    return catalog.sale_states(stored, on_steam.unionByName(on_gog))
+
+
+def popular_games(spark: SparkSession, tables_dir: str, k: int = 20, as_of: date | None = None,
+                  link_prefix: str | None = None) -> DataFrame:
+    """The games that most lookup requests ask for, with the stores that sell them."""
+    v = _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix)
+    requests = landed.lookup_requests(spark, tables_dir).withColumn(
+        "game_release_date", dates.parse_iso_date(F.col("game_release_date")))
+    return catalog.popular_games(v.unified, requests, k)

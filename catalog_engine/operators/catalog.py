@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_engine.operators.compare import STATUSES
+from catalog_engine.operators.compare import KEY, STATUSES
 from catalog_engine.operators.gog import is_active_paid
 from catalog_engine.settings import ts_lit
 
@@ -143,8 +143,6 @@ def duplicate_listings(conformed: DataFrame) -> DataFrame:
     The load keeps only the lowest id of such a KEY; this report shows the
     others.  Grouping by KEY aggregates partially before the shuffle.
     """
-    from catalog_engine.operators.compare import KEY
-
     return conformed.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_ids"), F.min("game_id").alias("kept_id"),
         F.max("game_id").alias("max_id")).where(F.col("n_ids") > 1)
@@ -164,3 +162,48 @@ def late_landings(responses: DataFrame) -> DataFrame:
         F.count_if(lag > 0).alias("n_late"),
         F.max(lag).alias("max_lag_days"),
     )
+
+
+def late_pages(landings: DataFrame) -> DataFrame:
+    """Per fetch day of store B, how many pages landed on a later day, the
+    largest lag in seconds and the day from which nothing is outstanding.
+
+    A page file delivered again counts once, by its first arrival."""
+    fetches = landings.groupBy("file_name", "fetched_at").agg(F.min("landed_at").alias("landed_at"))
+    fetch_day, landing_day = F.to_date("fetched_at"), F.to_date("landed_at")
+    lag = F.max(F.col("landed_at") - F.col("fetched_at"))
+    return fetches.groupBy(fetch_day.alias("fetch_day")).agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.count_if(landing_day > fetch_day).alias("n_late"),
+        lag.cast("interval second").cast("decimal(20,6)").cast("double").alias("max_lag_seconds"),
+        F.max(landing_day).alias("complete_day"),
+    )
+
+
+def sale_states(stored: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Whether each stored game (``store``, ``game_id``) is still on sale.
+
+    ``evidence`` has a row per sighting: ``store``, ``game_id``,
+    ``fetched_at`` and ``on_sale``.  The latest sighting decides, and of
+    several at the same time one that is on sale.  Games without any are
+    'unknown'.  Sightings are reduced to one per game before the join."""
+    last = evidence.groupBy("store", "game_id").agg(F.max(F.struct("fetched_at", "on_sale")).alias("last"))
+    state = (F.when(F.col("last").isNull(), "unknown")
+             .when(F.col("last.on_sale"), "on sale").otherwise("delisted"))
+    return (stored.select("store", "game_id").distinct().join(last, ["store", "game_id"], "left")
+            .select("store", "game_id", state.alias("sale_state"), F.col("last.fetched_at").alias("seen_at")))
+
+
+def popular_games(unified: DataFrame, requests: DataFrame, k: int) -> DataFrame:
+    """The ``k`` games of the unified catalog that most requests ask for.
+
+    ``requests`` has the KEY columns.  They are counted per KEY before the
+    join, so a game that everybody asks for is one row in it."""
+    asked = requests.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_lookups"))
+    top = (unified.join(asked, KEY)
+           .orderBy(F.desc("n_lookups"), "game_title", "game_id").limit(k))
+    stores = (F.when(F.col("on_steam") & F.col("on_gog"), "Available on Steam and GOG")
+              .when(F.col("on_steam"), "Available only on Steam").otherwise("Available only on GOG"))
+    # The window without partitions holds k rows.
+    rank = F.row_number().over(Window.orderBy(F.desc("n_lookups"), "game_title", "game_id"))
+    return top.select(rank.alias("rank_no"), "game_id", "game_title", stores.alias("availability"), "n_lookups")

@@ -68,12 +68,14 @@ class Warehouse:
         return _TABLES[table]
 
     def create(self) -> "Warehouse":
-        """Creates every run-partitioned table that does not exist yet, so
-        that readers outside this library find them (the library itself
-        reads a missing table as empty)."""
+        """Creates every table that does not exist yet, so that readers
+        outside this library find them (the library itself reads a missing
+        table as empty)."""
         for name, schema in _TABLES.items():
             if not self.exists(name):
                 self.write_run(name, self.spark.createDataFrame([], schema), CREATED_RUN)
+        if not self.exists("game_data"):
+            self.replace("game_data", self.spark.createDataFrame([], schemas.GAME_DATA))
         return self
 
     def exists(self, table: str) -> bool:

@@ -13,6 +13,7 @@ from catalog_engine.sources import schemas
 _SCHEMAS = {
     "steam_responses": schemas.STEAM_RESPONSES,
     "gog_pages": schemas.GOG_PAGES,
+    "gog_landings": schemas.GOG_LANDINGS,
     "submissions": schemas.SUBMISSIONS,
     "searches": schemas.SEARCHES,
     "lookup_requests": schemas.LOOKUP_REQUESTS,
@@ -37,6 +38,10 @@ def gog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "gog_pages")
 
 
+def gog_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read(spark, tables_dir, "gog_landings")
+
+
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "submissions")
 

@@ -66,6 +66,12 @@ GAME_COLUMNS = T.StructType([
     T.StructField("tags", _ARR),
 ])
 
+# The unified catalog: the shared game columns with a link to each store.
+GAME_DATA = T.StructType([
+    *GAME_COLUMNS.fields[:2], T.StructField("steam_link", T.StringType()), T.StructField("gog_link", T.StringType()),
+    *[f for f in GAME_COLUMNS.fields[2:] if f.name not in ("store_link", "price_discount_percentage", "price_discount_amount")],
+])
+
 LINEAGE_COLUMNS = T.StructType([
     T.StructField("stage_record_id", T.StringType()),
     T.StructField("stage_record_loaded_datetime", T.TimestampNTZType()),
@@ -78,6 +84,13 @@ STAGING = T.StructType(
     + [LINEAGE_COLUMNS["stage_record_loaded_datetime"], LINEAGE_COLUMNS["stage_record_filename"]]
 )
 
+GOG_LANDINGS = T.StructType([
+    T.StructField("landing_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+])
+
 PRIOR_GAMES = T.StructType([
     T.StructField("store", T.StringType()),
     T.StructField("game_id", T.StringType()),

@@ -51,3 +51,38 @@ def test_statistics_row(spark):
     counts = {(r.platform, r.game_status): r.n for r in
               catalog.availability_counts(status, ["Exclusive on Steam", "Exclusive on GOG"]).collect()}
     assert counts == {("Steam", "Exclusive on Steam"): 1, ("GOG", "Exclusive on GOG"): 1}
+
+
+def test_latest_sighting_decides_whether_a_game_is_on_sale(spark):
+    early, late = datetime(2026, 3, 1), datetime(2026, 3, 2)
+    stored = spark.createDataFrame([("steam", i) for i in "12344"] + [("gog", "1")], "store string, game_id string")
+    seen = spark.createDataFrame([
+        ("steam", "1", early, True), ("steam", "1", late, False),
+        ("steam", "2", early, False), ("steam", "2", late, True),
+        ("steam", "3", late, True), ("steam", "3", late, False), ("steam", "9", late, True),
+    ], "store string, game_id string, fetched_at timestamp_ntz, on_sale boolean")
+    got = {(r.store, r.game_id): (r.sale_state, r.seen_at) for r in catalog.sale_states(stored, seen).collect()}
+    assert got == {("steam", "1"): ("delisted", late), ("steam", "2"): ("on sale", late), ("steam", "3"): ("on sale", late),
+                   ("steam", "4"): ("unknown", None), ("gog", "1"): ("unknown", None)}
+
+
+def test_late_pages_ignore_second_deliveries(spark):
+    landings = spark.createDataFrame([
+        ("a", datetime(2026, 3, 1, 23, 59, 59), datetime(2026, 3, 2, 0, 0, 0, 500000)),
+        ("b", datetime(2026, 3, 1, 8), datetime(2026, 3, 1, 9)), ("b", datetime(2026, 3, 1, 8), datetime(2026, 3, 9)),
+        ("b", datetime(2026, 3, 3, 8), datetime(2026, 3, 3, 8)),
+    ], "file_name string, fetched_at timestamp_ntz, landed_at timestamp_ntz")
+    day = lambda n: datetime(2026, 3, n).date()
+    assert sorted(map(tuple, catalog.late_pages(landings).collect())) == [(day(1), 2, 1, 3600.0, day(2)), (day(3), 1, 0, 0.0, day(3))]
+
+
+def test_popular_games_count_requests_and_break_ties_by_title(spark):
+    games = spark.createDataFrame([
+        ("steam:1", "B", True, True), ("steam:2", "A", True, False), ("gog:3", "C", False, True), ("gog:4", "D", False, True),
+    ], "game_id string, game_title string, on_steam boolean, on_gog boolean")
+    key = {"developer": F.lit("d"), "publisher": F.lit("p"), "game_release_date": F.lit("2020-01-01").cast("date")}
+    asked = spark.createDataFrame([(t,) for t in ["C", "C", "B", "A", "b", None]], "game_title string").withColumns(key)
+    got = catalog.popular_games(games.withColumns(key), asked, 3).orderBy("rank_no").collect()
+    assert [tuple(r) for r in got] == [
+        (1, "gog:3", "C", "Available only on GOG", 2), (2, "steam:2", "A", "Available only on Steam", 1),
+        (3, "steam:1", "B", "Available on Steam and GOG", 1)]

@@ -76,11 +76,18 @@ def test_strict_run_writes_nothing_on_invalid_batch(spark, sf001, scratch):
     wh = Warehouse(spark, scratch).create()
     views = StoreViews(spark, sf001, DEFAULTS.with_(strict=True)).materialized(f"{scratch}/flattened")
     result = loads.etl_run(wh, views, landed.prior_games(spark, sf001))
-    if not result.batch_valid:
-        assert [r.load_status for r in result.loads] == ["failure", "failure"]
-        assert wh.read("steam_games").count() == 0 and wh.read("gog_games_staging").count() == 0
-    else:
-        assert all(r.load_status == "success" for r in result.loads)
+    assert not result.batch_valid  # the tables hold ids that repeat
+    assert [r.load_status for r in result.loads] == ["failure", "failure"]
+    for table in ("steam_games_staging", "gog_games_staging", "steam_games", "gog_games", "duplicate_ids"):
+        assert wh.read(table).isEmpty(), table
+
+
+def test_new_unified_table_is_readable_and_kept(spark, scratch):
+    wh = Warehouse(spark, scratch).create()
+    empty = spark.read.parquet(wh.path("game_data"))
+    assert empty.isEmpty() and empty.columns[:4] == ["game_id", "game_title", "steam_link", "gog_link"]
+    wh.replace("game_data", spark.createDataFrame([("steam:1",)], "game_id string"))
+    assert wh.create().read_whole("game_data").count() == 1
 
 
 def test_reconciliation_laws(spark, sf001, scratch):
