@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_engine.llm.ranks import with_rank
@@ -28,6 +28,8 @@ END_ID = 1
 REMEMBERED_WORDS = 600_000
 #: New words that the tokenizer gets as one text.
 JOINED_WORDS = 256
+#: Documents that are packed with each other where their order is kept.
+STRETCH_DOCS = 8192
 
 _ALNUM = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"))
 _WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -103,13 +105,14 @@ class WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-                 with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text", place_col: str | None = None) -> DataFrame:
     """Documents as token ids, the longer ones cut into pieces of ``sequence_tokens``.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the
     document before it), ``length``, ``ids_crc32`` (of the ids as little-endian
-    unsigned 32-bit numbers) and, if asked for, ``ids``.  Each document ends
-    with ``end_id``; a null or empty text has only that.
+    unsigned 32-bit numbers) and, if asked for, ``ids`` and ``place`` (the
+    document's ``place_col``).  Each document ends with ``end_id``; a null or
+    empty text has only that.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordEncoder(tokenizer)
@@ -127,11 +130,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENC
                    pa.array(hi - lo), pa.array(crc, pa.int64())]
             if with_ids:
                 out.append(pa.ListArray.from_arrays(pa.array(np.append(lo, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))
+            if place_col:
+                out.append(rows.column(2).take(pa.array(doc)))
             yield pa.RecordBatch.from_arrays(out, names)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids + ", place long" * bool(place_col)
     names = [c.split()[0] for c in schema.split(", ")]
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    place = [F.col(place_col).cast("long").alias("place")] if place_col else []
+    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *place)
             .mapInArrow(cut, schema))
 
 
@@ -182,6 +188,18 @@ def best_fit_plan(counts: dict[int, int], size: int) -> list[tuple[int, int, int
     return runs
 
 
+def sorted_runs(counts: dict[int, int], size: int) -> np.ndarray:
+    """The best-fit plan, a row per run, by length and first rank."""
+    return np.array(sorted(best_fit_plan(counts, size)), np.int64).reshape(-1, 6)
+
+
+def places(runs: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of pieces, by their ranks within their lengths."""
+    run = runs[np.searchsorted(runs[:, 0] << 48 | runs[:, 1], length << 48 | rank, "right") - 1]
+    at = rank - run[:, 1]
+    return run[:, 3] + at // run[:, 4], run[:, 5] + at % run[:, 4] * length
+
+
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``piece`` and ``length``.
 
@@ -190,16 +208,13 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
     checkpointed.  Only the number of pieces of each length reaches the driver.
     """
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    runs = np.array(sorted(best_fit_plan(counts, sequence_tokens)), np.int64).reshape(-1, 6)
-    keys = runs[:, 0] << 48 | runs[:, 1]
+    runs = sorted_runs(counts, sequence_tokens)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             if len(f):
-                length, rank = f["length"].to_numpy(), f.pop("_rank").to_numpy()
-                run = runs[np.searchsorted(keys, length << 48 | rank, "right") - 1]
-                at = rank - run[:, 1]
-                yield f.assign(sequence_id=run[:, 3] + at // run[:, 4], offset=run[:, 5] + at % run[:, 4] * length)
+                sequence, offset = places(runs, f["length"].to_numpy(), f.pop("_rank").to_numpy())
+                yield f.assign(sequence_id=sequence, offset=offset)
 
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     return with_rank(pieces, "length", ["doc_id", "piece"], "_rank").mapInPandas(place, schema)
@@ -215,3 +230,31 @@ def packed_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQ
     """
     pieces = token_pieces(docs, tokenizer, sequence_tokens, end_id, id_col=id_col, text_col=text_col)
     return pack(pieces.checkpoint(), sequence_tokens)
+
+
+def packed_in_order(docs: DataFrame, tokenizer: str, place_col: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+                    stretch_docs: int = STRETCH_DOCS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Like ``packed_documents``, with sequences that follow the order of the documents.
+
+    ``place_col`` numbers the documents from 0 in their order.  Each stretch of
+    ``stretch_docs`` documents is packed by itself, as best fit would else put
+    the longest documents of the whole corpus first; this leaves at most a few
+    more sequences a stretch with room.  The sequences of a stretch follow
+    those of the one before, by the first document in each.
+    """
+    pieces = token_pieces(docs, tokenizer, sequence_tokens, end_id, id_col=id_col, text_col=text_col, place_col=place_col)
+    columns = [c for c in pieces.columns if c != "place"]
+
+    def pack_stretch(f: pd.DataFrame) -> pd.DataFrame:
+        f = f.sort_values(["place", "piece"], ignore_index=True)
+        runs = sorted_runs(f["length"].value_counts().to_dict(), sequence_tokens)
+        sequence, offset = places(runs, f["length"].to_numpy(), f.groupby("length").cumcount().to_numpy())
+        return f.assign(sequence_id=pd.factorize(sequence)[0], offset=offset)
+
+    stretches = pieces.withColumn("_stretch", F.floor(F.col("place") / stretch_docs))
+    schema = stretches.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
+    packed = stretches.groupBy("_stretch").applyInPandas(pack_stretch, schema).checkpoint()
+    before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    first = (packed.groupBy("_stretch").agg((F.max("sequence_id") + 1).alias("_n"))
+             .select("_stretch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first")))
+    return packed.join(first, "_stretch").select(*columns, (F.col("_first") + F.col("sequence_id")).alias("sequence_id"), "offset")

@@ -9,7 +9,7 @@ one reads it, so that lost executors cost one step at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalog_engine.llm import exact_dedup, languages, mixing, packing, queries, similar
@@ -49,9 +49,19 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return placed.repartitionByRange(parts, "_position").sortWithinPartitions("_position").drop("_mixed_id", "_position")
 
 
+def in_file_order(docs: DataFrame) -> DataFrame:
+    """Adds ``_place``: the number, from 0, of each row of a written table in the order it was written in."""
+    rows = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (rows.groupBy("_file").agg(F.count("*").alias("_n"))
+             .select(F.col("_file").alias("_name"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    return (rows.join(F.broadcast(files), F.col("_file") == F.col("_name"))
+            .withColumn("_place", F.col("_before") + F.col("_row")).drop("_file", "_row", "_name", "_before"))
+
+
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their places in training sequences."""
-    return packing.packed_documents(docs, queries.tokenizer_file("word_bpe_49k.json"))
+    """Token pieces with their places in training sequences, which follow the order of the written documents."""
+    return packing.packed_in_order(in_file_order(docs), queries.tokenizer_file("word_bpe_49k.json"), "_place")
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from catalog_engine.llm import packing
 from tests.llm.rows import ODD_TEXTS, clashing, documents, random_text
 
 
@@ -20,3 +21,17 @@ def test_stages_keep_columns_and_one_of_each_group(spark, scratch):
     assert left[1] & {*range(42)} == {*range(30), *range(37, 42)}
     assert left[2] & {*range(42)} == {*range(30)} and left[3] == left[2]
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()} == left[3]
+
+
+def test_sequences_follow_the_mixed_order(spark, scratch):
+    rows = [(i, "word " * (i % 40), "en", "small" if i % 5 == 0 else "big") for i in range(40_000)]
+    stages, sources = dict(corpus_pipeline.STAGES), {i: s for i, _, _, s in rows}
+    stages["mixed"](spark, documents(spark, rows), scratch).write.parquet(f"{scratch}/mixed")
+    got = stages["packed"](spark, spark.read.parquet(f"{scratch}/mixed"), scratch).collect()
+    assert sorted(r["doc_id"] for r in got) == [*range(40_000)]
+    by_sequence = [sources[r["doc_id"]] for r in sorted(got, key=lambda r: r["sequence_id"])]
+    # The weights are 2 to 1 by size, so the smaller source lasts for 24,000 documents.
+    stretch = packing.STRETCH_DOCS
+    for k in range(0, 24_000 - stretch, stretch):
+        assert abs(by_sequence[k:k + stretch].count("small") / stretch - 1 / 3) < 0.01
+    assert by_sequence[4 * stretch:].count("small") == 0
