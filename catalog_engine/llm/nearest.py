@@ -3,7 +3,9 @@
 Unit vectors are split into two halves, each quantised to its own centroids; a
 pair of centroids is a cell.  A query visits cells in the order of the summed
 distance of its halves to the pair, taken from a heap, until the cells hold
-enough entries.  The entries are then reranked by their exact cosine.
+enough entries.  A cell full of copies is searched whole but counts only as a
+few cells, so that it does not end the search before the cells around it.  The
+entries are then reranked by their exact cosine.
 
 Cells are grouped into shards by their first centroid, and large shards are
 split.  Each task compares one shard with the queries that visit it and
@@ -26,6 +28,8 @@ FIT_ROWS = 20_000
 MOST_CENTROIDS = 512
 #: A query visits cells until they hold this share of all vectors, and this many at least.
 VISITED_SHARE, VISITED_LEAST = 0.15, 2000
+#: A cell counts towards these with at most so many times the mean size of a cell.
+COUNTED_CELL = 4
 SHARD_ROWS, QUERY_ROWS = 4096, 4096
 
 
@@ -53,8 +57,8 @@ def distances(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return (x * x).sum(1)[:, None] - 2 * x @ c.T + (c * c).sum(1)
 
 
-def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough: int) -> dict[int, list[int]]:
-    """Cells by rising summed distance until they hold ``enough`` entries: second centroids by first."""
+def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough: int, most: int) -> dict[int, list[int]]:
+    """Cells by rising summed distance until they hold ``enough`` entries, ``most`` counted of each: second centroids by first."""
     a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
     heap, out, held = [(first[a[0]] + second[b[0]], 0, 0)], {}, 0
     while heap and held < enough:
@@ -62,7 +66,7 @@ def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enou
         n = int(sizes[a[i], b[j]])
         if n:
             out.setdefault(int(a[i]), []).append(int(b[j]))
-            held += n
+            held += min(n, most)
         if j + 1 < len(b):
             heapq.heappush(heap, (first[a[i]] + second[b[j + 1]], i, j + 1))
         if j == 0 and i + 1 < len(a):
@@ -127,6 +131,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     shares = -(-sizes.sum(1) // SHARD_ROWS)
     query_parts = max(1, -(-(queries or 0) // QUERY_ROWS))
     enough = max(visited_least, int(visited_share * total))
+    most = COUNTED_CELL * -(-int(sizes.sum()) // max(1, np.count_nonzero(sizes)))
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -135,7 +140,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
             x = unit(f["vector"])
             a, b = distances(x[:, :half], left), distances(x[:, half:], right)
             out = [(int(c), part, int(i % query_parts), int(i), v, cells) for i, v, p, q in zip(f["id"], f["vector"], a, b)
-                   for c, cells in visited_cells(p, q, sizes, enough).items() for part in range(shares[c])]
+                   for c, cells in visited_cells(p, q, sizes, enough, most).items() for part in range(shares[c])]
             yield pd.DataFrame(out, columns=["first", "share", "part", "query_id", "vector", "cells"])
 
     def rerank(entries: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:

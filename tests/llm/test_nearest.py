@@ -36,3 +36,21 @@ def test_recall_on_many_vectors(spark, sf01):
     for r in nearest(df, F.col("vec_id") % 50 == 0).collect():
         got.setdefault(r["query_id"], set()).add(r["vec_id"])
     assert np.mean([len(got[q] & set(ids)) / 5 for q, ids in want.items()]) >= 0.9
+
+
+def test_recall_beside_a_cell_of_copies(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(21_000, 8)).astype(np.float32)
+    x[14_000:] = x[0]
+    # Queries around the copies, which are not among their nearest.
+    x[1:14_000:50] = x[0] + 1.2 * rng.normal(size=(280, 8))
+    df = spark.createDataFrame([(i, v, None, "x", 1) for i, v in enumerate(x.tolist())], SCHEMA)
+    u = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    got = {}
+    for r in nearest(df, (F.col("vec_id") % 50 == 1) & (F.col("vec_id") < 14_000)).collect():
+        got.setdefault(r["query_id"], []).append(r["score"])
+    recall = []
+    for q in range(1, 14_000, 50):
+        score = np.delete(u @ u[q], q)
+        recall.append(np.mean(np.array(got[q]) >= np.partition(score, -5)[-5] - 1e-9))
+    assert np.mean(recall) >= 0.95
