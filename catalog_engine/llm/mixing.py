@@ -1,20 +1,27 @@
 """Orders documents so that their sources follow target weights throughout.
 
 Each source's documents form blocks.  Block ``i`` of a source with weight
-``w`` is released at slot ``floor(i / w)`` and due at ``ceil((i + 1) / w)``;
-taking the released block with the earliest deadline at every slot keeps each
-source within one block of its target at any point (Pfair scheduling).
-
-With weights in whole parts of a period the schedule repeats, so one period is
-planned once and a document finds its slot by arithmetic from its rank within
-its source.  When a source runs out, the others go on with their weights
-scaled up; nothing is repeated or dropped.
+``w`` is released at slot ``floor(i / w)`` and due at ``ceil((i + 1) / w)``
+(Pfair scheduling).  For two sources that share the slots, rounding the first
+one's target at each slot keeps every release and deadline of both.  So the
+sources are joined in pairs, the lightest first, and each pair shares the slots
+of the pair above it.  A block finds its slot by arithmetic, whatever the
+number of blocks, and a source stays within about one block of its target:
+half a block from its own pair, and less from each pair above.
+
+When a source runs out, the others go on with their weights scaled up; nothing
+is repeated or dropped.
+
+The largest sources are scheduled one by one.  The others are joined in
+classes of nearly equal size, which run out together; a class weighs as much as
+its sources do, and they take turns within its slots.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,67 +30,104 @@ from pyspark.sql import functions as F
 
 from catalog_engine.llm.ranks import with_rank
 
-PERIOD = 1000
+#: Weights are whole parts of this, so that rounding moves no source by a block within a billion blocks.
+PARTS = 1 << 30
+#: More slots than any table has blocks; later ones need not be told apart.
+FAR_SLOT = 1 << 31
 BLOCK_DOCS = 64
-#: Sources that get a weight of their own; all smaller ones share one.
+#: Sources that are scheduled one by one; smaller ones are joined in classes.
 OWN_WEIGHTS = 500
-
-
-def whole_parts(weights: Mapping[int, float], period: int = PERIOD) -> dict[int, int]:
-    """The weights as whole parts, at least 1 each, of about ``period`` in all."""
-    total = sum(weights.values())
-    return {k: max(1, round(period * w / total)) for k, w in weights.items()}
-
-
-def period_slots(parts: Mapping[int, int]) -> dict[int, np.ndarray]:
-    """For each source the slots of its blocks in one period of ``sum(parts)`` slots."""
-    period = sum(parts.values())
-    waiting = [(0, k, 0) for k in sorted(parts)]  # (release, source, block)
-    ready: list[tuple[int, int, int]] = []  # (deadline, source, block)
-    slots: dict[int, list[int]] = {k: [] for k in parts}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, k, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * period // parts[k]), k, i))
-        _, k, i = heapq.heappop(ready)
-        slots[k].append(slot)
-        if i + 1 < parts[k]:
-            heapq.heappush(waiting, ((i + 1) * period // parts[k], k, i + 1))
-    return {k: np.array(v) for k, v in slots.items()}
-
-
-def phases(blocks: Mapping[int, int], weights: Mapping[int, float]) -> list[tuple[int, int, dict[int, int], dict[int, np.ndarray]]]:
-    """Stretches of the order in which the same sources take part.
-
-    Each is ``(first slot, slots per period, first block by source, slots of a
-    period by source)``; a stretch ends when one of its sources runs out.
+#: Classes for each doubling of a source's size.
+CLASSES = 8
+
+
+@dataclass
+class Pairs:
+    """Sources joined in pairs: the first nodes are the sources, the last one is the root."""
+
+    parts: np.ndarray
+    parent: np.ndarray
+    #: Whether a node is the one of its pair whose target is rounded.
+    leads: np.ndarray
+
+    @classmethod
+    def of(cls, weights: list[float]) -> Pairs:
+        total, n = sum(weights), len(weights)
+        parts = [max(1, round(PARTS * (w / total))) for w in weights]
+        parent, leads = np.zeros(2 * n - 1, np.int32), np.zeros(2 * n - 1, bool)
+        heap = [(p, k) for k, p in enumerate(parts)]
+        heapq.heapify(heap)
+        while len(heap) > 1:
+            (p, a), (q, b) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[a, b]], leads[a] = len(parts), True
+            heapq.heappush(heap, (p + q, len(parts)))
+            parts.append(p + q)
+        return cls(np.array(parts, np.int64), parent, leads)
+
+    def slots(self, node: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """The slot of each block (from 0) of a source."""
+        node, slot = node.copy(), np.minimum(block, FAR_SLOT)
+        while len(below := np.flatnonzero(node < len(self.parts) - 1)):
+            at = node[below]
+            up = self.parent[at]
+            whole, rest = np.divmod(self.parts[up] * (2 * slot[below] + 1), 2 * self.parts[at])
+            slot[below] = np.minimum(whole - (self.leads[at] & (rest == 0)), FAR_SLOT)
+            node[below] = up
+        return slot
+
+    def blocks(self, slots: int) -> list[int]:
+        """How many of the first ``slots`` slots each source has."""
+        parts, parent, leads = self.parts.tolist(), self.parent.tolist(), self.leads.tolist()
+        n, led = [0] * len(parts), [0] * len(parts)
+        n[-1] = slots
+        for k in np.lexsort((~self.leads[:-1], -self.parent[:-1])).tolist():  # from the root down, leading nodes first
+            up = parent[k]
+            if leads[k]:
+                led[up] = n[k] = (2 * parts[k] * n[up] + parts[up]) // (2 * parts[up])
+            else:
+                n[k] = n[up] - led[up]
+        return n[:len(parts) // 2 + 1]
+
+
+@dataclass
+class Plan:
+    """Stretches of the order in which the same sources take part."""
+
+    #: First slot of each stretch, its pairs, and the node of each source in them.
+    stretches: list[tuple[int, Pairs, dict[int, int]]]
+    #: For each source its first block in each stretch, up to the one in which it runs out.
+    first: dict[int, np.ndarray]
+
+    def slots(self, source: int, block: np.ndarray) -> np.ndarray:
+        """The slot of each of a source's blocks."""
+        which = np.searchsorted(self.first[source], block, "right") - 1
+        slot = np.empty(len(block), np.int64)
+        for k in np.unique(which):
+            start, pairs, node = self.stretches[k]
+            here = block[which == k] - self.first[source][k]
+            slot[which == k] = start + pairs.slots(np.full(len(here), node[source]), here)
+        return slot
+
+
+def plan_of(blocks: Mapping[int, int], weights: Mapping[int, float], sharing: frozenset[int] = frozenset(), shared: float = 0) -> Plan:
+    """The order of the sources' blocks; a stretch ends when a source runs out.
+
+    The sources in ``sharing`` have the weight ``shared`` together as long as one of them is left.
     """
-    done, left, start, out = {k: 0 for k in blocks}, {k: n for k, n in blocks.items() if n}, 0, []
+    left, start, stretches = {k: n for k, n in sorted(blocks.items()) if n}, 0, []
+    done, first = dict.fromkeys(left, 0), {k: [] for k in left}
     while left:
-        slots = period_slots(whole_parts({k: weights[k] for k in left}))
-        period = sum(map(len, slots.values()))
-        last = {k: (n - 1) // len(slots[k]) * period + int(slots[k][(n - 1) % len(slots[k])]) for k, n in left.items()}
-        length = min(last.values()) + 1
-        out.append((start, period, {k: done[k] for k in left}, slots))
-        for k in list(left):
-            n = length // period * len(slots[k]) + int(np.searchsorted(slots[k], length % period))
+        among = sum(weights[k] for k in left if k in sharing)
+        pairs = Pairs.of([weights[k] * (shared / among if k in sharing else 1) for k in left])
+        length = int(pairs.slots(np.arange(len(left)), np.array([*left.values()]) - 1).min()) + 1
+        stretches.append((start, pairs, {k: i for i, k in enumerate(left)}))
+        for k, n in zip(list(left), pairs.blocks(length)):
+            first[k].append(done[k])
             done[k], left[k] = done[k] + n, left[k] - n
             if not left[k]:
                 del left[k]
         start += length
-    return out
-
-
-def slots_of(source: int, block: np.ndarray, plan: list) -> np.ndarray:
-    """The slot of each of a source's blocks."""
-    own = [p for p in plan if source in p[2]]
-    which = np.searchsorted([p[2][source] for p in own], block, "right") - 1
-    slot = np.empty(len(block), np.int64)
-    for k in np.unique(which):
-        start, period, first, slots = own[k]
-        i, here = block[which == k] - first[source], slots[source]
-        slot[which == k] = start + i // len(here) * period + here[i % len(here)]
-    return slot
+    return Plan(stretches, {k: np.array(v) for k, v in first.items()})
 
 
 def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, rest_weight: float = 1.0,
@@ -91,44 +135,62 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, res
     """The place of each document in the mixed order.
 
     One row per input row: ``doc_id``, ``source``, ``block`` (of its source),
-    ``slot`` (of the block) and ``position`` (from 0, without gaps).
-
-    ``weights`` gives relative weights by source; all sources not named there,
-    a null source included, share ``rest_weight``.  By default each of the
-    ``OWN_WEIGHTS`` largest sources weighs the square root of its number of
-    documents, and so does the rest together.  So the driver sees a bounded
-    number of counts.  Repeated rows keep a place each; other columns are
-    ignored; an empty table gives an empty result.
+    ``slot`` (``block_docs`` places of the order) and ``position`` (from 0,
+    without gaps).
+
+    Each source, null included, weighs the square root of its number of
+    documents.  ``weights`` gives other relative weights by source; all sources
+    not named there share ``rest_weight`` in the proportion of those roots.
+    The driver sees the sizes of the named and the ``OWN_WEIGHTS`` largest
+    other sources, and of classes of the rest.  Repeated rows keep a place
+    each; other columns are ignored; an empty table gives an empty result.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"))
+    given = {k: float(w) for k, w in (weights or {}).items() if w > 0}
+    named = spark.createDataFrame([(k,) for k in given], "_name string")
     sizes = rows.groupBy("source").agg(F.count("*").alias("n"))
-    if weights is None:
-        named = {r["source"]: r["n"] for r in sizes.where("source is not null").orderBy(F.desc("n"), "source").limit(OWN_WEIGHTS).collect()}
-        weights = {k: n ** 0.5 for k, n in named.items()}
-        rest_weight = None
-    names = sorted(k for k, w in weights.items() if w > 0)
-    numbers = dict(zip(names, range(1, len(names) + 1)))
-    spark = docs.sparkSession
-    number = spark.createDataFrame(list(numbers.items()), "_name string, _group int")  # a row per weight
-    grouped = (rows.join(F.broadcast(number), F.col("source") == F.col("_name"), "left")
-               .select("doc_id", "source", F.coalesce("_group", F.lit(0)).alias("_group")))
-    counts = {r["_group"]: r["n"] for r in grouped.groupBy("_group").agg(F.count("*").alias("n")).collect()}
-    by_number = {numbers[k]: weights[k] for k in names}
-    by_number[0] = rest_weight if rest_weight else max(1, counts.get(0, 0)) ** 0.5
+    chosen = sizes.join(F.broadcast(named), F.col("source") == F.col("_name"), "left_semi").collect() if given else []
+    others = sizes.join(F.broadcast(named), F.col("source") == F.col("_name"), "left_anti") if given else sizes
+    largest = others.orderBy(F.desc("n"), "source").limit(OWN_WEIGHTS).collect()
+    own = [*chosen, *largest]
+    number = spark.createDataFrame([(r["source"], k) for k, r in enumerate(own)], "_name string, _group int")
+    is_own = F.col("source").eqNullSafe(F.col("_name"))
+    counts = {k: r["n"] for k, r in enumerate(own)}
+    weight = {k: given.get(r["source"], r["n"] ** 0.5) for k, r in enumerate(own)}
+
+    ranked = with_rank(rows, "source", ["doc_id", "source"], "_in_source")
+    grouped = ranked.join(F.broadcast(number), is_own).withColumn("_rank", F.col("_in_source"))
+    columns = ["doc_id", "source", "_in_source", "_group", "_rank"]
+    if len(largest) == OWN_WEIGHTS:
+        size_class = F.floor(F.log2("n") * CLASSES).cast("int")
+        small = (others.join(F.broadcast(number), is_own, "left_anti")
+                 .select(F.col("source").alias("_source"), "n", (size_class + len(own)).alias("_group")))
+        for r in small.groupBy("_group").agg(F.sum("n").alias("n"), F.sum(F.sqrt("n")).alias("w")).collect():
+            counts[r["_group"]], weight[r["_group"]] = r["n"], r["w"]
+        # Each block has its turn between its release and its deadline, at a point that differs by source.
+        phase = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+        turn = (F.floor(F.col("_in_source") / block_docs) + phase) / F.sqrt("n")
+        least = F.pow(F.lit(2.0), (F.col("_group") - len(own)) / CLASSES)
+        last = (least * 2 ** (1 / CLASSES) / block_docs + 2) / F.sqrt(least)
+        taken = (ranked.join(small, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_turn", turn))
+        taken = with_rank(taken, "_group", ["_turn", "source", "_in_source"], "_rank", progress=F.col("_turn") / last)
+        grouped = grouped.select(columns).unionByName(taken.select(columns))
+
+    sharing = frozenset(counts) - frozenset(range(len(chosen))) if given else frozenset()
     blocks = {k: -(-n // block_docs) for k, n in counts.items()}
-    plan = phases(blocks, by_number)
-    short = sorted((int(slots_of(k, np.array([blocks[k] - 1]), plan)[0]), blocks[k] * block_docs - n) for k, n in counts.items())
+    plan = plan_of(blocks, weight, sharing, rest_weight)
+    short = sorted((int(plan.slots(k, np.array([blocks[k] - 1]))[0]), blocks[k] * block_docs - n) for k, n in counts.items())
     short_slots = np.array([s for s, _ in short], np.int64)
     missing = np.concatenate([[0], np.cumsum([m for _, m in short])]).astype(np.int64)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            group, rank = f["_group"].to_numpy(), f["_rank"].to_numpy()
+            rank = f["_rank"].to_numpy()
             slot = np.zeros(len(f), np.int64)
-            for k in np.unique(group):
-                slot[group == k] = slots_of(int(k), rank[group == k] // block_docs, plan)
+            for k, at in f.groupby("_group").indices.items():
+                slot[at] = plan.slots(int(k), rank[at] // block_docs)
             at = slot * block_docs + rank % block_docs - missing[np.searchsorted(short_slots, slot)]
-            yield f[["doc_id", "source"]].assign(block=rank // block_docs, slot=slot, position=at)
+            yield f[["doc_id", "source"]].assign(block=f["_in_source"] // block_docs, slot=slot, position=at)
 
-    return (with_rank(grouped, "_group", ["doc_id", "source"], "_rank")
-            .mapInPandas(place, "doc_id long, source string, block long, slot long, position long"))
+    return grouped.select(columns).mapInPandas(place, "doc_id long, source string, block long, slot long, position long")

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_rank(df: DataFrame, key: str, order: list[str], name: str, shares: int | None = None) -> DataFrame:
+def with_rank(df: DataFrame, key: str, order: list[str], name: str, shares: int | None = None,
+              progress: Column | None = None) -> DataFrame:
     """Adds ``name``: the row's place (from 0) among the rows of its ``key``.
 
     Each group is dealt over ``shares`` parts by a hash of the ``order``
     columns; rows are numbered within a part, and the sizes of the parts
     before it are added.  So a key that holds a third of all rows is numbered
     by many tasks.  The order within a key is that of (part, ``order``): fixed
-    for given rows, but not sorted by ``order`` alone.  ``df`` is read twice
-    and must give the same rows each time.
+    for given rows, but not sorted by ``order`` alone.  With ``progress``, a
+    number from 0 to 1 that rises with ``order``, the parts are ranges of it and
+    the order is that of ``order``.  ``df`` is read twice and must give the same
+    rows each time.
     """
     spark = df.sparkSession
     shares = shares or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(shares)))
+    part = F.pmod(F.xxhash64(*order), F.lit(shares)) if progress is None else F.floor(progress * shares)
+    dealt = df.withColumn("_part", part)
     sizes = dealt.groupBy(key, "_part").agg(F.count("*").alias("_n"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(F.col(key).alias("_key"), F.col("_part").alias("_share"),

@@ -1,16 +1,17 @@
-from catalog_engine.llm.mixing import mixed_order, period_slots, whole_parts
+from catalog_engine.llm.mixing import OWN_WEIGHTS, mixed_order
 from tests.llm.rows import clashing, documents
 
 
-def test_sources_stay_within_a_block_of_their_targets():
-    parts = whole_parts({0: 5.0, 1: 3.3, 2: 1.0, 3: 0.01})
-    period, slots = sum(parts.values()), period_slots(parts)
-    assert sorted(s for v in slots.values() for s in v) == list(range(period))
-    for k, own in slots.items():
-        done = 0
-        for t in range(1, period + 1):
-            done += done < len(own) and own[done] == t - 1
-            assert abs(done - t * parts[k] / period) < 1
+def test_equal_sources_are_treated_equally_however_many(spark):
+    n = OWN_WEIGHTS + 300
+    rows = [(i, None, None, f"s{i % n:04}") for i in range(n * 20)]
+    got = mixed_order(documents(spark, rows), block_docs=2).collect()
+    assert sorted(r["position"] for r in got) == [*range(len(rows))]
+    for part in (0.25, 0.5, 0.75):
+        done = dict.fromkeys((r[3] for r in rows), 0)
+        for r in got:
+            done[r["source"]] += r["position"] < part * len(rows)
+        assert max(abs(d - 20 * part) for d in done.values()) <= 2 * 2
 
 
 def test_every_row_has_its_own_place_and_the_mix_holds_until_a_source_runs_out(spark):
