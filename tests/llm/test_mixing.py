@@ -1,7 +1,22 @@
-from catalog_engine.llm.mixing import OWN_WEIGHTS, mixed_order
+import numpy as np
+import pytest
+
+from catalog_engine.llm.mixing import OWN_WEIGHTS, mixed_order, plan_of
 from tests.llm.rows import clashing, documents
 
 
+@pytest.mark.parametrize("weights", [[5.0, 3.3, 1.0, 0.01], [1.0, 0.0001], [1.0] * 7, [(k + 1) ** -0.5 for k in range(60)]])
+def test_sources_stay_near_their_given_weights_on_long_tables(weights):
+    slots, total = 300_000, sum(weights)
+    plan = plan_of(dict.fromkeys(range(len(weights)), 10**8), dict(enumerate(weights)))
+    own = [plan.slots(k, np.arange(int(slots * w / total) + 3)) for k, w in enumerate(weights)]
+    own = [s[s < slots] for s in own]
+    assert np.array_equal(np.sort(np.concatenate(own)), np.arange(slots))
+    for s, w in zip(own, weights):
+        target, done = s * (w / total), np.arange(len(s))  # just before each of its blocks, and just after
+        assert max(np.abs(done - target).max(), np.abs(done + 1 - target - w / total).max()) < 1
+
+
 def test_equal_sources_are_treated_equally_however_many(spark):
     n = OWN_WEIGHTS + 300
     rows = [(i, None, None, f"s{i % n:04}") for i in range(n * 20)]
