@@ -179,12 +179,13 @@ def has_letter(text: str) -> bool:
 
 
 def languages(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The main language of each whole text: ``doc_id``, ``lang_pred``, ``score``, ``shares``.
+    """The main language of each whole text: ``doc_id``, ``lang_pred``, ``score``, ``shares``, ``fit``.
 
     ``shares`` holds the languages in the order of ``languages`` by the mean
     probability over all words; ``lang_pred`` has the largest share, which is
-    ``score``.  Null texts and texts without a letter get ``und`` and score 0,
-    and so do all if no labelled row can be learned from.  Labels are used for
+    ``score``.  ``fit`` is the mean probability of each word's own most likely
+    language, which is high for clean texts in several languages too.  Null
+    texts and texts without a letter get ``und`` and score and fit 0, and so do all if no labelled row can be learned from.  Labels are used for
     fitting only, and only of rows for which ``is_training`` holds.  Repeated
     rows are labelled each; other columns are ignored.
     """
@@ -198,24 +199,25 @@ def languages(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text
         for rows, data, at in text_blocks(batches, block_bytes=BLOCK_BYTES):
             data = lower_ascii(data)
             words = split_words(data, at)
-            share = np.zeros((rows.num_rows, len(field.languages)))
+            share, fit = np.zeros((rows.num_rows, len(field.languages))), np.zeros(rows.num_rows)
             if len(words) and field.languages:
                 p = marginals(field.emissions(data, words), field.change, words.bounds)
                 text = words.text_of()
                 for k in range(p.shape[1]):
                     share[:, k] = np.bincount(text, p[:, k], rows.num_rows)
                 share /= np.maximum(np.diff(words.bounds), 1)[:, None]
+                fit = np.bincount(text, p.max(1), rows.num_rows) / np.maximum(np.diff(words.bounds), 1)
             seen = np.concatenate([[0], np.cumsum(_LETTERS[data])])[at]
             lettered = np.diff(seen) > 0
             for i in np.flatnonzero(~lettered & (np.diff(at) > 0)).tolist():
                 lettered[i] = has_letter(data[at[i]:at[i + 1]].tobytes().decode())
-            share[~lettered] = 0
+            share[~lettered], fit[~lettered] = 0, 0
             best = share.argmax(1) if len(field.languages) else np.zeros(rows.num_rows, np.int64)
             score = share.max(1) if len(field.languages) else np.zeros(rows.num_rows)
             best[score == 0] = len(field.languages)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(score.clip(0, 1)), pa.array(share.tolist(), pa.list_(pa.float64()))],
-                ["doc_id", "lang_pred", "score", "shares"])
+                [rows.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(score.clip(0, 1)), pa.array(share.tolist(), pa.list_(pa.float64())), pa.array(fit.clip(0, 1))],
+                ["doc_id", "lang_pred", "score", "shares", "fit"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(label, "doc_id long, lang_pred string, score double, shares array<double>"))
+            .mapInArrow(label, "doc_id long, lang_pred string, score double, shares array<double>, fit double"))

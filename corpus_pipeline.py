@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from catalog_engine.llm import exact_dedup, languages, mixing, packing, queries, similar
 from catalog_engine.settings import new_run_dir
 
-#: Documents whose main language has less than this share of the words are rejected.
-LEAST_LANGUAGE_SHARE = 0.4
+#: Documents whose words fit their most likely languages with less than this mean probability are rejected.
+LEAST_LANGUAGE_FIT = 0.4
 
 
 def _of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def _of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in one of the languages that the labelled ones have."""
+    """Documents with text in one or more of the languages that the labelled ones have."""
     found = languages.languages(docs, F.lit(True))
-    return _of(docs, found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)))
+    return _of(docs, found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("fit") >= LEAST_LANGUAGE_FIT)))
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,3 +35,15 @@ def test_sequences_follow_the_mixed_order(spark, scratch):
     for k in range(0, 24_000 - stretch, stretch):
         assert abs(by_sequence[k:k + stretch].count("small") / stretch - 1 / 3) < 0.01
     assert by_sequence[4 * stretch:].count("small") == 0
+
+
+def test_clean_text_in_several_languages_stays(spark, scratch):
+    # Made-up languages, told apart by their letters; the last text has nothing of any.
+    rng = random.Random(5)
+    letters = {"xa": "abcde", "xb": "fghij", "xc": "klmno", "xd": "pqrst"}
+    text = {k: [" ".join("".join(rng.choices(v, k=5)) for _ in range(60)) for _ in range(21)] for k, v in letters.items()}
+    rows = [(i, t, k) for i, (k, t) in enumerate((k, t) for k in letters for t in text[k][:20])]
+    rows += [(100, " ".join(text[k][20] for k in ("xa", "xb", "xc")), None), (101, "щщщ ъъъ " * 40, None)]
+    kept = corpus_pipeline.known_language(spark, documents(spark, [(*r, None) for r in rows]), scratch)
+    ids = {r["doc_id"] for r in kept.collect()}
+    assert 100 in ids and 101 not in ids
