@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_engine.llm import exact_dedup, languages, licenses, mixing, nearest, packing, repeats, similar, token_counts
+from catalog_engine.llm import (byte_pairs, exact_dedup, infilling, languages, licenses, mixing, nearest, packing, repeats, resampling,
+                                similar, token_counts)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +70,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     found = languages.languages(docs.select("doc_id", "text", "lang"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with their middle lines moved to the end, as digests of the output and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(table(spark, tables_dir, "documents"), seed=7)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance weights of the documents towards the benchmark texts, and the tenth drawn by them."""
+    return resampling.resampled(spark, table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), seed=2024)
+
+
+def byte_pair_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of each document's byte-pair token ids and of the text decoded from them."""
+    path = tokenizer or tokenizer_file("byte_bpe_50k.json")
+    tokens = byte_pairs.encoded(table(spark, tables_dir, "documents"), path)
+    texts = byte_pairs.decoded(tokens, path)
+    return texts.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
