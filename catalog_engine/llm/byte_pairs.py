@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from catalog_engine.llm.packing import WordEncoder
 from catalog_engine.llm.words import spread, text_blocks
 
 #: Text whose distinct words are encoded together.
-TABLE_BYTES = 32 << 20
+TABLE_BYTES = 8 << 20
 #: Words given to the tokenizer in one call.
 CALL_WORDS = 8192
 
@@ -145,17 +144,11 @@ def decoded(tokens: DataFrame, tokenizer: str) -> DataFrame:
         data, at = pieces(tokenizer)
         sizes = np.diff(at)
         for batch in batches:
-            column = batch.column("ids").fill_null(b"")
-            bounds = np.append(0, np.cumsum(pc.binary_length(column).to_numpy())) // 4
-            ids = np.minimum(np.frombuffer(b"".join(column.to_pylist()), "<u4"), len(sizes) - 1)
-            ends = np.append(0, np.cumsum(sizes[ids]))[bounds]
-            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1,
-                                                     [None, pa.py_buffer(ends), pa.py_buffer(data[spread(at[ids], sizes[ids])])])
-            try:
-                texts = texts.cast(pa.large_string()).cast(pa.string())
-            except pa.ArrowInvalid:
-                texts = pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_tokens"), batch.column("ids"), texts], names)
+            texts = []
+            for held in batch.column("ids").to_pylist():
+                ids = np.minimum(np.frombuffer(held or b"", "<u4"), len(sizes) - 1)
+                texts.append(data[spread(at[ids], sizes[ids])].tobytes().decode(errors="replace"))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:3]), pa.array(texts, pa.string())], names)
 
     names = ["doc_id", "n_tokens", "ids", "text"]
     return tokens.select(names[:3]).mapInArrow(decode, "doc_id long, n_tokens long, ids binary, text string")

@@ -2,14 +2,16 @@
 
 If two sets are similar enough, then under any fixed order of all tokens the
 first few tokens of one set share a token with the first few of the other.
-Three orders are applied one after the other, and only pairs that pass all of
-them are verified on their whole sets:
+Pairs must pass this test under two orders before their whole sets are fetched
+and compared: by document frequency, rarest first, which gives the pairs
+(without those that have too few tokens after the first shared one), and by
+hash, from the short prefixes alone.
 
-1. by hash: a document must share part of its first tokens with any other
-   document; most documents end here,
-2. by document frequency among those left, rarest first: gives candidate pairs,
-   without those that have too few tokens after the first shared one,
-3. by another hash: checked on each candidate pair.
+Counting frequencies takes all tokens of a set, so sets without a similar one
+are left out first.  Two similar sets differ in few tokens; cut into more parts
+than that, by ranges of the tokens' hashes, they have a part in common.  Such a
+part holds several tokens, and unlike a single token it isn't shared by chance,
+however many documents there are.
 
 Documents with equal sets count as one.  What is wanted are groups of linked
 documents, so a pair that would only connect two members of one group again
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from catalog_engine.llm.components import components
 from catalog_engine.llm.steps import settled
-from catalog_engine.llm.words import lower_ascii, mixed, run_hashes, split_words, text_blocks
+from catalog_engine.llm.words import lower_ascii, mixed, run_hashes, split_words, spread, text_blocks
 
 _OTHER_ORDER = np.uint64(0xA5A5F00DCAFE1234)
 
@@ -61,19 +63,47 @@ def prefix_length(n, percent: int):
     return n - -(-n * percent // 100) + 1
 
 
-def looked_at(n, percent: int, halves: int):
-    """First tokens of a set that are looked at: ``halves`` / 2 times the prefix."""
-    return np.minimum(n, prefix_length(n, percent) * halves // 2) * (n > 0)
+def size_classes(percent: int) -> np.ndarray:
+    """The smallest size of each class of set sizes; similar sets are in the same class or in neighbouring ones."""
+    edges = [1]
+    while edges[-1] < 1 << 40:
+        edges.append(max(edges[-1] + 1, edges[-1] * 5 // 4, -(-edges[-1] * 10_000 // percent**2)))
+    return np.array(edges)
 
 
-def surely_shared(n, percent: int, halves: int):
-    """How many of the tokens looked at a set of ``n`` shares with any similar one, at least.
+def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the parts of each set, the set of each key, and whether a set must be kept without a common part.
 
-    Fewer are looked at in smaller sets, so the least similar size counts.  One
-    is left off, as two tokens of a set may be equal after shortening.
+    The parts follow from the size class of the smaller of two similar sets, so
+    a set near the lower end of its class is also cut like those of the class
+    below.  Parts with too few tokens, which other sets share by chance, have no
+    key; a set with so many of them that they may be all that it has in common
+    with a similar one must be kept.
     """
-    n = -(-n * percent // 100)
-    return np.maximum(1, looked_at(n, percent, halves) - prefix_length(n, percent))
+    least = max(1, percent // max(1, 100 - percent) // 3)
+    n, edges = np.diff(bounds), size_classes(percent)
+    size_class = np.maximum(np.searchsorted(edges, n, "right") - 1, 0)
+    keys, owners, unsure = [], [], np.zeros(len(n), bool)
+    for below, cut in ((0, n > 0), (1, (size_class > 0) & (-(-n * percent // 100) < edges[size_class]))):
+        level = size_class - below
+        differing = (edges[level + 1] - 1) * (100 - percent) // percent
+        parts = differing + 1 + differing // 8
+        inside = np.repeat(cut, n)
+        owner = np.repeat(np.arange(len(n)), n)[inside]
+        part = ((hashes[inside] >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
+        first = np.ones(len(owner), bool)
+        first[1:] = (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])
+        starts = np.flatnonzero(first)
+        if len(starts):
+            sums = np.add.reduceat(mixed(hashes[inside]), starts)
+            enough = np.diff(np.append(starts, len(owner))) >= least
+            sums, starts = sums[enough], starts[enough]
+            keys.append(mixed(sums ^ mixed(part[starts] << np.uint64(8) | level[owner[starts]].astype(np.uint64))))
+            owners.append(owner[starts])
+            filled = np.bincount(owners[-1], minlength=len(n))
+            unsure |= cut & (parts - filled >= parts - differing)
+    none = np.empty(0, np.uint64)
+    return np.concatenate([none, *keys]), np.concatenate([none.astype(np.int64), *owners]), unsure
 
 
 def _sums(hashes: np.ndarray, bounds: np.ndarray, salt: int) -> np.ndarray:
@@ -101,45 +131,40 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
         for rows, data, at in text_blocks(batches):
             hashes, bounds = shingle_sets(data, at, shingle_words)
             sums = [_sums(hashes, bounds, s) for s in (1, 2)]
-            yield _batch([rows.column(0), pa.array(np.diff(bounds)), *map(pa.array, sums)], ["doc_id", "n", "sum1", "sum2"])
+            unsure = part_keys(hashes, bounds, percent)[2]
+            yield _batch([rows.column(0), pa.array(np.diff(bounds)), *map(pa.array, (*sums, unsure))], ["doc_id", "n", "sum1", "sum2", "unsure"])
 
-    described = texts.mapInArrow(describe, "doc_id long, n long, sum1 long, sum2 long").checkpoint()
+    described = texts.mapInArrow(describe, "doc_id long, n long, sum1 long, sum2 long, unsure boolean").checkpoint()
     same = ["n", "sum1", "sum2"]
-    firsts = described.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id")).checkpoint()
+    firsts = described.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.first("unsure").alias("unsure")).checkpoint()
 
     # Shingles are shortened to what keeps all of them apart but for one in 256.
     bits = min(63, max(32, int(described.agg(F.sum("n")).first()[0] or 1).bit_length() + 6))
 
-    def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, at in text_blocks(batches):
+    def cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, at in text_blocks(batches):
             hashes, bounds = shingle_sets(data, at, shingle_words)
-            n = np.diff(bounds)
-            taken = looked_at(n, percent, 3)
-            place = np.arange(len(hashes)) - np.repeat(bounds[:-1], n)
-            sums = _sums(hashes, bounds, 1)
-            text = np.repeat(np.arange(len(n)), n)
-            own = place < taken[text]
-            tokens = (hashes[own] >> np.uint64(64 - bits)).view(np.int64)
-            ends = np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)
-            yield _batch([pa.array(sums), pa.array(surely_shared(n, percent, 3)), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))],
-                         ["sum1", "needed", "tokens"])
+            keys, owners, _ = part_keys(hashes, bounds, percent)
+            yield _batch([pa.array(_sums(hashes, bounds, 1)[owners]), pa.array(keys.view(np.int64))], ["sum1", "part"])
 
     # A set is named by one of its sums here; sets that share it by chance only pass the filter together.
-    tokens = (texts.mapInArrow(first_tokens, "sum1 long, needed long, tokens array<long>")
-              .select("sum1", "needed", F.explode("tokens").alias("token")))
-    part = F.shiftrightunsigned("sum1", 24)
-    shared = (tokens.groupBy("token").agg(F.min(part).alias("lo"), F.max(part).alias("hi")).where("lo <> hi").select("token"))
-    passed = (tokens.join(shared, "token").groupBy("sum1", "needed", "token").agg(F.lit(1).alias("one"))
-              .groupBy("sum1").agg(F.count("*").alias("found"), F.min("needed").alias("needed")).where("found >= needed").select("sum1"))
-    left = settled(firsts.join(passed, "sum1", "left_semi").select(F.col("first_id").alias("doc_id")))
+    parts = texts.mapInArrow(cut_sets, "sum1 long, part long")
+    common = settled(parts.groupBy("part").agg(F.min("sum1").alias("lo"), F.max("sum1").alias("hi")).where("lo <> hi").select("part"))
+    passed = parts.join(common, "part").select("sum1").distinct().withColumn("passed", F.lit(True))
+    left = settled(firsts.join(passed, "sum1", "left").where("passed or unsure").select(F.col("first_id").alias("doc_id")))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_blocks(batches):
             hashes, bounds = shingle_sets(data, at, shingle_words)
-            yield _batch([rows.column(0), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))],
-                         ["doc_id", "n", "shingles"])
-
-    sets = settled(texts.join(left, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, n long, shingles array<long>"))
+            n = np.diff(bounds)
+            other = mixed(hashes ^ _OTHER_ORDER)
+            other = other[np.lexsort((other, np.repeat(np.arange(len(n)), n)))]
+            taken = np.where(n > 0, prefix_length(n, percent), 0)
+            lists = ((bounds, hashes), (np.append(0, np.cumsum(taken)), other[spread(bounds[:-1], taken)]))
+            yield _batch([rows.column(0), pa.array(n), *(pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(v.view(np.int64))) for at, v in lists)],
+                         ["doc_id", "n", "shingles", "prefix"])
+
+    sets = settled(texts.join(left, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, n long, shingles array<long>, prefix array<long>"))
     candidates = settled(_rare_tokens(sets, percent, bits))
 
     hubs = candidates.groupBy("token").agg(F.min(F.struct("doc_id", "n", "after")).alias("hub"))
@@ -190,23 +215,17 @@ def _can_overlap(a: str, b: str, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar enough."""
+    """The pairs ``a``, ``b`` that share a token of their prefixes by hash and whose whole sets are similar enough."""
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            good = np.zeros(len(f), bool)
-            for i, (x, y) in enumerate(zip(f["x"], f["y"], strict=True)):
-                x, y = x.view(np.uint64), y.view(np.uint64)
-                if len(x) and len(y):
-                    p, q = (mixed(s ^ _OTHER_ORDER) for s in (x, y))
-                    k, m = prefix_length(len(x), percent), prefix_length(len(y), percent)
-                    p = np.partition(p, k - 1)[:k]
-                    q = np.partition(q, m - 1)[:m]
-                    if np.intersect1d(p, q, True).size:
-                        both = np.intersect1d(x, y, True).size
-                        good[i] = 100 * both >= percent * (len(x) + len(y) - both)
-            yield f.loc[good, ["a", "b"]]
+            both = np.array([np.intersect1d(x, y, True).size for x, y in zip(f["x"], f["y"], strict=True)], np.int64)
+            either = f["x"].map(len).to_numpy(np.int64) + f["y"].map(len).to_numpy(np.int64) - both
+            yield f.loc[100 * both >= percent * either, ["a", "b"]]
+
+    def with_lists(pairs: DataFrame, column: str) -> DataFrame:
+        x, y = (sets.select(F.col("doc_id").alias(side), F.col(column).alias(name)) for side, name in (("a", "x"), ("b", "y")))
+        return pairs.join(y, "b").join(x, "a").select("a", "b", "x", "y")
 
     wanted = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return wanted.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInPandas(check, "a long, b long")
+    near = with_lists(wanted, "prefix").where(F.arrays_overlap("x", "y")).select("a", "b")
+    return with_lists(near, "shingles").mapInPandas(check, "a long, b long")

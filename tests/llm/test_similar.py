@@ -2,11 +2,12 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from catalog_engine.llm.components import components
-from catalog_engine.llm.similar import similar_groups
+from catalog_engine.llm.similar import part_keys, similar_groups
 from tests.llm.rows import ODD_TEXTS, clashing, documents, random_text
 
 
@@ -54,6 +55,29 @@ def test_groups_match_all_pairs(spark, size, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force(rows, size, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_just_similar_enough_have_a_part_in_common(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(3000):
+        n = int(rng.integers(1, 400))
+        most = n * (100 - percent) // percent
+        added = int(rng.integers(0, most + 1))
+        lost = max(0, (n * 100 - percent * (n + added)) // 100)
+        a = rng.integers(0, 2**64, n, dtype=np.uint64)
+        b = np.concatenate([a[lost:], rng.integers(0, 2**64, added, dtype=np.uint64)])
+        assert 100 * (n - lost) >= percent * (n + added)
+        keys, owners, unsure = part_keys(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, n, n + len(b)]), percent)
+        assert unsure.all() or set(keys[owners == 0]) & set(keys[owners == 1])
+
+
+def test_few_other_sets_have_a_part_in_common():
+    """Sets of frequent tokens, as in large tables: nearly each token stands in many others."""
+    rng = np.random.default_rng(1)
+    sets = [np.sort(rng.choice(20_000, 300, replace=False).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(5000)]
+    keys, _, unsure = part_keys(np.concatenate(sets), np.arange(5001) * 300, 90)
+    assert not unsure.any() and len(set(keys.tolist())) >= len(keys) - 5
+
+
 def test_odd_tables(spark):
     assert similar_groups(documents(spark, [])).collect() == []
     got = similar_groups(documents(spark, [(None, "a b"), (4, "a b"), (4, "a b"), (9, "a b")])).collect()
