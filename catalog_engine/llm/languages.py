@@ -25,6 +25,8 @@ from catalog_engine.llm.words import Words, lower_ascii, split_words, spread, te
 UNKNOWN = "und"
 #: Documents per language and characters of each that the field is fitted on.
 FIT_DOCS, FIT_CHARS = 400, 3000
+#: Languages that are learned at most, those with the most labelled documents, and documents of all of them together.
+MOST_LANGUAGES, ALL_FIT_DOCS = 256, 8000
 #: Parts over which a language's documents are dealt to choose them.
 FIT_SHARES = 16
 #: Training sequences, their words, words between two switches on average, and passes.
@@ -58,23 +60,26 @@ def word_features(data: np.ndarray, words: Words, lo: int, hi: int) -> tuple[np.
 
 @dataclass
 class Field:
-    """Weights by feature and language, and transition scores from one language to the next."""
+    """Weights by feature and language, transition scores from one language to the next, and the features of the labelled texts."""
 
     languages: list[str]
     weights: np.ndarray
     change: np.ndarray
+    known: np.ndarray
 
-    def emissions(self, data: np.ndarray, words: Words) -> np.ndarray:
-        out = np.empty((len(words), len(self.languages)), np.float32)
+    def emissions(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of each word by language, and the share of its features that labelled texts have."""
+        out, known = np.empty((len(words), len(self.languages)), np.float32), np.empty(len(words), np.float32)
         for lo in range(0, len(words), PART_WORDS):
             hi = min(lo + PART_WORDS, len(words))
             features, at = word_features(data, words, lo, hi)
             out[lo:hi] = np.add.reduceat(self.weights[features], at)
-        return out
+            known[lo:hi] = np.add.reduceat(self.known[features], at) / np.diff(np.append(at, len(features)))
+        return out, known
 
 
-def marginals(emission: np.ndarray, change: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each word's probability of each language, for texts that lie one after the other.
+def both_ways(emission: np.ndarray, change: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's own, forward and backward values, up to a factor, for texts that lie one after the other.
 
     All texts take a step at once; those that have ended drop out.
     """
@@ -99,10 +104,23 @@ def marginals(emission: np.ndarray, change: np.ndarray, bounds: np.ndarray) -> n
         b = (b * own[at + 1]) @ step.T
         b /= b.sum(1, keepdims=True)
         back[at] = b
+    return own, ahead, back
+
+
+def marginals(emission: np.ndarray, change: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each word's probability of each language."""
+    _, ahead, back = both_ways(emission, change, bounds)
     both = ahead * back
     return both / both.sum(1, keepdims=True)
 
 
+def expected_changes(own: np.ndarray, ahead: np.ndarray, back: np.ndarray, change: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How often each language is expected to follow each other one in the texts."""
+    before = np.delete(np.arange(len(own)), bounds[1:][np.diff(bounds) > 0] - 1)
+    joint = ahead[before][:, :, None] * np.exp(change - change.max()) * (own * back)[before + 1][:, None, :]
+    return (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+
+
 def fit(texts: list[str], labels: list[str], steps: int = STEPS) -> Field:
     """Fits the field by gradient steps on the log-likelihood of spliced sequences."""
     languages = sorted(set(labels))
@@ -111,7 +129,10 @@ def fit(texts: list[str], labels: list[str], steps: int = STEPS) -> Field:
     data = lower_ascii(np.frombuffer(b"".join(encoded), np.uint8))
     words = split_words(data, np.cumsum([0, *map(len, encoded)]))
     k = len(languages)
-    field = Field(languages, np.zeros((1 << FEATURE_BITS, k), np.float32), np.zeros((k, k), np.float32))
+    field = Field(languages, np.zeros((1 << FEATURE_BITS, k), np.float32), np.zeros((k, k), np.float32), np.zeros(1 << FEATURE_BITS, np.float32))
+    if len(words):
+        features, at = word_features(data, words, 0, len(words))
+        field.known[features] = 1
     size = np.diff(words.bounds)
     of = {x: [i for i, l in enumerate(labels) if l == x and size[i]] for x in languages}
     usable = [x for x in languages if of[x]]
@@ -128,7 +149,6 @@ def fit(texts: list[str], labels: list[str], steps: int = STEPS) -> Field:
             picked[s, n:n + run] = np.arange(first, first + run)
             truth[s, n:n + run] = languages.index(language)
             n += run
-    features, at = word_features(data, words, 0, len(words))
     length = np.diff(np.append(at, len(features)))
     past, past_change = np.full_like(field.weights, 1e-6), np.full_like(field.change, 1e-6)
     batch = 128
@@ -139,18 +159,17 @@ def fit(texts: list[str], labels: list[str], steps: int = STEPS) -> Field:
         own = features[spread(at[word], length[word])]
         ends = np.cumsum(length[word])
         emission = np.add.reduceat(field.weights[own], ends - length[word])
-        p = marginals(emission, field.change, bounds)
+        own_value, ahead, back = both_ways(emission, field.change, bounds)
+        p = ahead * back
+        p /= p.sum(1, keepdims=True)
         error = np.eye(k, dtype=np.float32)[want] - p
         grad = np.zeros_like(field.weights)
         np.add.at(grad, own, np.repeat(error, length[word], 0))
         grad = grad / batch - 1e-5 * field.weights
         past += grad * grad
         field.weights += 0.3 * grad / np.sqrt(past)
-        # Expected changes of language: both ends' marginals joined by the transition.
-        p, want = p.reshape(batch, SEQUENCE_WORDS, k), want.reshape(batch, SEQUENCE_WORDS)
-        joint = p[:, :-1, :, None] * p[:, 1:, None, :] * np.exp(field.change)
-        joint /= joint.sum((2, 3), keepdims=True)
-        change = -joint.sum((0, 1))
+        change = -expected_changes(own_value, ahead, back, field.change, bounds)
+        want = want.reshape(batch, SEQUENCE_WORDS)
         np.add.at(change, (want[:, :-1], want[:, 1:]), 1)
         past_change += (change / batch) ** 2
         field.change += 0.1 * change / batch / np.sqrt(past_change)
@@ -160,16 +179,22 @@ def fit(texts: list[str], labels: list[str], steps: int = STEPS) -> Field:
 def labelled_sample(docs: DataFrame, is_training: Column, text_col: str, lang_col: str, id_col: str) -> tuple[list[str], list[str]]:
     """Up to ``FIT_DOCS`` documents of each language, ``FIT_CHARS`` characters of each.
 
+    Where many labels occur, the ``MOST_LANGUAGES`` most frequent are learned,
+    from ``ALL_FIT_DOCS`` documents together.
+
     A language's documents are dealt over ``FIT_SHARES`` parts by a hash, and
     each part gives the same number, so no task ranks a whole language.
     """
     order = Window.partitionBy("lang", "share").orderBy("order", "text")
     long_ = F.greatest(F.char_length(text_col) - FIT_CHARS, F.lit(0)) + 1
-    rows = (docs.where(is_training & F.col(lang_col).isNotNull() & (F.trim(text_col) != ""))
+    usable = docs.where(is_training & F.col(lang_col).isNotNull() & (F.trim(text_col) != ""))
+    learned = [r[0] for r in usable.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(MOST_LANGUAGES).collect()]
+    each = min(FIT_DOCS, ALL_FIT_DOCS // max(1, len(learned)))
+    rows = (usable.where(F.col(lang_col).isin(learned))
             .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order"),
                     F.substring(F.col(text_col), (F.pmod(F.xxhash64(F.lit(1), id_col), long_) + 1).cast("int"), F.lit(FIT_CHARS)).alias("text"))
             .withColumn("share", F.pmod("order", F.lit(FIT_SHARES)))
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIT_DOCS // FIT_SHARES)
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= -(-each // FIT_SHARES))
             .orderBy("lang", "order", "text").collect())
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
@@ -183,9 +208,12 @@ def languages(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text
 
     ``shares`` holds the languages in the order of ``languages`` by the mean
     probability over all words; ``lang_pred`` has the largest share, which is
-    ``score``.  ``fit`` is the mean probability of each word's own most likely
-    language, which is high for clean texts in several languages too.  Null
-    texts and texts without a letter get ``und`` and score and fit 0, and so do all if no labelled row can be learned from.  Labels are used for
+    ``score``.  ``fit`` is the share of the text's word features that labelled
+    texts have, however many languages they are in: high for clean texts, also
+    in several languages, and low for others.  Null texts and texts without a
+    letter get ``und`` and score and fit 0.  If no labelled row can be learned
+    from, all get ``und``, and texts with a letter have no fit (null).  An empty
+    table gives an empty result.  Labels are used for
     fitting only, and only of rows for which ``is_training`` holds.  Repeated
     rows are labelled each; other columns are ignored.
     """
@@ -201,12 +229,13 @@ def languages(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text
             words = split_words(data, at)
             share, fit = np.zeros((rows.num_rows, len(field.languages))), np.zeros(rows.num_rows)
             if len(words) and field.languages:
-                p = marginals(field.emissions(data, words), field.change, words.bounds)
+                emission, known = field.emissions(data, words)
+                p = marginals(emission, field.change, words.bounds)
                 text = words.text_of()
                 for k in range(p.shape[1]):
                     share[:, k] = np.bincount(text, p[:, k], rows.num_rows)
                 share /= np.maximum(np.diff(words.bounds), 1)[:, None]
-                fit = np.bincount(text, p.max(1), rows.num_rows) / np.maximum(np.diff(words.bounds), 1)
+                fit = np.bincount(text, known, rows.num_rows) / np.maximum(np.diff(words.bounds), 1)
             seen = np.concatenate([[0], np.cumsum(_LETTERS[data])])[at]
             lettered = np.diff(seen) > 0
             for i in np.flatnonzero(~lettered & (np.diff(at) > 0)).tolist():
@@ -216,7 +245,7 @@ def languages(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text
             score = share.max(1) if len(field.languages) else np.zeros(rows.num_rows)
             best[score == 0] = len(field.languages)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(score.clip(0, 1)), pa.array(share.tolist(), pa.list_(pa.float64())), pa.array(fit.clip(0, 1))],
+                [rows.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(score.clip(0, 1)), pa.array(share.tolist(), pa.list_(pa.float64())), pa.array(fit.clip(0, 1), mask=lettered & (len(field.languages) == 0))],
                 ["doc_id", "lang_pred", "score", "shares", "fit"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from catalog_engine.llm.languages import fit, languages, marginals
+from catalog_engine.llm.languages import both_ways, expected_changes, fit, languages, marginals
 from tests.llm.rows import ODD_TEXTS, clashing, documents
 
 
@@ -19,16 +19,20 @@ def test_marginals_equal_a_sum_over_all_label_sequences():
     rng = np.random.default_rng(1)
     sizes, k = [3, 0, 1, 4], 2
     emission, change = rng.normal(size=(sum(sizes), k)), rng.normal(size=(k, k))
-    bounds = np.cumsum([0, *sizes])
+    bounds, changes = np.cumsum([0, *sizes]), np.zeros((k, k))
     got = marginals(emission, change, bounds)
     for lo, hi in zip(bounds[:-1], bounds[1:]):
-        total = np.zeros((hi - lo, k))
+        total, pairs = np.zeros((hi - lo, k)), np.zeros((k, k))
         for labels in product(range(k), repeat=hi - lo):
             p = np.exp(sum(emission[lo + i, x] for i, x in enumerate(labels)) + sum(change[a, b] for a, b in zip(labels, labels[1:])))
             for i, x in enumerate(labels):
                 total[i, x] += p
+            for pair in zip(labels, labels[1:]):
+                pairs[pair] += p
+        changes += pairs / max(total[:1].sum(), 1e-9)
         if hi > lo:
             assert np.allclose(got[lo:hi], total / total.sum(1, keepdims=True))
+    assert np.allclose(expected_changes(*both_ways(emission, change, bounds), change, bounds), changes)
 
 
 def test_held_out_and_code_switched_documents(spark):
@@ -51,3 +55,11 @@ def test_nothing_to_learn_from(spark):
     assert languages(documents(spark, []), F.lit(True)).collect() == []
     assert [r["lang_pred"] for r in languages(documents(spark, [(1, "a")]), F.lit(True)).collect()] == ["und"]
     assert fit(["a b"], ["x"]).languages == ["x"]
+
+
+def test_only_the_most_frequent_of_many_labels_are_learned(spark, monkeypatch):
+    from catalog_engine.llm import languages as module
+
+    monkeypatch.setattr(module, "MOST_LANGUAGES", 2)
+    rows = [(i, "ka lo", "aa", None) for i in range(5)] + [(9 + i, "ung eit", "bb", None) for i in range(5)] + [(50 + i, "x", f"dirty{i}", None) for i in range(30)]
+    assert {r["lang_pred"] for r in languages(documents(spark, rows), F.lit(True)).collect()} == {"aa", "bb"}

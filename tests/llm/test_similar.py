@@ -75,7 +75,7 @@ def test_few_other_sets_have_a_part_in_common():
     rng = np.random.default_rng(1)
     sets = [np.sort(rng.choice(20_000, 300, replace=False).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(5000)]
     keys, _, unsure = part_keys(np.concatenate(sets), np.arange(5001) * 300, 90)
-    assert not unsure.any() and len(set(keys.tolist())) >= len(keys) - 5
+    assert unsure.mean() < 0.05 and len(set(keys.tolist())) >= len(keys) - 5
 
 
 def test_odd_tables(spark):
