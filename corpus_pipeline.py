@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from catalog_engine.llm import exact_dedup, languages, mixing, packing, queries, similar
 from catalog_engine.settings import new_run_dir
 
-#: Documents whose words fit their most likely languages with less than this mean probability are rejected.
-LEAST_LANGUAGE_FIT = 0.4
+#: Documents are rejected if labelled texts have less than this share of their words' features.
+LEAST_LANGUAGE_FIT = 0.5
 
 
 def _of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -26,9 +26,12 @@ def _of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in one or more of the languages that the labelled ones have."""
+    """Documents with text in one or more of the languages that the labelled ones have.
+
+    Null texts and texts without a letter go.  Without any label all others stay.
+    """
     found = languages.languages(docs, F.lit(True))
-    return _of(docs, found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("fit") >= LEAST_LANGUAGE_FIT)))
+    return _of(docs, found.where(F.coalesce("fit", F.lit(1.0)) >= LEAST_LANGUAGE_FIT))
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,25 +46,24 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in the order in which their sources follow their target weights."""
-    order = mixing.mixed_order(docs).groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.min("position").alias("_position"))
-    placed = docs.join(order, docs["doc_id"].eqNullSafe(order["_mixed_id"]))
+    order = mixing.mixed_order(docs).groupBy("doc_id").agg(F.min("position").alias("position"))
+    placed = docs.select("doc_id", F.struct(*docs.columns).alias("row")).alias("d").join(
+        order.alias("o"), F.col("d.doc_id").eqNullSafe(F.col("o.doc_id"))).select("row", "position")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartitionByRange(parts, "_position").sortWithinPartitions("_position").drop("_mixed_id", "_position")
+    return placed.repartitionByRange(parts, "position").sortWithinPartitions("position").select("row.*")
 
 
 def in_file_order(docs: DataFrame) -> DataFrame:
-    """Adds ``_place``: the number, from 0, of each row of a written table in the order it was written in."""
-    rows = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    before = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (rows.groupBy("_file").agg(F.count("*").alias("_n"))
-             .select(F.col("_file").alias("_name"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
-    return (rows.join(F.broadcast(files), F.col("_file") == F.col("_name"))
-            .withColumn("_place", F.col("_before") + F.col("_row")).drop("_file", "_row", "_name", "_before"))
+    """``doc_id``, ``text`` and ``place``: the number, from 0, of each row of a written table in the order it was written in."""
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg(F.count("*").alias("n")).select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return rows.join(F.broadcast(files), "file").select("doc_id", "text", (F.col("before") + F.col("row")).alias("place"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their places in training sequences, which follow the order of the written documents."""
-    return packing.packed_in_order(in_file_order(docs), queries.tokenizer_file("word_bpe_49k.json"), "_place")
+    return packing.packed_in_order(in_file_order(docs), queries.tokenizer_file("word_bpe_49k.json"), "place")
 
 
 STAGES = [
