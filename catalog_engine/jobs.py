@@ -11,18 +11,19 @@ session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_engine.functions import dates, numbers, text
 from catalog_engine.functions import json as J
-from catalog_engine.operators import catalog, compare, gog, search, steam, submissions, validation
-from catalog_engine.plans import loads
+from catalog_engine.operators import catalog, compare, gog, linking, search, steam, submissions, validation
+from catalog_engine.plans import days, fetching, loads, refresh
 from catalog_engine.plans.stores import StoreViews
-from catalog_engine.plans.warehouse import Warehouse
+from catalog_engine.plans.warehouse import DECLARED_TABLES, STORAGE_COLUMNS, Warehouse
 from catalog_engine.settings import DEFAULTS, RunSettings, new_run_dir
-from catalog_engine.sources import landed
+from catalog_engine.sources import fetch, landed
 
 
 def _views(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None, **kw) -> StoreViews:
@@ -336,10 +337,12 @@ def gog_exclusive(spark: SparkSession, tables_dir: str, as_of: date | None = Non
 
 
 def unified_catalog(spark: SparkSession, tables_dir: str, as_of: date | None = None,
-                    link_prefix: str | None = None) -> DataFrame:
-    """One row per game of either store with both links."""
-    return _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix).unified.select(
-        *compare.UNIFIED_COLUMNS)
+                    link_prefix: str | None = None, root: str | None = None) -> DataFrame:
+    """One row per game of either store with both links, as written into the ``game_data`` table."""
+    v = _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix, root=root)
+    wh = _warehouse(spark, "unified_catalog", v.settings)
+    refresh.replace_game_data(wh, v)
+    return wh.read_whole("game_data").select(*compare.UNIFIED_COLUMNS)
 
 
 def availability_status(spark: SparkSession, tables_dir: str, as_of: date | None = None,
@@ -430,10 +433,12 @@ def availability_counts(spark: SparkSession, tables_dir: str, statuses: list[str
 
 def game_statistics(spark: SparkSession, tables_dir: str, stat_id: str | None = None,
                     load_time: datetime | None = None, as_of: date | None = None,
-                    link_prefix: str | None = None) -> DataFrame:
-    """Per-load totals of both stores and of shared games."""
-    v = _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix, stat_id=stat_id, load_time=load_time)
-    return catalog.game_statistics(v.availability, v.settings.stat_id, v.settings.load_time)
+                    link_prefix: str | None = None, root: str | None = None) -> DataFrame:
+    """Per-load totals of both stores and of shared games, appended to the ``game_statistics`` table."""
+    v = _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix, stat_id=stat_id, load_time=load_time, root=root)
+    wh, s = _warehouse(spark, "game_statistics", v.settings), v.settings
+    wh.write_run("game_statistics", catalog.game_statistics(v.availability, s.stat_id, s.load_time), s.stat_id)
+    return wh.read_run("game_statistics", s.stat_id).drop("run_id")
 
 
 # search ----------------------------------------------------------------------
@@ -565,10 +570,10 @@ def load_insert_if_absent(spark: SparkSession, tables_dir: str, store: str = "st
     v.materialized(new_run_dir(spark, "flattened"), store)
     wh = _warehouse(spark, "load_insert_if_absent", v.settings)
     loads.seed_final(wh, landed.prior_games(spark, tables_dir), store)
-    stored = wh.read(loads.final_table(store), exclude_run=s.load_id)
-    conformed = v.conformed(store)
-    wh.write_run(loads.final_table(store), loads.insert_rows(conformed, stored, s.load_time), s.load_id)
-    warnings = loads.id_conflicts(conformed, stored).select(
+    staged = loads.staging_append(wh, store, v.conformed(store), s.load_id, s.load_time)
+    matches = loads.stored_matches(staged, wh.read(loads.final_table(store), exclude_run=s.load_id)).checkpoint()
+    loads.write_final(wh, store, loads.insert_rows(staged, matches), s.load_id)
+    warnings = loads.id_conflicts(staged, matches).select(
         F.lit("WARNING").alias("error_level"), F.col("game_id").alias("affected_record_id"),
         F.lit("id_conflict").alias("error_message"))
     wh.write_run("etl_errors", warnings.select(
@@ -630,6 +635,72 @@ def ingest_submitted(spark: SparkSession, tables_dir: str, settings: RunSettings
     return wh.read("submission_verdicts").drop("run_id")
 
 
+def create_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Creates the warehouse tables, puts the games loaded earlier into new
+    final tables, and lists each table's columns and rows as a reader finds
+    them; existing tables stay as they are."""
+    wh = _warehouse(spark, "create_tables", DEFAULTS.with_(root=root))
+    prior = landed.prior_games(spark, tables_dir)
+    for store in loads.STORES:
+        if not wh.exists(loads.final_table(store)):
+            loads.seed_final(wh, prior, store)
+    wh.create()
+    found = []
+    for name in DECLARED_TABLES:
+        table = spark.read.parquet(wh.path(name))
+        columns = [c for c in table.columns if c not in STORAGE_COLUMNS]
+        found.append(table.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), F.array(*map(F.lit, columns)).alias("column_names"), "n_rows"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def fetch_and_load(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None, **kw) -> DataFrame:
+    """Requests every known app id and every planned or known catalog page,
+    answers from the landed tables, and loads the answers; returns the games
+    that the run inserted."""
+    v = _views(spark, tables_dir, settings, **kw)
+    pages = gog.page_plan(v.gog_read).union(v.pages.select("page")).distinct()
+    return fetching.fetch_and_load(
+        _warehouse(spark, "fetch_and_load", v.settings), v.responses.select("app_id").distinct(), pages,
+        fetch.recorded_answers(v.responses, "app_id"), fetch.recorded_answers(v.pages, "page"),
+        landed.prior_games(spark, tables_dir), v.settings)
+
+
+def _after_all_days(spark: SparkSession, tables_dir: str, link_prefix: str | None, root: str | None,
+                    until: date | None = None) -> Warehouse:
+    s = DEFAULTS.with_(root=root)
+    wh = _warehouse(spark, "successive_loads", s)
+    days.load_days(wh, landed.steam_responses(spark, tables_dir), landed.gog_pages(spark, tables_dir),
+                   landed.prior_games(spark, tables_dir), link_prefix or s.link_prefix, until)
+    return wh
+
+
+def successive_loads(spark: SparkSession, tables_dir: str, link_prefix: str | None = None, root: str | None = None,
+                     until: date | None = None) -> DataFrame:
+    """Both stores' loads of every day, each against what earlier days
+    stored; returns the final tables with the day that inserted each row.
+    With ``root`` a later call goes on after the last finished day."""
+    wh = _after_all_days(spark, tables_dir, link_prefix, root, until)
+    parts = [days.stored_games(wh, store).select(
+        F.lit(store).alias("store"), "game_id", "game_title", "developer", "publisher", "game_release_date", "final_price", days.DAY)
+        for store in loads.STORES]
+    return parts[0].unionByName(parts[1])
+
+
+def newly_drm_free(spark: SparkSession, tables_dir: str, link_prefix: str | None = None, root: str | None = None) -> DataFrame:
+    """For each game in both final tables, the day from which both had it."""
+    wh = _after_all_days(spark, tables_dir, link_prefix, root)
+    return days.shared_since(*(days.stored_games(wh, store) for store in loads.STORES))
+
+
+def linked_listings(spark: SparkSession, tables_dir: str, as_of: date | None = None, link_prefix: str | None = None) -> DataFrame:
+    """Which listings of both stores are the same game despite differing
+    titles, publishers or dates, and whether it has a DRM-free version."""
+    v = _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix)
+    listings = [v.conformed(store).select(F.lit(store).alias("store"), "game_id", *compare.KEY) for store in loads.STORES]
+    return linking.linked_listings(listings[0].unionByName(listings[1]))
+
+
 # streams ---------------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, name: str, root: str | None) -> str:

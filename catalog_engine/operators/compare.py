@@ -27,10 +27,14 @@ COMPARISON_COLUMNS = ["game_id", "steam_game_title", "steam_link", "gog_game_tit
 _BLOCK = ["game_title", "game_release_date", "store_release_date", "final_price", "original_price",
           "price_currency", "product_state", "developer", "publisher", "operating_systems", "tags"]
 
+# Further columns of that block which the stored table has.
+_STORED = ["price_discount_percentage", "price_discount_amount", "file_name"]
 
-def key_dedup(conformed: DataFrame) -> DataFrame:
-    """One row per KEY (NULL parts grouped together): the lowest game_id."""
-    w = Window.partitionBy(*KEY).orderBy(F.col("game_id").asc())
+
+def key_dedup(conformed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per KEY (NULL parts grouped together) and value of the ``per``
+    columns: the lowest game_id."""
+    w = Window.partitionBy(*KEY, *per).orderBy(F.col("game_id").asc())
     return conformed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -104,7 +108,8 @@ def unified_catalog(steam_keyed: DataFrame, gog_keyed: DataFrame) -> DataFrame:
     m = matched(steam_keyed, gog_keyed)
     on_gog = F.col("g").isNotNull()
     on_steam = F.col("s").isNotNull()
-    block = [F.when(on_gog, F.col(f"g.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in _BLOCK]
+    held = [c for c in _STORED if c in steam_keyed.columns and c in gog_keyed.columns]
+    block = [F.when(on_gog, F.col(f"g.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in [*_BLOCK, *held]]
     return m.select(
         F.when(on_steam, F.concat(F.lit("steam:"), F.col("s.game_id")))
         .otherwise(F.concat(F.lit("gog:"), F.col("g.game_id"))).alias("game_id"),

@@ -58,7 +58,7 @@ def explode_products(read: DataFrame, keep_empty: bool = False) -> DataFrame:
     explode = F.posexplode_outer if keep_empty else F.posexplode
     products = J.get_as(F.col("doc"), "$.products", "array<variant>")
     return (
-        read.select("page", "fetched_at", "file_name", explode(products).alias("item_pos", "product"))
+        read.select("*", explode(products).alias("item_pos", "product")).drop("status", "doc", "n_products")
         .withColumn("item_pos", F.col("item_pos").cast("int"))
         .withColumn("id", J.as_text(J.get(F.col("product"), "$.id")))
         .withColumn("title", J.as_text(J.get(F.col("product"), "$.title")))
@@ -134,10 +134,16 @@ def active_paid(flat: DataFrame) -> DataFrame:
     return flat.where(is_active_paid())
 
 
-def dedup(flat: DataFrame) -> DataFrame:
-    """One product per id across all pages: lowest price, then latest fetch,
-    then lowest page, then lowest position."""
-    w = Window.partitionBy("id").orderBy(
+def unread_pages(pages: DataFrame) -> DataFrame:
+    """Status-200 pages whose body is missing or no JSON object."""
+    parsed = J.with_parsed(pages.where(F.col("status") == 200), "body", "doc")
+    return parsed.where(~F.coalesce(J.is_object(F.col("doc")), F.lit(False))).drop("doc", "body")
+
+
+def dedup(flat: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One product per id (and value of the ``per`` columns) across all pages:
+    lowest price, then latest fetch, then lowest page, then lowest position."""
+    w = Window.partitionBy("id", *per).orderBy(
         F.col("final_price").asc(), F.col("fetched_at").desc(), F.col("page").asc(),
         F.col("item_pos").asc())
     return (
@@ -153,9 +159,10 @@ def project(products: DataFrame) -> DataFrame:
     return products.select(*[F.col(src).alias(dst) for src, dst in PROJECT_NAMES])
 
 
-def conform(products: DataFrame) -> DataFrame:
+def conform(products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Deduplicated products in the shared staging columns (plus the landed
-    ``file_name``); system and tag slots fold back into arrays."""
+    ``file_name`` and the ``keep`` columns); system and tag slots fold back into
+    arrays."""
     return products.select(
         F.col("id").alias("game_id"),
         F.col("title").alias("game_title"),
@@ -173,6 +180,7 @@ def conform(products: DataFrame) -> DataFrame:
         F.array_compact(F.array(*OS_COLUMNS)).alias("operating_systems"),
         F.array_compact(F.array(*TAG_COLUMNS)).alias("tags"),
         "file_name",
+        *keep,
     )
 
 

@@ -128,9 +128,10 @@ def cleaned(flat: DataFrame, as_of: date) -> DataFrame:
     return released(paid(flat), as_of).where(F.col("steam_game_id").isNotNull())
 
 
-def dedup(flat: DataFrame, as_of: date) -> DataFrame:
-    """One game per id: lowest price, then latest fetch, then smallest file."""
-    w = Window.partitionBy("steam_game_id").orderBy(
+def dedup(flat: DataFrame, as_of: date | Column, per: tuple[str, ...] = ()) -> DataFrame:
+    """One game per id (and value of the ``per`` columns): lowest price, then
+    latest fetch, then smallest file."""
+    w = Window.partitionBy("steam_game_id", *per).orderBy(
         F.col("price").asc(), F.col("fetched_at").desc(), F.col("file_name").asc())
     return (
         cleaned(flat, as_of)
@@ -145,9 +146,9 @@ def project(games: DataFrame) -> DataFrame:
     return games.select(*PROJECT_COLUMNS)
 
 
-def conform(games: DataFrame, link_prefix: str) -> DataFrame:
+def conform(games: DataFrame, link_prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Deduplicated games in the shared staging columns (plus the landed
-    ``file_name`` for lineage)."""
+    ``file_name`` for lineage and the ``keep`` columns)."""
     game_id = F.col("steam_game_id").cast("string")
     systems = F.array_compact(F.array(*[
         F.when(F.col(col) == 1, F.lit(name)) for name, col in _FLAGS]))
@@ -170,4 +171,5 @@ def conform(games: DataFrame, link_prefix: str) -> DataFrame:
         systems.alias("operating_systems"),
         tags.alias("tags"),
         "file_name",
+        *keep,
     )

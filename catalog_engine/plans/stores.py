@@ -17,21 +17,31 @@ from catalog_engine.settings import DEFAULTS, RunSettings
 from catalog_engine.sources import landed
 
 
+#: Day whose load a landed row belongs to.
+DAY = "load_day"
+
+
 class StoreViews:
     """Derived DataFrames of one tables folder under one set of settings.
 
+    With ``by_day`` each view holds the rows of many daily loads side by side:
+    rows carry their ``load_day``, ids repeat once per day at most, and each
+    day is the as-of date of its own rows.
+
     ``responses`` and ``pages`` may be given to run the chains over other
     input (a streaming micro-batch, a test table).
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str | None = None,
                  settings: RunSettings = DEFAULTS, responses: DataFrame | None = None,
-                 pages: DataFrame | None = None):
+                 pages: DataFrame | None = None, by_day: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self.settings = settings
         self._responses = responses
         self._pages = pages
+        self.per = (DAY,) if by_day else ()
+        self.as_of = F.col(DAY) if by_day else settings.as_of
 
     # store A -----------------------------------------------------------
     @cached_property
@@ -70,19 +80,19 @@ class StoreViews:
     @cached_property
     def steam_games(self) -> DataFrame:
         """steam_dedup rows."""
-        return steam.dedup(self.steam_flat, self.settings.as_of)
+        return steam.dedup(self.steam_flat, self.as_of, self.per)
 
     @cached_property
     def steam_checked(self) -> DataFrame:
-        return validation.validate_steam(self.steam_games, self.settings.as_of)
+        return validation.validate_steam(self.steam_games, self.as_of)
 
     @cached_property
     def steam_conformed(self) -> DataFrame:
-        return steam.conform(self.steam_games, self.settings.link_prefix)
+        return steam.conform(self.steam_games, self.settings.link_prefix, self.per)
 
     @cached_property
     def steam_keyed(self) -> DataFrame:
-        return compare.key_dedup(self.steam_conformed)
+        return compare.key_dedup(self.steam_conformed, self.per)
 
     # store B -----------------------------------------------------------
     @cached_property
@@ -106,19 +116,19 @@ class StoreViews:
     @cached_property
     def gog_games(self) -> DataFrame:
         """gog_dedup rows."""
-        return gog.dedup(self.gog_flat)
+        return gog.dedup(self.gog_flat, self.per)
 
     @cached_property
     def gog_checked(self) -> DataFrame:
-        return validation.validate_gog(self.gog_games, self.settings.as_of)
+        return validation.validate_gog(self.gog_games, self.as_of)
 
     @cached_property
     def gog_conformed(self) -> DataFrame:
-        return gog.conform(self.gog_games)
+        return gog.conform(self.gog_games, self.per)
 
     @cached_property
     def gog_keyed(self) -> DataFrame:
-        return compare.key_dedup(self.gog_conformed)
+        return compare.key_dedup(self.gog_conformed, self.per)
 
     # both --------------------------------------------------------------
     @cached_property

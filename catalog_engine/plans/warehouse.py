@@ -34,8 +34,8 @@ def run_folder(run_id: str) -> str:
 _TABLES = {
     "steam_games_staging": schemas.STAGING,
     "gog_games_staging": schemas.STAGING,
-    "steam_games": schemas.FINAL_GAMES,
-    "gog_games": schemas.FINAL_GAMES,
+    "steam_games": schemas.STEAM_GAMES,
+    "gog_games": schemas.GOG_GAMES,
     "etl_errors": T.StructType(list(schemas.ETL_ERRORS.fields) + [T.StructField("store", T.StringType())]),
     "data_load_metadata": schemas.LOAD_METADATA,
     "game_statistics": schemas.GAME_STATISTICS,
@@ -50,10 +50,22 @@ _TABLES = {
 }
 
 
+#: The tables that other systems read, and the columns in them that only tell how rows are stored.
+DECLARED_TABLES = ["steam_games_staging", "gog_games_staging", "steam_games", "gog_games", "game_data",
+                   "data_load_metadata", "etl_errors", "game_statistics", "user_search_logs"]
+STORAGE_COLUMNS = (RUN, "store")
+
+
 def _with_run(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(RUN, T.StringType())])
 
 
+def as_declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` in their order and types; those that ``rows`` lacks are null."""
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables of one deployment, rooted at ``root``."""
@@ -96,10 +108,21 @@ class Warehouse:
     def read_run(self, table: str, run_id: str) -> DataFrame:
         return self.read(table).where(F.col(RUN) == F.lit(run_id))
 
+    def has_run(self, table: str, run_id: str) -> bool:
+        """Whether a finished write of the run, even of no rows, is in the table."""
+        return self.exists(f"{table}/{run_folder(run_id)}/_SUCCESS")
+
+    def write_runs(self, table: str, rows: DataFrame) -> None:
+        """Replaces the rows of every run that ``rows`` (with ``run_id``) brings rows for.
+
+        Rows are dealt by run, and Spark splits large runs over several tasks.
+        """
+        out = as_declared(rows, _with_run(_TABLES[table])).hint("rebalance", F.col(RUN))
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(self.path(table))
+
     def write_run(self, table: str, rows: DataFrame, run_id: str) -> None:
         """Replaces the rows of ``run_id`` in ``table`` with ``rows``, also when there are none."""
-        cols = [f.name for f in _TABLES[table].fields]
-        out = rows.select(*[F.col(c).cast(_TABLES[table][c].dataType) for c in cols])
+        out = as_declared(rows, _TABLES[table])
         out.write.mode("overwrite").parquet(f"{self.path(table)}/{run_folder(run_id)}")
 
     def replace(self, name: str, rows: DataFrame) -> None:

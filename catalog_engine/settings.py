@@ -44,13 +44,14 @@ class RunSettings:
 DEFAULTS = RunSettings()
 
 
-def date_lit(d: date) -> Column:
-    return F.lit(d.isoformat()).cast("date")
+def date_lit(d: date | Column) -> Column:
+    """A date as a column; a column, such as the day of each row, stays as it is."""
+    return d if isinstance(d, Column) else F.lit(d.isoformat()).cast("date")
 
 
-def ts_lit(t: datetime) -> Column:
-    """A timestamp without time zone, independent of the session zone."""
-    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+def ts_lit(t: datetime | Column) -> Column:
+    """A timestamp without time zone, independent of the session zone; a column stays as it is."""
+    return t if isinstance(t, Column) else F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def work_root(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_engine.settings import GOG_PAGE_SIZE
@@ -78,6 +78,22 @@ def fetch_catalog_pages(pages: DataFrame, url: str, transport: Transport | None
     return fetched.select(*[f.name for f in schemas.GOG_PAGES.fields])
 
 
+def recorded_answers(table: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Answers requests from landed rows instead of a live service.
+
+    The answer to a ``key`` is its latest row as it was landed, whatever its
+    status; among rows fetched at the same time the smallest file name, status
+    and body decide.  A key without a row is answered with status 404.
+    """
+    latest = Window.partitionBy(key).orderBy(F.desc("fetched_at"), F.asc("file_name"), F.asc("status"), F.asc_nulls_last("body"))
+    answers = table.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n")
+
+    def answer(requests: DataFrame) -> DataFrame:
+        found = requests.select(key).distinct().join(answers, key, "left")
+        return found.withColumn("status", F.coalesce("status", F.lit(404))).select(table.columns)
+    return answer
+
+
 def land(responses: DataFrame, folder: str, run_id: str) -> None:
     """Lands fetched responses under ``folder/run_id=<run_id>``.
 

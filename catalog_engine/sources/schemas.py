@@ -66,12 +66,6 @@ GAME_COLUMNS = T.StructType([
     T.StructField("tags", _ARR),
 ])
 
-# The unified catalog: the shared game columns with a link to each store.
-GAME_DATA = T.StructType([
-    *GAME_COLUMNS.fields[:2], T.StructField("steam_link", T.StringType()), T.StructField("gog_link", T.StringType()),
-    *[f for f in GAME_COLUMNS.fields[2:] if f.name not in ("store_link", "price_discount_percentage", "price_discount_amount")],
-])
-
 LINEAGE_COLUMNS = T.StructType([
     T.StructField("stage_record_id", T.StringType()),
     T.StructField("stage_record_loaded_datetime", T.TimestampNTZType()),
@@ -84,6 +78,21 @@ STAGING = T.StructType(
     + [LINEAGE_COLUMNS["stage_record_loaded_datetime"], LINEAGE_COLUMNS["stage_record_filename"]]
 )
 
+_LOADED = STAGING.fields[-2:]
+
+
+def _linked(*links: str, without: tuple[str, ...] = ()) -> T.StructType:
+    """Id, title and store links, then the other game columns, load time and file."""
+    return T.StructType([
+        *GAME_COLUMNS.fields[:2], *[T.StructField(link, T.StringType()) for link in links],
+        *[f for f in GAME_COLUMNS.fields[2:] if f.name not in ("store_link", *without)], *_LOADED])
+
+
+# The unified catalog, and the final table of each store.
+GAME_DATA = _linked("steam_link", "gog_link")
+STEAM_GAMES = _linked("steam_link", without=("store_release_date",))
+GOG_GAMES = _linked("gog_link", without=("store_release_date",))
+
 GOG_LANDINGS = T.StructType([
     T.StructField("landing_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -106,15 +115,12 @@ PRIOR_GAMES = T.StructType([
     T.StructField("stage_record_filename", T.StringType()),
 ])
 
-# Final table of one store: the previously loaded columns without the store.
-FINAL_GAMES = T.StructType([f for f in PRIOR_GAMES.fields if f.name != "store"])
-
 ETL_ERRORS = T.StructType([
     T.StructField("error_id", T.StringType()),
-    T.StructField("error_level", T.StringType()),
-    T.StructField("affected_record_id", T.StringType()),
     T.StructField("error_message", T.StringType()),
     T.StructField("error_timestamp", T.TimestampNTZType()),
+    T.StructField("error_level", T.StringType()),
+    T.StructField("affected_record_id", T.StringType()),
 ])
 
 LOAD_METADATA = T.StructType([

@@ -40,3 +40,41 @@ def test_fetch_catalog_pages_follows_the_plan(spark):
     views = StoreViews(spark, None, DEFAULTS, pages=got)
     assert views.gog_products.count() == 6
     assert [r.page for r in gog.page_plan(views.gog_read).orderBy("page").collect()] == [1]
+
+
+def test_one_run_asks_lands_and_loads(spark, scratch):
+    from datetime import datetime, timedelta
+
+    from catalog_engine.plans import fetching
+    from catalog_engine.plans.warehouse import Warehouse
+    from catalog_engine.sources import schemas
+    from tests.helpers import T0, pages, product, responses, steam_body
+
+    # Made-up landed rows: the later answer counts, also if it failed.
+    asked = responses(spark, [("1", 200, steam_body("1", steam_data(1, name="Old")), T0, "a"),
+                              ("1", 200, steam_body("1", steam_data(1, name="New")), T0 + timedelta(1), "b"),
+                              ("2", 200, steam_body("2", steam_data(2)), T0, "a"), ("2", 500, None, T0 + timedelta(1), "a")])
+    listed = pages(spark, [(1, 200, [product("7", title="Seven")], T0), (2, 502, None, T0)])
+    wanted = spark.createDataFrame([(1,), (2,), (3,)], "page bigint")
+    wh, calls = Warehouse(spark, scratch), []
+
+    def counted(answers):
+        def ask(requests):
+            calls.append(1)
+            return answers(requests)
+        return ask
+    for _ in range(2):
+        got = fetching.fetch_and_load(wh, asked.select("app_id"), wanted, counted(fetch.recorded_answers(asked, "app_id")),
+                                      counted(fetch.recorded_answers(listed, "page")), spark.createDataFrame([], schemas.PRIOR_GAMES), DEFAULTS)
+        assert sorted((r.store, r.game_id, r.game_title) for r in got.collect()) == [("gog", "7", "Seven"), ("steam", "1", "New")]
+    assert len(calls) == 2  # the second run finds all answers landed
+    assert sorted((r.affected_record_id, r.error_message) for r in wh.read("etl_errors").collect()) == [
+        ("2", "http_status"), ("2", "http_status"), ("3", "http_status")]
+    assert wh.read("data_load_metadata").count() == 2
+
+    live = fetching.fetch_and_load(
+        Warehouse(spark, f"{scratch}/live"), asked.select("app_id"), wanted,
+        lambda r: fetch.fetch_app_details(r, "https://shop-a.example.invalid/details?appids={app_id}", fake_transport),
+        lambda r: fetch.fetch_catalog_pages(r, "https://shop-b.example.invalid/catalog?limit={limit}&page={page}", fake_transport),
+        spark.createDataFrame([], schemas.PRIOR_GAMES), DEFAULTS.with_(load_time=datetime(2026, 6, 1)))
+    assert sorted({r.store for r in live.collect()}) == ["gog", "steam"]

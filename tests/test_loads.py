@@ -54,7 +54,7 @@ def test_insert_if_absent_rules(spark):
         ("6", "C", "D", "P", d, 2.0, "l", [], [], "n"),      # same KEY, lower id wins
         ("5", "E", "D", "P", None, 2.0, "l", [], [], "n"),
     ], FINAL)
-    got = sorted(r.game_id for r in loads.insert_rows(staged, final, DEFAULTS.load_time).collect())
+    got = sorted(r.game_id for r in loads.insert_rows(staged, loads.stored_matches(staged, final)).collect())
     assert got == ["5", "6"]
     conflicts = loads.id_conflicts(staged, final).collect()
     assert [(r.game_id, r.current_title, r.stored_title) for r in conflicts] == [("1", "A2", "A")]
@@ -188,3 +188,57 @@ def test_second_day_meets_the_first_days_games(spark, sf001, scratch):
     second = jobs.gog_daily_load(spark, sf001, root=scratch, load_id="day-2").count()
     assert first == second > 0
     assert Warehouse(spark, scratch).read_run("gog_games", "day-2").count() == 0
+
+
+def test_small_batch_leaves_the_final_table_in_place(spark, sf001, scratch):
+    """The stored table is filtered by the broadcast batch before anything is exchanged."""
+    import contextlib
+    import io
+
+    wh = Warehouse(spark, scratch)
+    for store in loads.STORES:
+        loads.seed_final(wh, landed.prior_games(spark, sf001), store)
+    batch = loads.staging_append(wh, "steam", StoreViews(spark, sf001, DEFAULTS).steam_conformed, "L1", DEFAULTS.load_time)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        loads.stored_matches(batch, wh.read("steam_games")).explain()
+    plan = out.getvalue()
+    assert plan.count("BroadcastHashJoin") == 2 and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_one_error_row_per_kind_of_event(spark, scratch):
+    from datetime import date, timedelta
+
+    from catalog_engine.sources import schemas
+    from tests.helpers import T0, pages, product, responses, steam_body, steam_data
+
+    # Made-up records, one for each thing that can go wrong, and one good game per store.
+    asked = responses(spark, [
+        ("1", 200, steam_body("1", steam_data(1, name="Good")), T0, "f"),
+        ("2", 404, None, T0, "f"),
+        ("3", 200, steam_body("3", success=False), T0, "f"),
+        ("4", 200, steam_body("4", steam_data(4, price="soon")), T0, "f"),
+        ("5", 200, steam_body("5", steam_data(5, genres=())), T0, "f"),
+        ("6", 200, steam_body("6", steam_data(6, name="Renamed")), T0, "f")])
+    listed = pages(spark, [(1, 200, [product("7", title="Good"), product("8", oses=())], T0), (2, 502, None, T0), (3, 200, None, T0),
+                           (4, 200, "[1, 2]", T0), (5, 200, "{\"products\"", T0), (5, 200, "{\"products\"", T0), (6, 200, "{}", T0 + timedelta(1))])
+    prior = spark.createDataFrame([("steam", "6", "Name", "Dev", "Pub", date(2022, 3, 5), 1.0, "l", [], [], T0, "f")], schemas.PRIOR_GAMES)
+    wh = Warehouse(spark, scratch)
+    loads.etl_run(wh, StoreViews(spark, None, DEFAULTS, asked, listed), prior)
+    rows = wh.read("etl_errors").collect()
+    assert sorted((r.affected_record_id, r.error_level, r.error_message) for r in rows) == [
+        ("2", "ERROR", "http_status"), ("2", "ERROR", "http_status"), ("3", "ERROR", "no_data"), ("3", "WARNING", "no_data"),
+        ("4", "ERROR", "bad_price"), ("4", "ERROR", "no_data"), ("5", "ERROR", "invalid:genre1_id"), ("5", "ERROR", "no_data"), ("5", "ERROR", "no_data"),
+        ("6", "WARNING", "id_conflict"), ("8", "ERROR", "invalid:OperatingSystem1")]
+    assert len({r.error_id for r in rows}) == len(rows)
+
+
+def test_declared_tables_are_created_once(spark, sf001, scratch):
+    from catalog_engine import jobs
+
+    first = {r.table_name: r for r in jobs.create_tables(spark, sf001, root=scratch).collect()}
+    prior = landed.prior_games(spark, sf001)
+    assert {t: r.n_rows for t, r in first.items() if r.n_rows} == {f"{s}_games": prior.where(F.col("store") == s).count() for s in loads.STORES}
+    assert first["steam_games"].column_names[:4] == ["game_id", "game_title", "steam_link", "game_release_date"]
+    assert len(first) == 9 and len(first["game_data"].column_names) == 18 and "store_link" not in first["gog_games"].column_names
+    assert {r.table_name: r for r in jobs.create_tables(spark, sf001, root=scratch).collect()} == first
