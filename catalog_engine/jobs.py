@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from catalog_engine.functions import dates, numbers, text
 from catalog_engine.functions import json as J
 from catalog_engine.operators import catalog, compare, gog, linking, search, steam, submissions, validation
-from catalog_engine.plans import days, fetching, loads, refresh
+from catalog_engine.plans import days, fetching, listings, loads, refresh, updates
 from catalog_engine.plans.stores import StoreViews
 from catalog_engine.plans.warehouse import DECLARED_TABLES, STORAGE_COLUMNS, Warehouse
 from catalog_engine.settings import DEFAULTS, RunSettings, new_run_dir
@@ -400,9 +400,16 @@ def catalog_list(spark: SparkSession, tables_dir: str, store: str = "steam", as_
 
 
 def catalog_page(spark: SparkSession, tables_dir: str, store: str = "gog", p: int = 2, n: int = 48,
-                 as_of: date | None = None) -> DataFrame:
-    """Page ``p`` of one store's catalog in title order."""
-    return catalog.catalog_page(catalog_list(spark, tables_dir, store, as_of), p, n)
+                 as_of: date | None = None, root: str | None = None) -> DataFrame:
+    """Page ``p`` of one store's catalog in title order.
+
+    The first page asked for stores the listing of the store and as-of date
+    under ``root``; others are then read from there."""
+    s = DEFAULTS.with_(root=root, as_of=as_of or DEFAULTS.as_of)
+    wh, name = _warehouse(spark, "catalog_page", s), f"listings/{store}-{s.as_of}"
+    if not listings.is_stored(wh, name):
+        listings.store_listing(wh, name, catalog_list(spark, tables_dir, store, as_of))
+    return listings.stored_page(wh, name, p, n)
 
 
 def game_by_id(spark: SparkSession, tables_dir: str, as_of: date | None = None,
@@ -489,8 +496,8 @@ def _store_load(spark: SparkSession, tables_dir: str, store: str, settings: RunS
                 **kw) -> DataFrame:
     v = _views(spark, tables_dir, settings, **kw)
     wh = _warehouse(spark, f"{store}_daily_load", v.settings)
-    v.materialized(new_run_dir(spark, "flattened"), store)
-    return loads.daily_load(wh, v, landed.prior_games(spark, tables_dir), store)
+    with v.materialized(new_run_dir(spark, "flattened"), store):
+        return loads.daily_load(wh, v, landed.prior_games(spark, tables_dir), store)
 
 
 def steam_daily_load(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None,
@@ -510,8 +517,8 @@ def etl_run(spark: SparkSession, tables_dir: str, settings: RunSettings | None =
     returns one audit row per store."""
     v = _views(spark, tables_dir, settings, **kw)
     wh = _warehouse(spark, "etl_run", v.settings)
-    v.materialized(new_run_dir(spark, "flattened"))
-    result = loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
+    with v.materialized(new_run_dir(spark, "flattened")):
+        result = loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
     rows = [(r.store, r.load_id, r.load_status, r.records_loaded, r.records_failed, result.batch_valid)
             for r in result.loads]
     return spark.createDataFrame(
@@ -523,8 +530,8 @@ def load_audit(spark: SparkSession, tables_dir: str, settings: RunSettings | Non
     """The audit rows written by a day's two loads."""
     v = _views(spark, tables_dir, settings, **kw)
     wh = _warehouse(spark, "load_audit", v.settings)
-    v.materialized(new_run_dir(spark, "flattened"))
-    loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
+    with v.materialized(new_run_dir(spark, "flattened")):
+        loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
     return wh.read("data_load_metadata").drop("run_id")
 
 
@@ -533,8 +540,8 @@ def etl_error_log(spark: SparkSession, tables_dir: str, settings: RunSettings |
     """The error rows written by a day's two loads."""
     v = _views(spark, tables_dir, settings, **kw)
     wh = _warehouse(spark, "etl_error_log", v.settings)
-    v.materialized(new_run_dir(spark, "flattened"))
-    loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
+    with v.materialized(new_run_dir(spark, "flattened")):
+        loads.etl_run(wh, v, landed.prior_games(spark, tables_dir))
     return wh.read("etl_errors").select(
         "error_id", "error_level", "affected_record_id", "error_message", "error_timestamp")
 
@@ -611,12 +618,10 @@ def availability_refresh(spark: SparkSession, tables_dir: str, settings: RunSett
                          **kw) -> DataFrame:
     """Rebuilds the unified catalog and the dashboard relation and appends
     the statistics row; returns that row."""
-    from catalog_engine.plans.refresh import refresh_availability
-
     v = _views(spark, tables_dir, settings, **kw)
-    v.materialized(new_run_dir(spark, "flattened"))
     wh = _warehouse(spark, "availability_refresh", v.settings)
-    refresh_availability(wh, v)
+    with v.materialized(new_run_dir(spark, "flattened")):
+        refresh.refresh_availability(wh, v)
     return wh.read("game_statistics").drop("run_id")
 
 
@@ -693,12 +698,37 @@ def newly_drm_free(spark: SparkSession, tables_dir: str, link_prefix: str | None
     return days.shared_since(*(days.stored_games(wh, store) for store in loads.STORES))
 
 
+def outdated_answers(spark: SparkSession, tables_dir: str, link_prefix: str | None = None, root: str | None = None) -> DataFrame:
+    """Lookup requests whose answer has changed since they were made."""
+    wh = _after_all_days(spark, tables_dir, link_prefix, root)
+    requests = landed.lookup_requests(spark, tables_dir).withColumn("game_release_date", dates.parse_iso_date(F.col("game_release_date")))
+    return days.outdated_answers(requests, *(days.stored_games(wh, store) for store in loads.STORES))
+
+
+def stored_games_update(spark: SparkSession, tables_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
+    """Brings the games of both final tables up to date with their stores;
+    returns every stored row and whether it changed."""
+    v = _views(spark, tables_dir, as_of=as_of, root=root)
+    wh, parts = _warehouse(spark, "stored_games_update", v.settings), []
+    for store in loads.STORES:
+        loads.seed_final(wh, landed.prior_games(spark, tables_dir), store)
+        parts.append(updates.update_stored(wh, v, store).select(
+            F.lit(store).alias("store"), "game_id", *updates.VALUES, "source_fetched_at", "updated"))
+    return parts[0].unionByName(parts[1])
+
+
+def store_a_fetch_plan(spark: SparkSession, tables_dir: str, as_of: date | None = None, max_age_days: int = 1) -> DataFrame:
+    """The store-A ids that are new, failed or out of date, to be requested next."""
+    return updates.fetch_plan(landed.steam_responses(spark, tables_dir), landed.prior_games(spark, tables_dir),
+                              landed.submissions(spark, tables_dir), as_of or DEFAULTS.as_of, max_age_days)
+
+
 def linked_listings(spark: SparkSession, tables_dir: str, as_of: date | None = None, link_prefix: str | None = None) -> DataFrame:
     """Which listings of both stores are the same game despite differing
     titles, publishers or dates, and whether it has a DRM-free version."""
     v = _views(spark, tables_dir, as_of=as_of, link_prefix=link_prefix)
-    listings = [v.conformed(store).select(F.lit(store).alias("store"), "game_id", *compare.KEY) for store in loads.STORES]
-    return linking.linked_listings(listings[0].unionByName(listings[1]))
+    sides = [v.conformed(store).select(F.lit(store).alias("store"), "game_id", *compare.KEY) for store in loads.STORES]
+    return linking.linked_listings(sides[0].unionByName(sides[1]))
 
 
 # streams ---------------------------------------------------------------------

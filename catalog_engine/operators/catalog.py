@@ -24,47 +24,6 @@ def tagged_lists(steam_conformed: DataFrame, gog_conformed: DataFrame) -> DataFr
         catalog_list(gog_conformed).withColumn("store", F.lit("gog")))
 
 
-def ranked(df: DataFrame, order: list[str], n_partitions: int | None = None) -> DataFrame:
-    """Adds ``item_pos``, the 1-based rank of each row in ``order``, without
-    moving the data to one task.
-
-    Rows are range-partitioned and sorted by ``order``; each partition's
-    row count is summed over the partitions before it (a table with one
-    row per partition, broadcast) and added to the row's position inside
-    its partition.  The sorted, numbered rows are checkpointed first, so the
-    counts and the rows come from the same materialised partitions.
-    ``order`` must be a total order (end it with a unique column).
-    """
-    parts = df.repartitionByRange(n_partitions, *order) if n_partitions else df.repartitionByRange(*order)
-    local = (
-        parts.sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
-    offsets = counts.withColumn(
-        "_before", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (
-        local.join(F.broadcast(offsets.select("_part", "_before", "_first")), "_part")
-        .withColumn("item_pos", F.col("_before") + (F.col("_local") - F.col("_first")) + 1)
-        .drop("_part", "_local", "_before", "_first")
-    )
-
-
-def catalog_page(listing: DataFrame, page: int, page_size: int = 48) -> DataFrame:
-    """Rows ``(page-1)*page_size + 1 .. page*page_size`` of the listing in
-    binary (code point) order of title, then id."""
-    lo = (page - 1) * page_size + 1
-    hi = page * page_size
-    return (
-        ranked(listing.select("game_id", "game_title"), ["game_title", "game_id"])
-        .where(F.col("item_pos").between(lo, hi))
-        .select("item_pos", "game_id", "game_title")
-    )
-
-
 def games_by_id(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """Requested (store, game_id) pairs that are listed, with the current
     name and price; each request answered once."""

@@ -88,6 +88,29 @@ def stored_games(wh: Warehouse, store: str) -> DataFrame:
     return wh.read(loads.final_table(store)).withColumn(DAY, day_of_run(F.col(RUN)))
 
 
+def outdated_answers(requests: DataFrame, steam_games: DataFrame, gog_games: DataFrame) -> DataFrame:
+    """Lookup requests that would be answered differently today, and since which day.
+
+    ``requests`` has the KEY columns, the date parsed.  An answer rests on the
+    rows that earlier days had stored.  Games only ever come in, so an answer
+    changes when store A or store B first has the KEY.
+    """
+    s = first_days(steam_games).withColumnRenamed("day", "steam_day")
+    g = first_days(gog_games).select(*KEY, F.col("day").alias("gog_day"), F.lit(True).alias("on_gog"))
+    asked = F.to_date("requested_at")
+    found = requests.join(s.join(g, KEY, "left"), KEY)
+
+    def known(day: str) -> Column:
+        return F.col(day).isNull() | (F.col(day) < asked)
+
+    def answer(on_steam: Column, on_gog: Column) -> Column:
+        return F.when(~on_steam, "Game not found").when(on_gog, compare.BOTH_STATUS).otherwise(compare.STEAM_STATUS)
+    on_gog = F.coalesce("on_gog", F.lit(False))
+    return found.select("request_id", answer(known("steam_day"), on_gog & known("gog_day")).alias("answer_then"),
+                        answer(F.lit(True), on_gog).alias("answer_now"),
+                        F.greatest("steam_day", "gog_day").alias("changed_on")).where("answer_then <> answer_now")
+
+
 def day_statistics(wh: Warehouse, days: DataFrame) -> DataFrame:
     """One statistics row per day: the games in each final table after it, and those in both."""
     s, g = (stored_games(wh, store) for store in loads.STORES)
@@ -130,16 +153,21 @@ def load_days(wh: Warehouse, responses: DataFrame, pages: DataFrame, prior: Data
         return
 
     views = StoreViews(wh.spark, None, DEFAULTS.with_(link_prefix=link_prefix), responses.where(wanted), pages.where(wanted), by_day=True)
-    views.materialized(new_run_dir(wh.spark, "flattened"))
+    with views.materialized(new_run_dir(wh.spark, "flattened")):
+        _load(wh, views, days, *bounds)
+
+
+def _load(wh: Warehouse, views: StoreViews, days: DataFrame, first: date, last: date) -> None:
+    """Loads the ``days`` from ``first`` to ``last`` from their flattened records."""
     run, time = run_of_day(F.col(DAY)), load_time(F.col(DAY))
     audits = []
     for store in loads.STORES:
         accepted = loads.lineage_stamp(loads.accepted_conformed(views, store), store, run, time)
         wh.write_runs(loads.staging_table(store), accepted.withColumn(RUN, run))
         day = F.col(DAY)
-        new = day.between(date_lit(bounds[0]), date_lit(bounds[1]))
+        new = day.between(date_lit(first), date_lit(last))
         staged = wh.read(loads.staging_table(store)).withColumn(DAY, day_of_run(F.col(RUN))).where(new)
-        stored = stored_games(wh, store).where(day.isNull() | (day < date_lit(bounds[0])))
+        stored = stored_games(wh, store).where(day.isNull() | (day < date_lit(first)))
         matches = loads.stored_matches(staged, stored).checkpoint()
         inserted = first_come(loads.absent_rows(compare.key_dedup(staged, (DAY,)), matches))
         loads.write_final(wh, store, inserted, None)
@@ -157,4 +185,4 @@ def load_days(wh: Warehouse, responses: DataFrame, pages: DataFrame, prior: Data
     wh.write_runs("game_statistics", day_statistics(wh, days))
     ended = ts_lit(datetime.now(timezone.utc).replace(tzinfo=None))
     audit = audits[0].unionByName(audits[1]).withColumn("load_end_time", F.greatest(ended, "load_start_time"))
-    wh.write_run("data_load_metadata", audit, f"{_PREFIX}{bounds[0]}-{bounds[1]}")
+    wh.write_run("data_load_metadata", audit, f"{_PREFIX}{first}-{last}")

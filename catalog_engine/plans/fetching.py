@@ -44,11 +44,11 @@ def fetch_and_load(wh: Warehouse, app_ids: DataFrame, pages: DataFrame, ask_stea
     """
     responses = landed_answers(wh, "steam_responses", app_ids, ask_steam, settings)
     listed = landed_answers(wh, "gog_pages", pages, ask_gog, settings)
-    views = StoreViews(wh.spark, None, settings, responses, listed).materialized(new_run_dir(wh.spark, "flattened"))
     inserted = []
-    for store in (steam.STORE, gog.STORE):
-        loads.seed_final(wh, prior, store)
-        loads.run_store_load(wh, views, store)
-        inserted.append(wh.read_run(loads.final_table(store), settings.load_id).select(
-            F.lit(store).alias("store"), "game_id", "game_title", "developer", "publisher", "game_release_date", "final_price"))
+    with StoreViews(wh.spark, None, settings, responses, listed).materialized(new_run_dir(wh.spark, "flattened")) as views:
+        for store in (steam.STORE, gog.STORE):
+            loads.seed_final(wh, prior, store)
+            loads.run_store_load(wh, views, store)
+            inserted.append(wh.read_run(loads.final_table(store), settings.load_id).select(
+                F.lit(store).alias("store"), "game_id", "game_title", "developer", "publisher", "game_release_date", "final_price"))
     return inserted[0].unionByName(inserted[1])

@@ -40,6 +40,7 @@ class StoreViews:
         self.settings = settings
         self._responses = responses
         self._pages = pages
+        self._written: list[str] = []
         self.per = (DAY,) if by_day else ()
         self.as_of = F.col(DAY) if by_day else settings.as_of
 
@@ -161,19 +162,32 @@ class StoreViews:
         """Writes the flattened tables (of both stores, or of ``store``) as
         Parquet under ``folder`` and continues from them, so jobs that run
         several actions parse the landed documents once.  ``folder`` must be
-        new to this run (it is overwritten) and on shared storage."""
+        new to this run (it is overwritten) and on shared storage.  As a context
+        manager, the views delete these tables at the end; what the block returns
+        must not read them."""
         if store in (None, steam.STORE):
             path = f"{folder}/steam_flat"
+            self._written.append(path)
             self.steam_flat_all.write.mode("overwrite").parquet(path)
             self.__dict__["steam_flat_all"] = self.spark.read.parquet(path)
         if store in (None, gog.STORE):
             path = f"{folder}/gog_flat"
+            self._written.append(path)
             self.gog_flat.write.mode("overwrite").parquet(path)
             self.__dict__["gog_flat"] = self.spark.read.parquet(path)
         for name in self._DERIVED:
             self.__dict__.pop(name, None)
         return self
 
+    def __enter__(self) -> "StoreViews":
+        return self
+
+    def __exit__(self, *_) -> None:
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        while self._written:
+            path = hadoop(self._written.pop())
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def conformed(self, store: str) -> DataFrame:
         if store == steam.STORE:
             return self.steam_conformed

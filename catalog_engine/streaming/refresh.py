@@ -30,9 +30,8 @@ def load_batch(wh: Warehouse, store: str, settings: RunSettings):
     def run(batch: DataFrame, batch_id: int) -> None:
         s = settings.with_(load_id=batch_run_id(settings.load_id, batch_id))
         kw = {"responses": batch} if store == steam.STORE else {"pages": batch}
-        views = StoreViews(batch.sparkSession, None, s, **kw).materialized(
-            wh.path(f"flattened/{s.load_id}"), store)
-        loads.run_store_load(wh, views, store)
+        with StoreViews(batch.sparkSession, None, s, **kw).materialized(wh.path(f"flattened/{s.load_id}"), store) as views:
+            loads.run_store_load(wh, views, store)
     return run
 
 

@@ -3,32 +3,50 @@ volume by event time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_engine.operators import search
 from catalog_engine.plans.warehouse import RUN, Warehouse
 
 LATENESS = "3 days"
+#: The ids of logged searches, stored by ranges of so many ids.
+LOGGED_IDS, IDS_PER_RANGE = "logged_search_ids", 1_000_000
+
+
+def id_range() -> Column:
+    """Search ids rise over time, so a batch lies in few ranges."""
+    return F.floor(F.col("search_id") / IDS_PER_RANGE)
+
+
+def unlogged(wh: Warehouse, batch: DataFrame, own: str) -> DataFrame:
+    """The searches that no other batch has logged; ``own`` is this batch, which may run again."""
+    if not wh.exists(LOGGED_IDS):
+        return batch
+    ranges = [r[0] for r in batch.select(id_range()).distinct().collect()]
+    logged = wh.spark.read.schema("search_id bigint, id_range bigint, batch string").parquet(wh.path(LOGGED_IDS)).where(
+        F.col("id_range").isin(ranges) & (F.col("batch") != own))
+    return batch.join(logged.select("search_id"), "search_id", "left_anti")
 
 
 def start_search_log(stream: DataFrame, index: tuple[DataFrame, DataFrame, DataFrame], wh: Warehouse,
                      run_id: str, checkpoint: str, available_now: bool = True):
     """Streams searches into ``user_search_logs``.
 
-    Repeated deliveries of a search id are removed by streaming
-    deduplication on the id, whose state is checkpointed, so a repeat in a
-    later batch, or after a restart, is not logged again whatever the
-    arrival order.  ``index`` is the catalog's title index, built once for
-    the run.
+    What was logged is kept as a table of search ids, not as streaming state,
+    so nothing has to be held in memory or expire: a repeat isn't logged again
+    however late it comes.  A batch reads only the ranges of ids that it has
+    searches in.  ``index`` is the catalog's title index, built once for the
+    run.
     """
-    deduped = stream.dropDuplicates(["search_id"])
-
     def run(batch: DataFrame, batch_id: int) -> None:
-        log = search.search_log(batch, index=index)
-        wh.write_run("user_search_logs", log, f"{run_id}:batch-{batch_id:08d}")
+        own = f"{run_id}:batch-{batch_id:08d}"
+        new = unlogged(wh, batch, own).checkpoint()
+        wh.write_run("user_search_logs", search.search_log(new, index=index), own)
+        ids = new.select("search_id", id_range().alias("id_range"), F.lit(own).alias("batch")).distinct()
+        ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range", "batch").parquet(wh.path(LOGGED_IDS))
 
-    writer = deduped.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint) \
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint) \
         .queryName("search_log_stream")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 

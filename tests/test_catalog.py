@@ -15,23 +15,25 @@ def _listing(spark):
     return spark.createDataFrame(rows, "game_id string, game_title string")
 
 
-def test_ranked_matches_sorted_order(spark):
-    listing = _listing(spark).repartition(5)
-    got = sorted((r.item_pos, r.game_title, r.game_id) for r in
-                 catalog.ranked(listing, ["game_title", "game_id"], 4).collect())
-    want = sorted((t.encode("utf-8"), i) for i, t in ((f"id{i:03d}", t) for i, t in enumerate(TITLES)))
-    assert got == [(n + 1, t.decode("utf-8"), i) for n, (t, i) in enumerate(want)]
-
-
-def test_catalog_pages_cover_the_listing_once(spark):
-    listing = _listing(spark)
-    n = listing.count()
+def test_stored_pages_follow_the_order_and_read_their_ranges_only(spark, scratch):
+    from catalog_engine.plans import listings
+    from catalog_engine.plans.warehouse import Warehouse
+
+    listing, wh = _listing(spark).repartition(5), Warehouse(spark, scratch)
+    want = sorted((r.game_title.encode(), r.game_id) for r in listing.collect())
+    assert not listings.is_stored(wh, "l")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        listings.store_listing(wh, "l", listing)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert listings.is_stored(wh, "l") and spark.read.parquet(wh.path("l/ranges")).count() > 3
     seen = []
-    for p in range(1, 6):
-        page = catalog.catalog_page(listing, p, 20).orderBy("item_pos").collect()
-        assert len(page) == max(0, min(20, n - (p - 1) * 20))
-        seen += [r.game_id for r in page]
-    assert sorted(seen) == sorted(r.game_id for r in listing.collect())
+    for p in range(1, 7):
+        page = listings.stored_page(wh, "l", p, 20)
+        seen += sorted(tuple(r) for r in page.collect())
+        assert len(page.inputFiles()) <= 8 if p < 5 else True
+    assert [(n, t.encode(), i) for n, i, t in seen] == [(n + 1, *x) for n, x in enumerate(want[:120])]
 
 
 def test_title_search_null_empty_and_case(spark):

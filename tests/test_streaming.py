@@ -79,6 +79,7 @@ def test_search_log_stream_matches_batch(spark, sf001, scratch):
     q = ss.start_search_log(landed.stream(spark, landing, "searches", max_files=1), index, wh, "run",
                             os.path.join(scratch, "ckpt"))
     q.awaitTermination()
+    assert all(not p.stateOperators for p in q.recentProgress) and len(q.recentProgress) >= 3
     streamed = sorted(tuple(r) for r in ss.logged_searches(wh, "run").select(*search.LOG_COLUMNS).collect())
     batch = sorted(tuple(r) for r in search.search_log(s, views.catalog_titles).collect())
     assert streamed == batch
