@@ -32,7 +32,7 @@ FIT_SHARES = 16
 #: Training sequences, their words, words between two switches on average, and passes.
 SEQUENCES, SEQUENCE_WORDS, SWITCH_WORDS, STEPS = 4000, 48, 24, 120
 FEATURE_BITS = 18
-BLOCK_BYTES, PART_WORDS = 8 << 20, 40_000
+BLOCK_BYTES, PART_WORDS = 2 << 20, 40_000
 _LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
 
 

@@ -6,8 +6,9 @@ Each source's documents form blocks.  Block ``i`` of a source with weight
 one's target at each slot keeps every release and deadline of both.  So the
 sources are joined in pairs, the lightest first, and each pair shares the slots
 of the pair above it.  A block finds its slot by arithmetic, whatever the
-number of blocks, and a source stays within about one block of its target:
-half a block from its own pair, and less from each pair above.
+number of blocks.  A source is off its target by half a block from its own
+pair and by less from each pair above; with many sources of very different
+weights this has come to 1.2 blocks, a little more than Pfair's one.
 
 When a source runs out, the others go on with their weights scaled up; nothing
 is repeated or dropped.

@@ -11,7 +11,8 @@ Counting frequencies takes all tokens of a set, so sets without a similar one
 are left out first.  Two similar sets differ in few tokens; cut into more parts
 than that, by ranges of the tokens' hashes, they have a part in common.  Such a
 part holds several tokens, and unlike a single token it isn't shared by chance,
-however many documents there are.
+however many documents there are.  For low thresholds parts would be hardly
+larger than tokens, so there a set must share enough of its first tokens by hash.
 
 Documents with equal sets count as one.  What is wanted are groups of linked
 documents, so a pair that would only connect two members of one group again
@@ -33,6 +34,9 @@ from catalog_engine.operators.components import components
 from catalog_engine.llm.steps import settled
 from catalog_engine.llm.words import lower_ascii, mixed, run_hashes, split_words, spread, text_blocks
 
+#: Sets are cut into parts if these hold so many tokens on average.
+PART_TOKENS = 6
+
 _OTHER_ORDER = np.uint64(0xA5A5F00DCAFE1234)
 
 
@@ -106,6 +110,26 @@ def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate([none, *keys]), np.concatenate([none.astype(np.int64), *owners]), unsure
 
 
+def marks(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys that tell whether a set may have a similar one, the set of each key, and how many of them similar sets share at least.
+
+    These are the parts of the sets, or half as many tokens again as the prefix
+    by hash has.  Fewer tokens are looked at in smaller sets, so the least
+    similar size counts; one is left off, as keys are shortened and two may
+    become equal.
+    """
+    n = np.diff(bounds)
+    if percent >= PART_TOKENS * (100 - percent):
+        keys, owners, unsure = part_keys(hashes, bounds, percent)
+        return keys, owners, np.where(unsure, 0, 1)
+
+    def looked_at(size: np.ndarray) -> np.ndarray:
+        return np.minimum(size, prefix_length(size, percent) * 3 // 2) * (size > 0)
+    taken, least = looked_at(n), -(-n * percent // 100)
+    return (hashes[spread(bounds[:-1], taken)], np.repeat(np.arange(len(n)), taken),
+            np.maximum(1, looked_at(least) - prefix_length(least, percent)))
+
+
 def _sums(hashes: np.ndarray, bounds: np.ndarray, salt: int) -> np.ndarray:
     """A sum of mixed hashes for each text: equal for equal sets."""
     return np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ np.uint64(salt)))])[bounds]).view(np.int64)
@@ -131,27 +155,27 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
         for rows, data, at in text_blocks(batches):
             hashes, bounds = shingle_sets(data, at, shingle_words)
             sums = [_sums(hashes, bounds, s) for s in (1, 2)]
-            unsure = part_keys(hashes, bounds, percent)[2]
-            yield _batch([rows.column(0), pa.array(np.diff(bounds)), *map(pa.array, (*sums, unsure))], ["doc_id", "n", "sum1", "sum2", "unsure"])
+            needed = marks(hashes, bounds, percent)[2]
+            yield _batch([rows.column(0), pa.array(np.diff(bounds)), *map(pa.array, (*sums, needed))], ["doc_id", "n", "sum1", "sum2", "needed"])
 
-    described = texts.mapInArrow(describe, "doc_id long, n long, sum1 long, sum2 long, unsure boolean").checkpoint()
+    described = texts.mapInArrow(describe, "doc_id long, n long, sum1 long, sum2 long, needed long").checkpoint()
     same = ["n", "sum1", "sum2"]
-    firsts = described.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.first("unsure").alias("unsure")).checkpoint()
+    firsts = described.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.first("needed").alias("needed")).checkpoint()
 
     # Shingles are shortened to what keeps all of them apart but for one in 256.
     bits = min(63, max(32, int(described.agg(F.sum("n")).first()[0] or 1).bit_length() + 6))
 
-    def cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marked_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, at in text_blocks(batches):
             hashes, bounds = shingle_sets(data, at, shingle_words)
-            keys, owners, _ = part_keys(hashes, bounds, percent)
-            yield _batch([pa.array(_sums(hashes, bounds, 1)[owners]), pa.array(keys.view(np.int64))], ["sum1", "part"])
+            keys, owners, _ = marks(hashes, bounds, percent)
+            yield _batch([pa.array(_sums(hashes, bounds, 1)[owners]), pa.array((keys >> np.uint64(64 - bits)).view(np.int64))], ["sum1", "mark"])
 
     # A set is named by one of its sums here; sets that share it by chance only pass the filter together.
-    parts = texts.mapInArrow(cut_sets, "sum1 long, part long")
-    common = settled(parts.groupBy("part").agg(F.min("sum1").alias("lo"), F.max("sum1").alias("hi")).where("lo <> hi").select("part"))
-    passed = parts.join(common, "part").select("sum1").distinct().withColumn("passed", F.lit(True))
-    left = settled(firsts.join(passed, "sum1", "left").where("passed or unsure").select(F.col("first_id").alias("doc_id")))
+    marked, part = texts.mapInArrow(marked_sets, "sum1 long, mark long"), F.shiftrightunsigned("sum1", 24)
+    common = settled(marked.groupBy("mark").agg(F.min(part).alias("lo"), F.max(part).alias("hi")).where("lo <> hi").select("mark"))
+    found = marked.join(common, "mark").distinct().groupBy("sum1").agg(F.count("*").alias("found"))
+    left = settled(firsts.join(found, "sum1", "left").where("coalesce(found, 0) >= needed").select(F.col("first_id").alias("doc_id")))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_blocks(batches):
