@@ -110,13 +110,13 @@ def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate([none, *keys]), np.concatenate([none.astype(np.int64), *owners]), unsure
 
 
-def marks(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def marks(hashes: np.ndarray, bounds: np.ndarray, percent: int, bits: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys that tell whether a set may have a similar one, the set of each key, and how many of them similar sets share at least.
 
     These are the parts of the sets, or half as many tokens again as the prefix
     by hash has.  Fewer tokens are looked at in smaller sets, so the least
-    similar size counts; one is left off, as keys are shortened and two may
-    become equal.
+    similar size counts; one is left off, as tokens are shortened to ``bits``
+    and two may become equal.  A single part lets a set pass, so parts are not.
     """
     n = np.diff(bounds)
     if percent >= PART_TOKENS * (100 - percent):
@@ -126,7 +126,7 @@ def marks(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndar
     def looked_at(size: np.ndarray) -> np.ndarray:
         return np.minimum(size, prefix_length(size, percent) * 3 // 2) * (size > 0)
     taken, least = looked_at(n), -(-n * percent // 100)
-    return (hashes[spread(bounds[:-1], taken)], np.repeat(np.arange(len(n)), taken),
+    return (hashes[spread(bounds[:-1], taken)] >> np.uint64(64 - bits), np.repeat(np.arange(len(n)), taken),
             np.maximum(1, looked_at(least) - prefix_length(least, percent)))
 
 
@@ -168,8 +168,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, i
     def marked_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, at in text_blocks(batches):
             hashes, bounds = shingle_sets(data, at, shingle_words)
-            keys, owners, _ = marks(hashes, bounds, percent)
-            yield _batch([pa.array(_sums(hashes, bounds, 1)[owners]), pa.array((keys >> np.uint64(64 - bits)).view(np.int64))], ["sum1", "mark"])
+            keys, owners, _ = marks(hashes, bounds, percent, bits)
+            yield _batch([pa.array(_sums(hashes, bounds, 1)[owners]), pa.array(keys.view(np.int64))], ["sum1", "mark"])
 
     # A set is named by one of its sums here; sets that share it by chance only pass the filter together.
     marked, part = texts.mapInArrow(marked_sets, "sum1 long, mark long"), F.shiftrightunsigned("sum1", 24)
