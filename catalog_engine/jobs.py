@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from catalog_engine.functions import dates, numbers, text
 from catalog_engine.functions import json as J
-from catalog_engine.operators import catalog, compare, gog, linking, search, steam, submissions, validation
+from catalog_engine.operators import catalog, compare, gog, linking, search, shape, steam, submissions, validation
 from catalog_engine.plans import days, fetching, listings, loads, refresh, updates
 from catalog_engine.plans.stores import StoreViews
 from catalog_engine.plans.warehouse import DECLARED_TABLES, STORAGE_COLUMNS, Warehouse
@@ -640,6 +640,20 @@ def ingest_submitted(spark: SparkSession, tables_dir: str, settings: RunSettings
     return wh.read("submission_verdicts").drop("run_id")
 
 
+def submission_check(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None, **kw) -> DataFrame:
+    """Checks accepted submissions against the stores' own records and loads
+    all but the contradicted ones, which are put into quarantine; returns the
+    verdict on each with the fields that differ."""
+    from catalog_engine.plans.ingest import ingest_submissions, listed_records
+
+    v = _views(spark, tables_dir, settings, **kw)
+    wh = _warehouse(spark, "submission_check", v.settings)
+    for store in loads.STORES:
+        loads.seed_final(wh, landed.prior_games(spark, tables_dir), store)
+    ingest_submissions(wh, landed.submissions(spark, tables_dir), v.settings, v.settings.load_id, listed_records(v))
+    return wh.read("submission_checks").select(*submissions.CHECK_COLUMNS)
+
+
 def create_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Creates the warehouse tables, puts the games loaded earlier into new
     final tables, and lists each table's columns and rows as a reader finds
@@ -812,6 +826,16 @@ def submission_stream(spark: SparkSession, tables_dir: str, settings: RunSetting
 
 # reports added beyond the daily jobs ----------------------------------------
 
+def feed_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member and JSON type that each store has sent, with the number of
+    documents and the first and last day, so that a changed feed is noticed."""
+    v = _views(spark, tables_dir)
+    bodies = v.steam_unwrapped.where("has_data").select(F.lit(steam.STORE).alias("store"), "app_id", "body", "fetched_at")
+    pages = J.with_parsed(v.pages.where(F.col("status") == 200), "body", "doc").where(J.is_object(F.col("doc")))
+    return shape.members(bodies.unionByName(pages.select(
+        F.lit(gog.STORE).alias("store"), F.lit(None).cast("string").alias("app_id"), "body", "fetched_at")))
+
+
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct price seen per game and store across all fetches."""
     v = _views(spark, tables_dir)

@@ -31,6 +31,11 @@ def run_folder(run_id: str) -> str:
     return f"{RUN}={quote(run_id, safe=' ')}"
 
 
+_CHECK = [
+    T.StructField("submission_id", T.LongType()), T.StructField("store", T.StringType()),
+    T.StructField("game_id", T.StringType()), T.StructField("verdict", T.StringType()),
+    T.StructField("differing", T.ArrayType(T.StringType()))]
+
 _TABLES = {
     "steam_games_staging": schemas.STAGING,
     "gog_games_staging": schemas.STAGING,
@@ -47,6 +52,10 @@ _TABLES = {
         T.StructField("submission_id", T.LongType()), T.StructField("store_norm", T.StringType()),
         T.StructField("game_id", T.StringType()), T.StructField("accepted", T.BooleanType()),
         T.StructField("reason", T.StringType())]),
+    "submission_checks": T.StructType(_CHECK),
+    "submission_quarantine": T.StructType([
+        *_CHECK, T.StructField("payload", T.StringType()), T.StructField("user_id", T.StringType()),
+        T.StructField("submitted_at", T.TimestampNTZType())]),
 }
 
 
