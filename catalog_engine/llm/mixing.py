@@ -2,13 +2,14 @@
 
 Each source's documents form blocks.  Block ``i`` of a source with weight
 ``w`` is released at slot ``floor(i / w)`` and due at ``ceil((i + 1) / w)``
-(Pfair scheduling).  For two sources that share the slots, rounding the first
-one's target at each slot keeps every release and deadline of both.  So the
-sources are joined in pairs, the lightest first, and each pair shares the slots
-of the pair above it.  A block finds its slot by arithmetic, whatever the
-number of blocks.  A source is off its target by half a block from its own
-pair and by less from each pair above; with many sources of very different
-weights this has come to 1.2 blocks, a little more than Pfair's one.
+(Pfair scheduling).  Each slot takes, of the released blocks, the one that is
+due first.  So every block meets its deadline, and no source is ever a whole
+block off its target.
+
+The slots are cut into stretches, which Spark schedules in parallel.  The
+driver only works out how many blocks of each source every stretch starts
+with: all blocks due by then, and of the others those that the rule would
+have taken.
 
 When a source runs out, the others go on with their weights scaled up; nothing
 is repeated or dropped.
@@ -33,8 +34,8 @@ from catalog_engine.llm.ranks import with_rank
 
 #: Weights are whole parts of this, so that rounding moves no source by a block within a billion blocks.
 PARTS = 1 << 30
-#: More slots than any table has blocks; later ones need not be told apart.
-FAR_SLOT = 1 << 31
+#: Slots that one task schedules at a time.
+STRETCH = 1 << 16
 BLOCK_DOCS = 64
 #: Sources that are scheduled one by one; smaller ones are joined in classes.
 OWN_WEIGHTS = 500
@@ -43,92 +44,95 @@ CLASSES = 8
 
 
 @dataclass
-class Pairs:
-    """Sources joined in pairs: the first nodes are the sources, the last one is the root."""
-
+class Stretch:
+    """Slots in a row with the blocks that fill them; ``source``, ``parts``, ``done``, ``first`` and ``last`` have one value per source."""
+
+    #: The slot from which releases and deadlines are counted, and the first slot after it that is in the stretch.
+    origin: int
+    start: int
+    source: np.ndarray
+    #: Weights.
     parts: np.ndarray
-    parent: np.ndarray
-    #: Whether a node is the one of its pair whose target is rounded.
-    leads: np.ndarray
-
-    @classmethod
-    def of(cls, weights: list[float]) -> Pairs:
-        total, n = sum(weights), len(weights)
-        parts = [max(1, round(PARTS * (w / total))) for w in weights]
-        parent, leads = np.zeros(2 * n - 1, np.int32), np.zeros(2 * n - 1, bool)
-        heap = [(p, k) for k, p in enumerate(parts)]
-        heapq.heapify(heap)
-        while len(heap) > 1:
-            (p, a), (q, b) = heapq.heappop(heap), heapq.heappop(heap)
-            parent[[a, b]], leads[a] = len(parts), True
-            heapq.heappush(heap, (p + q, len(parts)))
-            parts.append(p + q)
-        return cls(np.array(parts, np.int64), parent, leads)
-
-    def slots(self, node: np.ndarray, block: np.ndarray) -> np.ndarray:
-        """The slot of each block (from 0) of a source."""
-        node, slot = node.copy(), np.minimum(block, FAR_SLOT)
-        while len(below := np.flatnonzero(node < len(self.parts) - 1)):
-            at = node[below]
-            up = self.parent[at]
-            whole, rest = np.divmod(self.parts[up] * (2 * slot[below] + 1), 2 * self.parts[at])
-            slot[below] = np.minimum(whole - (self.leads[at] & (rest == 0)), FAR_SLOT)
-            node[below] = up
-        return slot
-
-    def blocks(self, slots: int) -> list[int]:
-        """How many of the first ``slots`` slots each source has."""
-        parts, parent, leads = self.parts.tolist(), self.parent.tolist(), self.leads.tolist()
-        n, led = [0] * len(parts), [0] * len(parts)
-        n[-1] = slots
-        for k in np.lexsort((~self.leads[:-1], -self.parent[:-1])).tolist():  # from the root down, leading nodes first
-            up = parent[k]
-            if leads[k]:
-                led[up] = n[k] = (2 * parts[k] * n[up] + parts[up]) // (2 * parts[up])
-            else:
-                n[k] = n[up] - led[up]
-        return n[:len(parts) // 2 + 1]
-
-
-@dataclass
-class Plan:
-    """Stretches of the order in which the same sources take part."""
-
-    #: First slot of each stretch, its pairs, and the node of each source in them.
-    stretches: list[tuple[int, Pairs, dict[int, int]]]
-    #: For each source its first block in each stretch, up to the one in which it runs out.
-    first: dict[int, np.ndarray]
-
-    def slots(self, source: int, block: np.ndarray) -> np.ndarray:
-        """The slot of each of a source's blocks."""
-        which = np.searchsorted(self.first[source], block, "right") - 1
-        slot = np.empty(len(block), np.int64)
-        for k in np.unique(which):
-            start, pairs, node = self.stretches[k]
-            here = block[which == k] - self.first[source][k]
-            slot[which == k] = start + pairs.slots(np.full(len(here), node[source]), here)
-        return slot
-
-
-def plan_of(blocks: Mapping[int, int], weights: Mapping[int, float], sharing: frozenset[int] = frozenset(), shared: float = 0) -> Plan:
-    """The order of the sources' blocks; a stretch ends when a source runs out.
+    #: Blocks before the origin, and those since then at the start and at the end of the stretch.
+    done: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def schedule(self) -> pd.DataFrame:
+        """Each block's ``slot``, with its source and number."""
+        which, block = _numbered(self.first, self.last)
+        release, due = _window(self.parts, which, block)
+        jobs = np.lexsort((which, due, release))
+        released, due, waiting, taken, at = release[jobs].tolist(), due[jobs].tolist(), [], [], 0
+        which, block = which[jobs], block[jobs]
+        ties = which.tolist()
+        for slot in range(self.start, self.start + len(jobs)):
+            while at < len(jobs) and released[at] <= slot:
+                heapq.heappush(waiting, (due[at], ties[at], at))
+                at += 1
+            taken.append(heapq.heappop(waiting)[2])
+        which = which[taken]
+        return pd.DataFrame({"group": self.source[which], "block": self.done[which] + block[taken],
+                             "slot": self.origin + self.start + np.arange(len(jobs))})
+
+
+def _numbered(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Source and number of the blocks from ``first`` to before ``last`` of each source."""
+    n = last - first
+    which = np.repeat(np.arange(len(n)), n)
+    return which, np.arange(len(which)) - (np.cumsum(n) - n - first)[which]
+
+
+def _window(parts: np.ndarray, which: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slot in which each block is released, and the one before which it is due."""
+    total = int(parts.sum())
+    return block * total // parts[which], -(-(block + 1) * total // parts[which])
+
+
+def _blocks_at(end: int, start: int, first: np.ndarray, left: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """How many blocks of each source are taken before slot ``end``, if ``first`` are before ``start``.
+
+    All blocks due by then are.  The slots that these leave free go to blocks due later, the earliest
+    deadline first, as long as each finds a free slot after its release.
+    """
+    last = np.maximum(first, end * parts // int(parts.sum()))
+    release, _ = _window(parts, *_numbered(first, last))
+    taken = np.bincount(np.maximum(release - start, 0), minlength=end - start)
+    free = np.arange(end - start, 0, -1) - np.cumsum(taken[::-1])[::-1]  # from each slot on
+    more = np.flatnonzero((last < left) & (last * int(parts.sum()) // parts < end))
+    release, due = _window(parts, more, last[more])
+    for k in np.lexsort((more, due)):
+        if not free[0]:
+            break
+        before = free[:max(release[k] - start, 0) + 1]
+        if before.min():
+            before -= 1
+            last[more[k]] += 1
+    return last
+
+
+def stretches(blocks: Mapping[int, int], weights: Mapping[int, float], sharing: frozenset[int] = frozenset(), shared: float = 0,
+              size: int = STRETCH) -> Iterator[Stretch]:
+    """The order of the sources' blocks; releases and deadlines are counted anew when a source has run out.
 
     The sources in ``sharing`` have the weight ``shared`` together as long as one of them is left.
     """
-    left, start, stretches = {k: n for k, n in sorted(blocks.items()) if n}, 0, []
-    done, first = dict.fromkeys(left, 0), {k: [] for k in left}
-    while left:
-        among = sum(weights[k] for k in left if k in sharing)
-        pairs = Pairs.of([weights[k] * (shared / among if k in sharing else 1) for k in left])
-        length = int(pairs.slots(np.arange(len(left)), np.array([*left.values()]) - 1).min()) + 1
-        stretches.append((start, pairs, {k: i for i, k in enumerate(left)}))
-        for k, n in zip(list(left), pairs.blocks(length)):
-            first[k].append(done[k])
-            done[k], left[k] = done[k] + n, left[k] - n
-            if not left[k]:
-                del left[k]
-        start += length
-    return Plan(stretches, {k: np.array(v) for k, v in first.items()})
+    source = np.array(sorted(k for k, n in blocks.items() if n), np.int64)
+    left = np.array([blocks[k] for k in source.tolist()], np.int64)
+    done, origin = np.zeros_like(left), 0
+    while len(source):
+        weight = np.array([weights[k] for k in source.tolist()], float)
+        together = np.isin(source, list(sharing))
+        weight[together] *= shared / weight[together].sum() if together.any() else 1
+        parts = np.maximum(1, np.rint(PARTS * (weight / weight.sum()))).astype(np.int64)
+        length = int((-(-left * int(parts.sum()) // parts)).min())
+        first = np.zeros_like(left)
+        for start in range(0, length, size):
+            last = _blocks_at(min(start + size, length), start, first, left, parts)
+            yield Stretch(origin, start, source, parts, done, first, last)
+            first = last
+        origin, done, left = origin + length, done + first, left - first
+        source, done, left = source[left > 0], done[left > 0], left[left > 0]
 
 
 def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, rest_weight: float = 1.0,
@@ -180,18 +184,27 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, res
 
     sharing = frozenset(counts) - frozenset(range(len(chosen))) if given else frozenset()
     blocks = {k: -(-n // block_docs) for k, n in counts.items()}
-    plan = plan_of(blocks, weight, sharing, rest_weight)
-    short = sorted((int(plan.slots(k, np.array([blocks[k] - 1]))[0]), blocks[k] * block_docs - n) for k, n in counts.items())
-    short_slots = np.array([s for s, _ in short], np.int64)
-    missing = np.concatenate([[0], np.cumsum([m for _, m in short])]).astype(np.int64)
+    plan = [*stretches(blocks, weight, sharing, rest_weight)]
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scheduled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            rank = f["_rank"].to_numpy()
-            slot = np.zeros(len(f), np.int64)
-            for k, at in f.groupby("_group").indices.items():
-                slot[at] = plan.slots(int(k), rank[at] // block_docs)
-            at = slot * block_docs + rank % block_docs - missing[np.searchsorted(short_slots, slot)]
-            yield f[["doc_id", "source"]].assign(block=f["_in_source"] // block_docs, slot=slot, position=at)
-
-    return grouped.select(columns).mapInPandas(place, "doc_id long, source string, block long, slot long, position long")
+            for k in f["id"]:
+                yield plan[k].schedule()
+
+    tasks = max(1, min(len(plan), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    slots = spark.range(0, len(plan), 1, tasks).mapInPandas(scheduled, "group int, block long, slot long")
+    # Only a source's last block can be short; later places move up by what it lacks.
+    lasts = spark.createDataFrame([(k, n - 1, n * block_docs - counts[k]) for k, n in blocks.items()], "group int, block long, lacks long")
+    short = slots.join(F.broadcast(lasts), ["group", "block"]).where("lacks > 0").orderBy("slot").select("slot", "lacks").collect()
+    short_slots = np.array([r["slot"] for r in short], np.int64)
+    missing = np.concatenate([[0], np.cumsum([r["lacks"] for r in short])]).astype(np.int64)
+
+    def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in scheduled(frames):
+            yield f.assign(start=f["slot"] * block_docs - missing[np.searchsorted(short_slots, f["slot"])])
+
+    slots = spark.range(0, len(plan), 1, tasks).mapInPandas(placed, "group int, block long, slot long, start long").alias("s")
+    own_block = (F.col("_group") == F.col("s.group")) & (F.floor(F.col("_rank") / block_docs) == F.col("s.block"))
+    return grouped.select(columns).join(slots, own_block).select(
+        "doc_id", "source", F.floor(F.col("_in_source") / block_docs).alias("block"), "slot",
+        (F.col("start") + F.col("_rank") % block_docs).alias("position"))
