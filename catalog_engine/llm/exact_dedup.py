@@ -88,10 +88,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     they are the same document.  Other columns are ignored; an empty table
     gives an empty result.
 
-    Group sizes are summed per task before the shuffle, and the join back has
-    one row per group on one side, so a group of any size can be split.
+    Each group is dealt over many shares by document id.  Shares are counted
+    first and only their counts come together, so a group that holds a third of
+    all rows is spread over many tasks.
     """
-    made = recipes(docs, id_col, text_col).checkpoint()
-    groups = made.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return made.join(groups, "recipe").select(
+    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    made = recipes(docs, id_col, text_col).withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(shares))).checkpoint()
+    counted = made.groupBy("recipe", "share").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    groups = counted.groupBy("recipe").agg(
+        F.min("least").alias("keep_id"), F.sum("n").alias("group_size"), F.collect_list("share").alias("shares"))
+    of_share = groups.select("recipe", F.explode("shares").alias("share"), "keep_id", "group_size")
+    return made.join(of_share, ["recipe", "share"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
