@@ -4,7 +4,8 @@ The most probable split of a word is found from left to right: the best score
 of a prefix is the best over its last piece.  Words share prefixes, so the
 distinct words of a block are put into a trie and each node is scored once.
 The nodes of one depth are scored together, as NumPy arrays.  The counts at
-the words' last nodes are then summed by document.
+the words' last nodes are then summed by document.  Very long words, such as
+texts without spaces, have hardly a prefix in common and are scored one by one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from catalog_engine.llm.words import mixed, split_words, text_blocks
 SPACE = "▁"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 TRIE_BYTES = 8 << 20
+#: Characters of the longest word that goes into the trie.
+TRIE_DEPTH = 100
 
 
 def piece_scores(model_path: str) -> dict[str, float]:
@@ -50,6 +53,7 @@ class PieceTrie:
     def __init__(self, scores: dict[str, float]):
         self.missing = min(scores.values(), default=0.0) - 10
         self.longest = max(map(len, scores), default=1)
+        self.pieces = scores
         keys = np.array([self._key(p) for p in scores], np.uint64)
         order = np.argsort(keys)
         self.scores = np.append(np.array(list(scores.values()))[order], -np.inf)
@@ -82,6 +86,31 @@ class PieceTrie:
 
     def count(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens and log-probability of each word, the space before it included."""
+        short = np.fromiter((len(w) < TRIE_DEPTH for w in words), bool, len(words))
+        tokens, score = np.zeros(len(words), np.int64), np.zeros(len(words))
+        tokens[short], score[short] = self._shared([words[k] for k in np.flatnonzero(short)])
+        for k in np.flatnonzero(~short):
+            tokens[k], score[k] = self._alone(SPACE + words[k])
+        return tokens, score
+
+    def _alone(self, word: str) -> tuple[int, float]:
+        """Tokens and log-probability of one word."""
+        kept = self.longest + 1  # no piece reaches further back
+        best, tokens = [0.0] * kept, [0] * kept
+        for end, c in enumerate(word, 1):
+            bytes_ = 1 + (c > "\x7f") + (c > "\u07ff") + (c > "\uffff")
+            top, n = best[(end - 1) % kept] + self.missing * bytes_, tokens[(end - 1) % kept] + bytes_
+            for start in range(end - 1, max(end - self.longest, 0) - 1, -1):
+                own = self.pieces.get(word[start:end])
+                if own is not None:
+                    own, with_it = own + best[start % kept], tokens[start % kept] + 1
+                    if own > top + 1e-9 or own > top - 1e-9 and with_it < n:
+                        top, n = own, with_it
+            best[end % kept], tokens[end % kept] = top, n
+        return tokens[len(word) % kept], best[len(word) % kept]
+
+    def _shared(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens and log-probability of many words, each common prefix scored once."""
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         codes = np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le", "surrogatepass"), np.uint32) if words else np.empty(0, np.uint32)
         first = np.cumsum(sizes) - sizes
@@ -123,7 +152,8 @@ def token_counts(docs: DataFrame, scores: dict[str, float], id_col: str = "doc_i
     """Tokens of each whole text: ``doc_id``, ``n_words``, ``n_tokens``, ``log_prob``.
 
     Words are separated by ASCII white space.  Null and empty texts have no
-    tokens; repeated rows are counted each; other columns are ignored.
+    tokens; repeated rows are counted each; other columns are ignored; an empty
+    table gives an empty result.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PieceTrie(scores)

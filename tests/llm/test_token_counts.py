@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from catalog_engine.llm.token_counts import SPACE, PieceTrie, token_counts
+from catalog_engine.llm.token_counts import SPACE, TRIE_DEPTH, PieceTrie, token_counts
 from tests.llm.rows import ODD_TEXTS, clashing, documents
 
 
@@ -14,9 +14,10 @@ def brute_force(word, scores, missing):
             return 0.0, 0
         size = len(word[end - 1].encode("utf-8", "surrogatepass"))
         options = [(best(end - 1)[0] + missing * size, best(end - 1)[1] + size)]
-        options += [(best(k)[0] + scores[word[k:end]], best(k)[1] + 1) for k in range(end) if word[k:end] in scores]
+        starts = range(max(0, end - max(map(len, scores))), end)
+        options += [(best(k)[0] + scores[word[k:end]], best(k)[1] + 1) for k in starts if word[k:end] in scores]
         return min(options, key=lambda o: (-round(o[0], 7), o[1]))
-    return best(len(word))
+    return [best(end) for end in range(len(word) + 1)][-1]  # from the left, so that calls don't nest deeply
 
 
 def test_shared_prefix_scores_equal_the_best_split_of_each_word():
@@ -29,6 +30,17 @@ def test_shared_prefix_scores_equal_the_best_split_of_each_word():
     for w, tokens, s in zip(words, n, score):
         want = brute_force(SPACE + w, scores, trie.missing)
         assert (tokens, s) == (want[1], pytest.approx(want[0]))
+        assert trie._alone(SPACE + w) == (want[1], pytest.approx(want[0]))
+
+
+def test_text_without_spaces_is_counted_whole():
+    rng = random.Random(9)
+    scores = {SPACE: -1.0, **{"".join(rng.choices("ab", k=rng.randrange(1, 6))): -rng.random() * 9 for _ in range(30)}}
+    words = ["".join(rng.choices("abc", weights=[9, 9, 1], k=n)) for n in (TRIE_DEPTH - 1, TRIE_DEPTH, 100_000)]
+    trie = PieceTrie(scores)
+    for w, tokens, s in zip(words, *trie.count(words)):
+        want = brute_force(SPACE + w, scores, trie.missing)
+        assert (tokens, s) == (want[1], pytest.approx(want[0]))
 
 
 def test_document_totals(spark):
@@ -38,5 +50,5 @@ def test_document_totals(spark):
     for r in token_counts(clashing(documents(spark, list(enumerate(texts)))), scores).collect():
         words = (texts[r["doc_id"]] or "").encode().split()
         assert r["n_words"] == len(words)
-        assert r["n_tokens"] == sum(brute_force(SPACE + w.decode()[:900], scores, trie.missing)[1] for w in words) or len(texts[r["doc_id"]]) > 900
+        assert r["n_tokens"] == sum(brute_force(SPACE + w.decode(), scores, trie.missing)[1] for w in words)
     assert token_counts(documents(spark, []), scores).collect() == []
