@@ -666,7 +666,7 @@ def create_tables(spark: SparkSession, tables_dir: str, root: str | None = None)
     wh.create()
     found = []
     for name in DECLARED_TABLES:
-        table = spark.read.parquet(wh.path(name))
+        table = spark.read.parquet(wh.newest(name) or wh.path(name))
         columns = [c for c in table.columns if c not in STORAGE_COLUMNS]
         found.append(table.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), F.array(*map(F.lit, columns)).alias("column_names"), "n_rows"))

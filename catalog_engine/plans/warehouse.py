@@ -6,12 +6,17 @@ folder, so replaying a run replaces its own partition and never adds a
 row twice.  Readers that must not see the current run (the insert-if-absent
 anti join) filter that partition out, which partition pruning makes free.
 
+Tables that each refresh replaces keep every version in a folder of its own.
+Readers take the newest finished one, so a refresh that fails leaves the version
+before in place.  Old versions are not deleted.
+
 One writer per table is assumed: an anti join plus an append is not a
 transaction.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -24,6 +29,7 @@ from catalog_engine.sources import schemas
 RUN = "run_id"
 #: The run that holds no rows but makes a new table readable.
 CREATED_RUN = "created"
+VERSION = "version"
 
 
 def run_folder(run_id: str) -> str:
@@ -62,7 +68,7 @@ _TABLES = {
 #: The tables that other systems read, and the columns in them that only tell how rows are stored.
 DECLARED_TABLES = ["steam_games_staging", "gog_games_staging", "steam_games", "gog_games", "game_data",
                    "data_load_metadata", "etl_errors", "game_statistics", "user_search_logs"]
-STORAGE_COLUMNS = (RUN, "store")
+STORAGE_COLUMNS = (RUN, VERSION, "store")
 
 
 def _with_run(schema: T.StructType) -> T.StructType:
@@ -95,7 +101,7 @@ class Warehouse:
         for name, schema in _TABLES.items():
             if not self.exists(name):
                 self.write_run(name, self.spark.createDataFrame([], schema), CREATED_RUN)
-        if not self.exists("game_data"):
+        if self.newest("game_data") is None:
             self.replace("game_data", self.spark.createDataFrame([], schemas.GAME_DATA))
         return self
 
@@ -135,8 +141,19 @@ class Warehouse:
         out.write.mode("overwrite").parquet(f"{self.path(table)}/{run_folder(run_id)}")
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Writes a whole table that each refresh replaces (no run column)."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Writes a new version of a whole table (no run column)."""
+        rows.write.parquet(f"{self.path(name)}/{VERSION}={time.time_ns():020d}")
+
+    def newest(self, name: str) -> str | None:
+        """The folder of the newest finished version of a whole table."""
+        jvm = self.spark.sparkContext._jvm
+        finished = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{VERSION}=*/_SUCCESS")
+        found = finished.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(finished)
+        return max((f.getPath().getParent().toString() for f in found or []), default=None)
 
     def read_whole(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The newest finished version of a whole table."""
+        folder = self.newest(name)
+        if folder is None:
+            raise FileNotFoundError(f"{self.path(name)} has no finished version")
+        return self.spark.read.parquet(folder)

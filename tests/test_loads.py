@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from catalog_engine.plans import loads
@@ -90,6 +91,20 @@ def test_new_unified_table_is_readable_and_kept(spark, scratch):
     assert wh.create().read_whole("game_data").count() == 1
 
 
+def test_failed_refresh_leaves_the_version_before(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    with pytest.raises(FileNotFoundError):
+        wh.read_whole("game_data")
+    games = spark.createDataFrame([("steam:1",), ("steam:2",)], "game_id string")
+    wh.replace("game_data", games)
+    before = wh.read_whole("game_data")
+    with pytest.raises(Exception, match="no such game"):
+        wh.replace("game_data", games.select(F.when(F.col("game_id") == "steam:1", "x").otherwise(F.raise_error(F.lit("no such game"))).alias("game_id")))
+    assert wh.read_whole("game_data").count() == 2
+    wh.replace("game_data", games.limit(1))
+    assert wh.read_whole("game_data").count() == 1 and before.count() == 2
+
+
 def test_reconciliation_laws(spark, sf001, scratch):
     from catalog_engine.plans.reconcile import reconciliation
 
