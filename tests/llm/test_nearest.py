@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from catalog_engine.llm.nearest import nearest
+from catalog_engine.llm.nearest import entries_before, nearest, visited_cells
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string, first int"
 
@@ -54,3 +54,24 @@ def test_recall_beside_a_cell_of_copies(spark):
         score = np.delete(u @ u[q], q)
         recall.append(np.mean(np.array(got[q]) >= np.partition(score, -5)[-5] - 1e-9))
     assert np.mean(recall) >= 0.95
+
+
+def test_recall_without_any_structure(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v) for i, v in enumerate(rng.normal(size=(12_000, 48)).astype(np.float32).tolist())]
+    df = spark.createDataFrame([(i, v, None, "x", 1) for i, v in rows], SCHEMA)
+    want = exact(rows, range(0, 12_000, 50))
+    got = {}
+    for r in nearest(df, F.col("vec_id") % 50 == 0).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert np.mean([len(got[q] & set(ids)) / 5 for q, ids in want.items()]) >= 0.9
+
+
+def test_cells_are_visited_by_distance_until_they_hold_enough():
+    rng = np.random.default_rng(5)
+    first, second, sizes = rng.random(7), rng.random(9), rng.integers(0, 6, (7, 9))
+    order = np.argsort((first[:, None] + second).ravel(), kind="stable")
+    for cell in order[sizes.ravel()[order] > 0]:
+        before = entries_before(first, second, sizes, np.array([divmod(cell, 9)]))[0]
+        visited = visited_cells(first, second, sizes, sizes, before + 1)
+        assert visited == [c for c in order if sizes.ravel()[c]][:len(visited)] and visited[-1] == cell
